@@ -10,8 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators.linkage import directory_ratio_long as _directory_ratio_long
+from cohortlens.plans import audits as A
 from cohortlens.plans import reports as R
-from cohortlens.plans.panel import panel_from_tables
+from cohortlens.plans.panel import panel_from_tables, typed_panel_from_tables
+from cohortlens.plans.results import current_result_rows as _current_rows
+from cohortlens.plans.results import drop_repeated_rows as _drop_repeated
+from cohortlens.sources.tables import Tables
+from cohortlens.sources.text_files import parse_result_lines
+from cohortlens.sources.text_files import result_file_conformance as _conformance
 
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +138,73 @@ def area_class_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def area_class_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crime impact per grade span, counties and cities side by side."""
     return R.area_class_impact(_panel(spark, tables_dir))
+
+
+# --- raw files, audits and cleaning --------------------------------------------------------
+
+
+def ingest_result_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tab-separated result lines parsed against each file's own header."""
+    return parse_result_lines(Tables(spark, tables_dir).assessment_lines)
+
+
+def result_file_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw result files lacking a column the analyses need, with the missing names."""
+    return _conformance(Tables(spark, tables_dir).assessment_lines)
+
+
+def typed_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The linked panel with the model's numeric inputs as doubles."""
+    return typed_panel_from_tables(spark, tables_dir)
+
+
+def municipality_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, trimmed-Municipality rows against exact, complete Municipality rows."""
+    return A.municipality_count_audit(typed_panel_from_tables(spark, tables_dir))
+
+
+def area_type_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct area types per year of the linked panel, nulls included."""
+    return A.area_type_values(_panel(spark, tables_dir))
+
+
+def school_area_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schools per year classed by how many crime areas their city matches."""
+    t = Tables(spark, tables_dir)
+    return A.school_area_match_audit(t.assessments, t.school_directory, t.area_crime, t.area_aliases)
+
+
+def directory_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows per year classed by how many directory listings share their name."""
+    t = Tables(spark, tables_dir)
+    return A.directory_name_audit(t.assessments, t.school_directory)
+
+
+def drop_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows that occur exactly once."""
+    return _drop_repeated(Tables(spark, tables_dir).assessments)
+
+
+def current_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest received version of each delivered result line."""
+    return _current_rows(Tables(spark, tables_dir).assessments)
+
+
+def measure_parsers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw measure text under the three number rules."""
+    return A.measure_parsers(Tables(spark, tables_dir).assessments)
+
+
+def crime_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crime counts typed as numbers, with copies collapsed."""
+    return A.crime_typed(Tables(spark, tables_dir).area_crime)
+
+
+def directory_ratio_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory ratios unpivoted to one row per listing and season."""
+    return _directory_ratio_long(Tables(spark, tables_dir).school_directory)
+
+
+def area_types_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct crime area types with the years and rows carrying each."""
+    return A.area_types_all_years(Tables(spark, tables_dir).area_crime)

@@ -170,3 +170,36 @@ TYPED_PANEL_SQL = (
     + ", ".join(PLAIN_SQL.format(c=c) + f" AS {c}" for c in P.TYPED_NUMERIC)
     + ") FROM panel"
 )
+
+
+def write_panel(panel: DataFrame, path: str, years=None) -> None:
+    """Write the panel partitioned by year; only the years written are replaced."""
+    from cohortlens.sources.stores import write_partitions
+
+    df = panel if years is None else panel.where(F.col("year").isin(list(years)))
+    write_partitions(df, path, "year")
+
+
+def school_county_map(directory: DataFrame) -> DataFrame:
+    """Lower-cased school name to county and city, from each name's latest listing."""
+    return latest_listing(directory).select(
+        F.col("name_key").alias("name"), F.col("county_name").alias("county"), F.lower("location_city").alias("city")
+    )
+
+
+def write_school_county_map(directory: DataFrame, path: str) -> None:
+    """Write the school-to-county mapping once; an existing mapping is left untouched."""
+    from cohortlens.sources.stores import write_once
+
+    write_once(school_county_map(directory), path)
+
+
+def convert_typed_years(spark: SparkSession, panel: DataFrame, dest: str, years=None) -> list:
+    """Write the typed panel by year, converting only years not yet present in ``dest``.
+
+    A stopped run leaves only committed years behind, so a rerun resumes where it ended.
+    Returns the years written by this call.
+    """
+    from cohortlens.sources.stores import write_missing_partitions
+
+    return write_missing_partitions(spark, type_panel(panel), dest, "year", values=years)

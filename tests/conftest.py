@@ -26,11 +26,11 @@ def spark():
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
     b = b.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "4g")
+    b = b.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     s = b.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
     yield s
 
 
