@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.model import features as FT
+from cohortlens.model.training import TrainConfig, TrainedModel
 from cohortlens.operators.linkage import directory_ratio_long as _directory_ratio_long
 from cohortlens.plans import audits as A
 from cohortlens.plans import reports as R
+from cohortlens.plans.modeling import ModelWorkflow, error_metrics
 from cohortlens.plans.panel import panel_from_tables, typed_panel_from_tables
 from cohortlens.plans.results import current_result_rows as _current_rows
 from cohortlens.plans.results import drop_repeated_rows as _drop_repeated
@@ -208,3 +211,76 @@ def directory_ratio_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 def area_types_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct crime area types with the years and rows carrying each."""
     return A.area_types_all_years(Tables(spark, tables_dir).area_crime)
+
+
+# --- features, model training and scoring -------------------------------------------------
+
+_TRAINED: dict = {}
+
+
+def _workflow(spark: SparkSession, tables_dir: str) -> ModelWorkflow:
+    return ModelWorkflow.from_tables(spark, tables_dir)
+
+
+def trained_model(spark: SparkSession, tables_dir: str, cfg: TrainConfig | None = None) -> TrainedModel:
+    """Train once per tables folder and configuration within this process."""
+    cfg = cfg or TrainConfig()
+    key = (tables_dir, repr(cfg))
+    if key not in _TRAINED:
+        _TRAINED[key] = _workflow(spark, tables_dir).train(cfg)
+    return _TRAINED[key]
+
+
+def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label-to-index vocabulary of the five categorical inputs, fitted on training years."""
+    return _workflow(spark, tables_dir).vocabulary
+
+
+def fit_imputer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill value (training mean) of each numeric input."""
+    return _workflow(spark, tables_dir).imputer
+
+
+def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """13-value feature vectors and labels of training and scoring rows."""
+    return _workflow(spark, tables_dir).feature_rows
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One padded three-year sequence and label per school."""
+    return _workflow(spark, tables_dir).sequences
+
+
+def sequence_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schools by number of training years present, with the padding they need."""
+    return FT.sequence_coverage(_workflow(spark, tables_dir).sequences)
+
+
+def fit_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-score statistics per feature position and for the label."""
+    return _workflow(spark, tables_dir).scaler
+
+
+def train_sequence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trained LSTM parameters (names and shapes as the frozen weights table)."""
+    return trained_model(spark, tables_dir).weights_frame(spark)
+
+
+def loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised training loss every 100 epochs of the training run."""
+    return trained_model(spark, tables_dir).history_frame(spark)
+
+
+def score_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences scored with the frozen weights."""
+    return _workflow(spark, tables_dir).score_sequences(Tables(spark, tables_dir).model_weights)
+
+
+def predict_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring-year predictions per school, grade and subgroup, with residuals."""
+    return _workflow(spark, tables_dir).predict(Tables(spark, tables_dir).model_weights)
+
+
+def scoring_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean residual, MAE and RMSE of the scoring-year predictions."""
+    return error_metrics(predict_panel(spark, tables_dir))
