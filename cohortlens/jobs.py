@@ -9,16 +9,22 @@ modules they call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlens import presets as P
 from cohortlens.model import features as FT
+from cohortlens.model.artifacts import artifact_summary, load_artifacts, save_artifacts
 from cohortlens.model.training import TrainConfig, TrainedModel
 from cohortlens.operators.linkage import directory_ratio_long as _directory_ratio_long
 from cohortlens.plans import audits as A
+from cohortlens.plans import predictions as PR
+from cohortlens.plans import scenarios as SC
 from cohortlens.plans import reports as R
 from cohortlens.plans.modeling import ModelWorkflow, error_metrics
 from cohortlens.plans.panel import panel_from_tables, typed_panel_from_tables
 from cohortlens.plans.results import current_result_rows as _current_rows
 from cohortlens.plans.results import drop_repeated_rows as _drop_repeated
+from cohortlens.session import checkpoint_root
 from cohortlens.sources.tables import Tables
 from cohortlens.sources.text_files import parse_result_lines
 from cohortlens.sources.text_files import result_file_conformance as _conformance
@@ -284,3 +290,101 @@ def predict_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scoring_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean residual, MAE and RMSE of the scoring-year predictions."""
     return error_metrics(predict_panel(spark, tables_dir))
+
+
+def save_model_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store vocabulary, imputer means, scaler, feature width, fit years and the frozen
+    weights as one new artifact version under the checkpoint folder, reload it, and list
+    what the reloaded set holds."""
+    wf = _workflow(spark, tables_dir)
+    root = f"{checkpoint_root(spark).rstrip('/')}/model-artifacts"
+    save_artifacts(
+        spark, root, wf.vocabulary, wf.imputer, wf.scaler, Tables(spark, tables_dir).model_weights,
+        len(P.FEATURE_NAMES), wf.train_years,
+    )
+    return artifact_summary(load_artifacts(spark, root))
+
+
+# --- stored predictions ---------------------------------------------------------------------
+
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PR.current_predictions(Tables(spark, tables_dir).prediction_log)
+
+
+def current_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest stored prediction per school, grade and subgroup."""
+    return _current(spark, tables_dir)
+
+
+def filter_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current predictions filtered by code pattern, grades, subgroups and residual range."""
+    return PR.filter_predictions(_current(spark, tables_dir))
+
+
+def prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable sample of up to 5,000 current predictions."""
+    return PR.prediction_sample(_current(spark, tables_dir))
+
+
+def prediction_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error summary per scoring run and over the current predictions."""
+    return PR.prediction_error_metrics(Tables(spark, tables_dir).prediction_log)
+
+
+def residual_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-number bounds of the current residuals."""
+    return PR.residual_bounds(_current(spark, tables_dir))
+
+
+def _school_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    panel = _panel(spark, tables_dir).where(F.col("year") == P.SCORE_YEAR)
+    return PR.school_index(panel, Tables(spark, tables_dir).prediction_log)
+
+
+def school_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted school codes of the scoring year with a display label."""
+    return _school_index(spark, tables_dir)
+
+
+def residual_rank_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 schools with the highest and lowest mean residual."""
+    return PR.residual_rank_school(_current(spark, tables_dir), _school_index(spark, tables_dir))
+
+
+def residual_rank_subgroup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subgroups ranked by mean residual."""
+    return PR.residual_rank_subgroup(_current(spark, tables_dir))
+
+
+def prediction_filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct grades and subgroups of the current predictions."""
+    return PR.prediction_filter_options(_current(spark, tables_dir))
+
+
+# --- what-if scenarios ----------------------------------------------------------------------------
+
+
+def _defaults(spark: SparkSession, tables_dir: str, wf: ModelWorkflow) -> DataFrame:
+    year_rows = wf.typed_panel.where(F.col("year") == wf.score_year)
+    return SC.scenario_defaults(Tables(spark, tables_dir).scenarios, year_rows, wf.vocabulary, wf.score_year)
+
+
+def scenario_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each what-if request completed from its school's first scoring-year row or fallbacks."""
+    return _defaults(spark, tables_dir, _workflow(spark, tables_dir))
+
+
+def score_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frozen-model prediction of every completed what-if request beside the stored actual."""
+    wf = _workflow(spark, tables_dir)
+    t = Tables(spark, tables_dir)
+    return SC.score_scenarios(
+        spark, _defaults(spark, tables_dir, wf), wf.vocabulary, wf.scaler_stats, t.model_weights, t.prediction_log
+    )
+
+
+def scenario_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored actual of each request's school, grade and subgroup."""
+    t = Tables(spark, tables_dir)
+    return SC.scenario_actuals(t.scenarios, t.prediction_log)

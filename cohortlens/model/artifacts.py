@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.sources.stores import list_children, path_exists
 
@@ -70,3 +71,17 @@ def load_artifacts(spark: SparkSession, root: str, version: str | None = None) -
                 spark.read.parquet(f"{folder}/weights"),
             )
     raise FileNotFoundError(f"no committed artifact version under {root}")
+
+
+def artifact_summary(a: Artifacts) -> DataFrame:
+    """One row per stored part: its name, row count and the set's version."""
+    parts = [("vocabulary", a.vocabulary), ("imputer", a.imputer), ("scaler", a.scaler), ("meta", a.meta), ("weights", a.weights)]
+    out = None
+    for name, df in parts:
+        if df is None:
+            continue
+        s = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("artifact"), "n_rows", F.lit(a.version).alias("version")
+        )
+        out = s if out is None else out.unionByName(s)
+    return out

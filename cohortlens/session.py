@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins and partition counts at run time:
@@ -48,12 +50,16 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A single-machine session (``local`` master)
+    without one gets a fresh temporary folder, since its executors share that disk.
+    """
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not d and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-checkpoints-"))
+        d = sc.getCheckpointDir()
     if not d and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
