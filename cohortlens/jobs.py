@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
+from cohortlens.enrich.county import apply_county_answers as _apply_answers
+from cohortlens.enrich.county import county_prompts as _county_prompts
 from cohortlens.model import features as FT
 from cohortlens.model.artifacts import artifact_summary, load_artifacts, save_artifacts
 from cohortlens.model.training import TrainConfig, TrainedModel
@@ -388,3 +390,16 @@ def scenario_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored actual of each request's school, grade and subgroup."""
     t = Tables(spark, tables_dir)
     return SC.scenario_actuals(t.scenarios, t.prediction_log)
+
+
+# --- county enrichment ------------------------------------------------------------------------
+
+
+def county_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One chat request per distinct school name asking for its county."""
+    return _county_prompts(Tables(spark, tables_dir).assessments)
+
+
+def apply_county_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generator replies parsed as name:county, per request."""
+    return _apply_answers(Tables(spark, tables_dir).county_replies)
