@@ -20,9 +20,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITE_SPACE = " \t\n\r\f\x0b"  # the characters trimmed as white space
+
+
 def strip_ws(c) -> Column:
-    """Trim all leading and trailing white space (tabs and line ends too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Trim leading and trailing white space (tabs and line ends too, not only spaces)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def plain_number(c) -> Column:
@@ -37,9 +40,13 @@ def censored_number(c) -> Column:
 
 
 def digits_number(c) -> Column:
-    """Digits rule: keep only 0-9 and '.', read as double; empty or malformed is null."""
-    d = F.regexp_replace(_col(c), "[^0-9.]", "")
-    return F.when(d.rlike(DIGITS_NUMBER), d.cast("double"))
+    """Digits rule: keep only 0-9 and '.', read as double; empty or malformed is null.
+
+    Only digits and dots survive the replacement, so ``try_cast`` accepts exactly the
+    well-formed numbers (``12``, ``1.5``, ``.5``, ``5.``) and gives null for '', '.' or
+    '1.2.3'; no second pattern match is needed.
+    """
+    return F.regexp_replace(_col(c), "[^0-9.]", "").try_cast("double")
 
 
 def normalize_key(c) -> Column:

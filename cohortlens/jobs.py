@@ -23,7 +23,8 @@ from cohortlens.plans import predictions as PR
 from cohortlens.plans import scenarios as SC
 from cohortlens.plans import reports as R
 from cohortlens.plans.modeling import ModelWorkflow, error_metrics
-from cohortlens.plans.panel import panel_from_tables, typed_panel_from_tables
+from cohortlens.plans.panel import panel_from_tables, type_panel
+from cohortlens.plans.panel_store import source_signature, stored_panel
 from cohortlens.plans.results import current_result_rows as _current_rows
 from cohortlens.plans.results import drop_repeated_rows as _drop_repeated
 from cohortlens.session import checkpoint_root
@@ -33,7 +34,8 @@ from cohortlens.sources.text_files import result_file_conformance as _conformanc
 
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel_from_tables(spark, tables_dir)
+    """The linked panel, stored once per source version (see ``panel_store``)."""
+    return stored_panel(spark, tables_dir)
 
 
 # --- linked panel -----------------------------------------------------------------------
@@ -41,7 +43,7 @@ def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every result row linked to its directory listing and same-year crime rows."""
-    return _panel(spark, tables_dir)
+    return panel_from_tables(spark, tables_dir)
 
 
 # --- headline and detail correlation reports -------------------------------------------
@@ -166,12 +168,12 @@ def result_file_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The linked panel with the model's numeric inputs as doubles."""
-    return typed_panel_from_tables(spark, tables_dir)
+    return type_panel(_panel(spark, tables_dir))
 
 
 def municipality_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, trimmed-Municipality rows against exact, complete Municipality rows."""
-    return A.municipality_count_audit(typed_panel_from_tables(spark, tables_dir))
+    return A.municipality_count_audit(type_panel(_panel(spark, tables_dir)))
 
 
 def area_type_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +228,16 @@ def area_types_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 _TRAINED: dict = {}
 
 
+_WORKFLOWS: dict = {}
+
+
 def _workflow(spark: SparkSession, tables_dir: str) -> ModelWorkflow:
-    return ModelWorkflow.from_tables(spark, tables_dir)
+    """One workflow (fitted encoders, scaler) per stored panel version in this process."""
+    panel = _panel(spark, tables_dir)
+    key = (id(spark), source_signature(spark, tables_dir))
+    if key not in _WORKFLOWS:
+        _WORKFLOWS[key] = ModelWorkflow(spark, type_panel(panel))
+    return _WORKFLOWS[key]
 
 
 def trained_model(spark: SparkSession, tables_dir: str, cfg: TrainConfig | None = None) -> TrainedModel:

@@ -1,9 +1,13 @@
 """Grouped Pearson correlation, in one aggregation pass per report.
 
-Every pair of a report is computed in a single ``groupBy().agg``: ``covar_pop`` and
-``stddev_pop`` are centred-moment aggregates with partial (map-side) buffers, so a
-group's rows are never gathered in one place, and a constant column gives a deviation
-of exactly 0, which turns ``r`` into null rather than a rounding artefact.
+Every pair of a report is computed in a single ``groupBy().agg`` of plain sums (count,
+sum, sum of squares, min and max per column, sum of products per pair). Sums have
+partial (map-side) buffers, so a group's rows are never gathered in one place, and the
+buffer stays small enough (one field per pair, four per column) for whole-stage
+codegen; centred-moment aggregates need four fields per pair and overflow it.
+
+A column whose min equals its max has a deviation of exactly 0, so ``r`` is null there
+rather than a rounding artefact of the sums.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ def corr_stats(
     count_name: str = "n",
     extra_aggs: Sequence = (),
 ) -> DataFrame:
-    """One row per group with the row count and the moments the pairs need.
+    """One row per group with the row count and the sums the pairs need.
 
     ``extra_aggs`` (such as means) are computed in the same aggregation pass.
     """
@@ -39,25 +43,50 @@ def corr_stats(
             if c not in cols:
                 cols.append(c)
     aggs = [F.count(F.lit(1)).alias(count_name), *extra_aggs]
-    aggs += [F.stddev_pop(c).alias(_stat_name("sd", c)) for c in cols]
+    for c in cols:
+        v = F.col(c).cast("double")
+        aggs += [
+            F.sum(v).alias(_stat_name("s", c)),
+            F.sum(v * v).alias(_stat_name("q", c)),
+            F.min(v).alias(_stat_name("lo", c)),
+            F.max(v).alias(_stat_name("hi", c)),
+        ]
     seen = set()
     for x, y in pairs:
         a, b = _canon(x, y, cols)
         if a != b and (a, b) not in seen:
             seen.add((a, b))
-            aggs.append(F.covar_pop(a, b).alias(_stat_name("cov", a, b)))
+            aggs.append(F.sum(F.col(a).cast("double") * F.col(b).cast("double")).alias(_stat_name("p", a, b)))
     stats = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return stats
 
 
-def corr_expr(x: str, y: str, cols: Sequence[str]) -> Column:
+def _spread(s: Column, q: Column, lo: Column, hi: Column, n: Column) -> Column:
+    """n^2 times the population variance, or null when the column is constant."""
+    m2 = n * q - s * s
+    return F.when((lo < hi) & (m2 > 0), m2)
+
+
+def _r(n: Column, sx, qx, lox, hix, sy, qy, loy, hiy, pxy) -> Column:
+    vx, vy = _spread(sx, qx, lox, hix, n), _spread(sy, qy, loy, hiy, n)
+    r = (n * pxy - sx * sy) / F.sqrt(vx * vy)
+    # Rounding in the sums can push |r| a hair past 1 for collinear columns. (greatest
+    # and least skip nulls, so the clamp applies only where r exists.)
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+
+def corr_expr(x: str, y: str, cols: Sequence[str], count_name: str = "n") -> Column:
     """Pearson r of x and y from the columns ``corr_stats`` made; null if a deviation is 0."""
-    sx = F.col(_stat_name("sd", x))
-    sy = F.col(_stat_name("sd", y))
+    n = F.col(count_name).cast("double")
+
+    def st(kind, c):
+        return F.col(_stat_name(kind, c))
+
     if x == y:
-        return F.try_divide(sx * sx, sx * sx)
+        return F.when(_spread(st("s", x), st("q", x), st("lo", x), st("hi", x), n).isNotNull(), F.lit(1.0))
     a, b = _canon(x, y, cols)
-    return F.try_divide(F.col(_stat_name("cov", a, b)), sx * sy)
+    return _r(n, st("s", x), st("q", x), st("lo", x), st("hi", x),
+              st("s", y), st("q", y), st("lo", y), st("hi", y), F.col(_stat_name("p", a, b)))
 
 
 def _pair_cols(pairs: Sequence[tuple[str, str]]) -> list[str]:
@@ -69,6 +98,31 @@ def _pair_cols(pairs: Sequence[tuple[str, str]]) -> list[str]:
     return cols
 
 
+_LONG = ("sx", "qx", "lox", "hix", "sy", "qy", "loy", "hiy", "pxy")
+
+
+def pair_rows(stats: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str], x_name="x", y_name="y") -> DataFrame:
+    """Long table ``(by..., x, y, r, n)`` from a ``corr_stats`` frame.
+
+    The unpivot copies plain column references only, and r is one expression evaluated
+    per long row, which keeps the generated code small however many pairs there are.
+    """
+    cols = _pair_cols(pairs)
+
+    def entry(x, y):
+        a, b = _canon(x, y, cols)
+        pxy = F.col(_stat_name("q", x)) if x == y else F.col(_stat_name("p", a, b))
+        vals = [F.col(_stat_name(k, c)) for c in (x, y) for k in ("s", "q", "lo", "hi")] + [pxy]
+        return F.struct(F.lit(x).alias(x_name), F.lit(y).alias(y_name), *[v.alias(k) for v, k in zip(vals, _LONG)])
+
+    long = stats.select(*by, "n", F.inline(F.array(*[entry(x, y) for x, y in pairs])))
+    n = F.col("n").cast("double")
+    same = F.col(x_name) == F.col(y_name)
+    diag = F.when(_spread(F.col("sx"), F.col("qx"), F.col("lox"), F.col("hix"), n).isNotNull(), F.lit(1.0))
+    r = F.when(same, diag).otherwise(_r(n, *[F.col(k) for k in _LONG]))
+    return long.select(*by, x_name, y_name, r.alias("r"), "n")
+
+
 def corr_pairs(
     df: DataFrame,
     pairs: Sequence[tuple[str, str]],
@@ -82,21 +136,10 @@ def corr_pairs(
     Groups with fewer than ``min_rows`` rows are omitted. Input rows must be complete
     in the pair columns (drop nulls first).
     """
-    cols = _pair_cols(pairs)
     stats = corr_stats(df, pairs, by)
     if min_rows:
         stats = stats.where(F.col("n") >= min_rows)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(x).alias(x_name),
-                F.lit(y).alias(y_name),
-                corr_expr(x, y, cols).alias("r"),
-            )
-            for x, y in pairs
-        ]
-    )
-    return stats.select(*by, "n", F.inline(entries)).select(*by, x_name, y_name, "r", "n")
+    return pair_rows(stats, pairs, by, x_name, y_name)
 
 
 def corr_matrix(
@@ -107,16 +150,17 @@ def corr_matrix(
     return corr_pairs(df, pairs, by, min_rows)
 
 
-def mean_abs(values: Sequence[Column]) -> Column:
-    """Mean of the absolute values that are not null; null when all are null."""
-    arr = F.array_compact(F.array(*[F.abs(v) for v in values]))
-    total = F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-    return F.when(F.size(arr) > 0, total / F.size(arr))
-
-
-def impact_columns(drivers: Sequence[str], outcomes: Sequence[str], cols: Sequence[str]) -> dict[str, Column]:
-    """For each driver, the mean |r| over the outcomes (the driver's "impact")."""
-    return {d: mean_abs([corr_expr(d, o, cols) for o in outcomes]) for d in drivers}
+def impact_long(
+    pair_table: DataFrame,
+    by: Sequence[str],
+    driver_col: str = "x",
+    driver_name: str = "crime",
+) -> DataFrame:
+    """``(by..., crime, impact)``: mean |r| over a driver's pairs, skipping null r; null
+    when all are null (``avg`` ignores nulls). Input is a small per-group pair table."""
+    return pair_table.groupBy(*by, driver_col).agg(F.avg(F.abs("r")).alias("impact")).withColumnRenamed(
+        driver_col, driver_name
+    )
 
 
 def corr_impact_wide(
@@ -126,27 +170,11 @@ def corr_impact_wide(
     by: Sequence[str] = (),
     min_rows: int = 0,
 ) -> DataFrame:
-    """One row per group; a column per driver holds its impact on the outcomes."""
+    """One row per group; a column per driver holds its impact on the outcomes, and ``n``."""
     pairs = [(d, o) for d in drivers for o in outcomes]
-    cols = _pair_cols(pairs)
     stats = corr_stats(df, pairs, by)
     if min_rows:
         stats = stats.where(F.col("n") >= min_rows)
-    imp = impact_columns(drivers, outcomes, cols)
-    return stats.select(*by, *[imp[d].alias(d) for d in drivers], "n")
-
-
-def corr_impact_long(
-    df: DataFrame,
-    drivers: Sequence[str],
-    outcomes: Sequence[str],
-    by: Sequence[str] = (),
-    min_rows: int = 0,
-    driver_name: str = "crime",
-) -> DataFrame:
-    """Long table ``(by..., crime, impact, n)``."""
-    wide = corr_impact_wide(df, drivers, outcomes, by, min_rows)
-    entries = F.array(
-        *[F.struct(F.lit(d).alias(driver_name), F.col(d).alias("impact")) for d in drivers]
-    )
-    return wide.select(*by, "n", F.inline(entries)).select(*by, driver_name, "impact", "n")
+    long = pair_rows(stats, pairs, by)
+    imp = long.groupBy(*by, "n").pivot("x", list(drivers)).agg(F.avg(F.abs("r")))
+    return imp.select(*by, *[F.col(d) for d in drivers], "n")

@@ -28,7 +28,7 @@ from cohortlens.operators.correlation import (
     corr_matrix,
     corr_pairs,
     corr_stats,
-    impact_columns,
+    pair_rows,
 )
 from cohortlens.operators.ranking import top_k_per_group
 
@@ -161,20 +161,13 @@ def level_vs_impact(panel: DataFrame, min_rows: int = 3) -> DataFrame:
     by = ["area_type", "grade_span"]
     rows = detail_rows(panel, by)
     pairs = _crime_edu_pairs()
-    stats = corr_stats(rows, pairs, by, extra_aggs=[F.avg(c).alias(f"_mean__{c}") for c in P.CRIME])
-    cols = list(dict.fromkeys(c for pair in pairs for c in pair))
-    imp = impact_columns(P.CRIME, P.EDU, cols)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("crime"),
-                F.col(f"_mean__{c}").alias("mean_value"),
-                imp[c].alias("impact"),
-            )
-            for c in P.CRIME
-        ]
+    means = [f"_mean__{c}" for c in P.CRIME]
+    stats = corr_stats(rows, pairs, by, extra_aggs=[F.avg(c).alias(m) for c, m in zip(P.CRIME, means)])
+    long = pair_rows(stats.where(F.col("n") >= min_rows), pairs, [*by, *means])
+    level = F.coalesce(*[F.when(F.col("x") == c, F.col(m)) for c, m in zip(P.CRIME, means)])
+    return long.groupBy(*by, F.col("x").alias("crime"), level.alias("mean_value")).agg(
+        F.avg(F.abs("r")).alias("impact")
     )
-    return stats.where(F.col("n") >= min_rows).select(*by, F.inline(entries))
 
 
 def top_entity_impact(
@@ -204,26 +197,12 @@ def top_entity_impact(
     # back to the panel rows is a broadcast semi-join.
     kept_names = ranked.select("area_type", entity).distinct()
     member_rows = rows.join(F.broadcast(kept_names), ["area_type", entity], "left_semi")
+    by = ["area_type", entity, "grade_span"]
     pairs = _crime_edu_pairs()
-    cols = list(dict.fromkeys(c for pair in pairs for c in pair))
-    stats = corr_stats(member_rows, pairs, ["area_type", entity, "grade_span"])
-    imp = impact_columns(P.CRIME, P.EDU, cols)
-    span_impact = stats.select(
-        "area_type",
-        entity,
-        "grade_span",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("crime"),
-                        F.when(F.col("n") >= min_rows, imp[c]).alias("impact"),
-                    )
-                    for c in P.CRIME
-                ]
-            )
-        ),
-    )
+    per_span = pair_rows(corr_stats(member_rows, pairs, by), pairs, by)
+    span_impact = per_span.groupBy(*by, F.col("x").alias("crime"), "n").agg(
+        F.avg(F.abs("r")).alias("_impact")
+    ).select(*by, "crime", F.when(F.col("n") >= min_rows, F.col("_impact")).alias("impact"))
     spans = rows.select("area_type", "grade_span").distinct()
     grid = ranked.join(spans, "area_type", "inner")
     out = grid.join(span_impact, ["area_type", entity, "grade_span", "crime"], "left")
