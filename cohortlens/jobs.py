@@ -8,6 +8,9 @@ modules they call.
 
 from __future__ import annotations
 
+import dataclasses
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,10 +244,18 @@ def _workflow(spark: SparkSession, tables_dir: str) -> ModelWorkflow:
 
 
 def trained_model(spark: SparkSession, tables_dir: str, cfg: TrainConfig | None = None) -> TrainedModel:
-    """Train once per tables folder and configuration within this process."""
+    """Train once per tables folder and configuration within this process.
+
+    Optimiser state is saved under the checkpoint folder, keyed by the source version and
+    the configuration, so a rerun after a lost driver resumes instead of starting over.
+    """
     cfg = cfg or TrainConfig()
-    key = (tables_dir, repr(cfg))
+    sig = source_signature(spark, tables_dir)
+    key = (sig, repr(cfg))
     if key not in _TRAINED:
+        if cfg.state_dir is None:
+            tag = hashlib.sha1(repr(cfg).encode()).hexdigest()[:10]
+            cfg = dataclasses.replace(cfg, state_dir=f"{checkpoint_root(spark).rstrip('/')}/training-state-{sig}-{tag}")
         _TRAINED[key] = _workflow(spark, tables_dir).train(cfg)
     return _TRAINED[key]
 

@@ -38,6 +38,8 @@ class TrainConfig:
     seed: int = 0
     record_every: int = 100
     rows_per_partition: int = 20000
+    save_every: int = 100
+    state_dir: str | None = None
 
 
 @dataclass
@@ -135,12 +137,44 @@ def _evaluate(blocks, sc, theta, shapes, order, epoch, cfg: TrainConfig, trainin
     return g, sse, n
 
 
+def _save_state(spark: SparkSession, state_dir: str, epoch: int, theta, adam: lstm.Adam, history) -> None:
+    """Write the optimiser state after ``epoch`` as a one-row table (a new folder per save)."""
+    row = [(
+        epoch,
+        adam.t,
+        [float(v) for v in theta],
+        [float(v) for v in adam.m],
+        [float(v) for v in adam.v],
+        [int(e) for e, _ in history],
+        [float(v) for _, v in history],
+    )]
+    schema = ("epoch int, t int, theta array<double>, m array<double>, v array<double>, "
+              "hist_epoch array<int>, hist_loss array<double>")
+    spark.createDataFrame(row, schema).coalesce(1).write.mode("error").parquet(f"{state_dir}/epoch={epoch:06d}")
+
+
+def _load_state(spark: SparkSession, state_dir: str):
+    """The newest committed optimiser state under ``state_dir``, or None."""
+    from cohortlens.sources.stores import list_children, path_exists
+
+    saved = sorted(n for n in list_children(spark, state_dir) if n.startswith("epoch="))
+    for name in reversed(saved):
+        if path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{state_dir}/{name}").collect()[0]
+    return None
+
+
 def train(spark: SparkSession, scaled: DataFrame, key: str = "school_code", cfg: TrainConfig | None = None) -> TrainedModel:
     """Fit the LSTM on scaled sequences (``x`` array<array<double>>, ``y`` double).
 
     Full batch, Adam, mean squared error; dropout between layers while training. The loss
     of an epoch's forward pass (dropout active, before its update) is recorded at epochs
     1, 1 + every, 1 + 2 * every, ...
+
+    With ``cfg.state_dir`` (a shared folder), the weights and optimiser state are saved
+    every ``save_every`` epochs and a rerun resumes from the newest save; since dropout
+    masks depend only on (seed, epoch, key), the resumed run equals an uninterrupted one.
+    A lost executor only loses its cached block, which Spark rebuilds from the staged input.
     """
     cfg = cfg or TrainConfig()
     ship_by_value(lstm)
@@ -155,11 +189,20 @@ def train(spark: SparkSession, scaled: DataFrame, key: str = "school_code", cfg:
         theta = lstm.flatten(lstm.init_params(n_inputs, cfg.hidden, cfg.layers, cfg.seed), order)
         adam = lstm.Adam(lr=cfg.lr)
         history = []
-        for epoch in range(1, cfg.epochs + 1):
+        start = 1
+        saved = _load_state(spark, cfg.state_dir) if cfg.state_dir else None
+        if saved is not None:
+            theta = np.asarray(saved["theta"])
+            adam.m, adam.v, adam.t = np.asarray(saved["m"]), np.asarray(saved["v"]), saved["t"]
+            history = list(zip(saved["hist_epoch"], saved["hist_loss"]))
+            start = saved["epoch"] + 1
+        for epoch in range(start, cfg.epochs + 1):
             g, sse, n = _evaluate(blocks, sc, theta, shapes, order, epoch, cfg, training=True)
             if (epoch - 1) % cfg.record_every == 0:
                 history.append((epoch, sse / n))
             theta = adam.step(theta, g / n)
+            if cfg.state_dir and epoch % cfg.save_every == 0 and epoch < cfg.epochs:
+                _save_state(spark, cfg.state_dir, epoch, theta, adam, history)
         _, sse, n = _evaluate(blocks, sc, theta, shapes, order, cfg.epochs + 1, cfg, training=False)
     finally:
         blocks.unpersist()
