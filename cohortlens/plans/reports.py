@@ -225,17 +225,21 @@ def cohort_members(panel: DataFrame, n: int = 10, entity: str = "name") -> DataF
     """Per area type, the n safest (lowest score) and n most dangerous (highest) entities.
 
     Both cohorts come from one total order, (score, name), and its exact reverse, so
-    with fewer than 2n entities the cohorts overlap.
+    with fewer than 2n entities the cohorts overlap. Each entity's scores are computed
+    once and listed under both cohorts; one window per (area type, cohort) then ranks
+    them with sort keys that flip for the dangerous end, so a single ``WindowGroupLimit``
+    keeps at most n rows per cohort before the shuffle.
     """
     scores = entity_scores(totals_rows(panel, ["area_type", entity]), ["area_type"], entity)
-    safest = top_k_per_group(
-        scores, ["area_type"], [F.col("score").asc(), F.col(entity).asc()], n, "rank"
-    ).withColumn("cohort", F.lit("safest"))
-    dangerous = top_k_per_group(
-        scores, ["area_type"], [F.col("score").desc(), F.col(entity).desc()], n, "rank"
-    ).withColumn("cohort", F.lit("most_dangerous"))
-    cols = ["area_type", "cohort", "rank", entity, "score", "n_rows", *P.CRIME]
-    return safest.select(*cols).unionByName(dangerous.select(*cols))
+    both = scores.withColumn("cohort", F.explode(F.array(F.lit("safest"), F.lit("most_dangerous"))))
+    safe = F.col("cohort") == "safest"
+    order = [
+        F.when(safe, F.col("score")).otherwise(-F.col("score")).asc(),
+        F.when(safe, F.col(entity)).asc_nulls_last(),
+        F.when(~safe, F.col(entity)).desc_nulls_last(),
+    ]
+    ranked = top_k_per_group(both, ["area_type", "cohort"], order, n, "rank")
+    return ranked.select("area_type", "cohort", "rank", entity, "score", "n_rows", *P.CRIME)
 
 
 def cohort_rows(rows: DataFrame, members: DataFrame, entity: str = "name") -> DataFrame:
@@ -342,3 +346,42 @@ def area_class_impact(panel: DataFrame, min_rows: int = 3) -> DataFrame:
         F.max(F.when(F.col("area_class") == "Counties", F.col("impact"))).alias("counties"),
         F.max(F.when(F.col("area_class") == "Cities", F.col("impact"))).alias("cities"),
     )
+
+
+COHORT_TABLES = (
+    "cohort_profile",
+    "cohort_outcomes",
+    "cohort_impact",
+    "cohort_contrast",
+    "cohort_corr_matrix",
+    "area_class_means",
+    "area_class_impact",
+)
+
+
+def write_cohort_report(panel: DataFrame, out_dir: str, n: int = 10, mode: str = "overwrite") -> dict[str, str]:
+    """The cohort report: pick the cohorts once, store them, then write every table built
+    on them (and the area-class tables) under ``out_dir``. Returns table name -> path.
+
+    The stored member list (at most 2n rows per area type) is read back, so each table's
+    plan starts from it instead of re-ranking the panel.
+    """
+    spark = panel.sparkSession
+    root = out_dir.rstrip("/")
+    paths = {"cohort_members": f"{root}/cohort_members"}
+    cohort_members(panel, n).write.mode(mode).parquet(paths["cohort_members"])
+    members = spark.read.parquet(paths["cohort_members"])
+    rows = totals_rows(panel)
+    tables = {
+        "cohort_profile": cohort_profile(members),
+        "cohort_outcomes": cohort_outcomes(rows, members),
+        "cohort_impact": cohort_impact(rows, members),
+        "cohort_contrast": cohort_contrast(rows, members),
+        "cohort_corr_matrix": cohort_corr_matrix(rows, members),
+        "area_class_means": area_class_means(panel),
+        "area_class_impact": area_class_impact(panel),
+    }
+    for name, df in tables.items():
+        paths[name] = f"{root}/{name}"
+        df.write.mode(mode).parquet(paths[name])
+    return paths
