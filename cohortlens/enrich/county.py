@@ -129,7 +129,7 @@ def write_answer_lines(parsed: DataFrame, path: str, name_col: str = "school_nam
     ).text(path)
 
 
-# Reference SQL (DuckDB dialect) of the request table and the reply parser.
+# Specification SQL (DuckDB dialect) of the request table and the reply parser.
 COUNTY_PROMPTS_SQL = (
     "SELECT name, [{'role': 'system', 'content': '"
     + SYSTEM_TEMPLATE.format(region="the state")

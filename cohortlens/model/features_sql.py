@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the model inputs, used by the tests to check the
+"""Specification SQL (DuckDB dialect) of the model inputs, used by the tests to check the
 vocabulary, imputer, feature rows, sequences, their coverage and the scaler."""
 
 from __future__ import annotations

@@ -126,7 +126,7 @@ def area_types_all_years(area_crime: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of the audits over the delivered tables.
+# Specification SQL (DuckDB dialect) of the audits over the delivered tables.
 
 MUNICIPALITY_COUNT_AUDIT_SQL = (
     "WITH tp AS (" + TYPED_PANEL_SQL + ") SELECT year, "

@@ -96,27 +96,14 @@ def type_panel(panel: DataFrame) -> DataFrame:
 def panel_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """``build_panel`` over the delivered tables in ``base_dir``."""
     t = Tables(spark, base_dir)
-    return build_panel(spread_scan(t.assessments), t.school_directory, t.area_crime, t.area_aliases)
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has task slots.
-
-    A few large files read as many splits, so on big inputs this is a no-op; it only
-    helps when a small table arrives as one or two row groups and would otherwise keep
-    most cores idle through the parsing and joins that follow.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return build_panel(t.assessments, t.school_directory, t.area_crime, t.area_aliases)
 
 
 def typed_panel_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return type_panel(panel_from_tables(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect) of the linked panel over the delivered tables, used by
+# Specification SQL (DuckDB dialect) of the linked panel over the delivered tables, used by
 # the tests to check ``build_panel``. ``LINKED_PANEL_CTE`` is reusable as a WITH clause.
 LINKED_PANEL_CTE = """
 panel_listing AS (

@@ -142,7 +142,7 @@ def prediction_filter_options(current: DataFrame, columns: Sequence[str] = ("gra
     )
 
 
-# Reference SQL (DuckDB dialect) over the prediction log and the linked panel.
+# Specification SQL (DuckDB dialect) over the prediction log and the linked panel.
 _CURRENT_CTE = (
     "cur AS (SELECT school_code, grade, subgroup, actual_pct_ccr, predicted_pct_ccr, "
     "actual_pct_ccr - predicted_pct_ccr AS residual, run_id, scored_at FROM ("

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the correlation and cohort reports.
+"""Specification SQL (DuckDB dialect) of the correlation and cohort reports.
 
 Each constant states what one report returns over the delivered tables, registered as
 views under their names; the tests compare the Spark reports with them. They are

@@ -32,14 +32,14 @@ def merge_current_results(spark: SparkSession, updates: DataFrame, table_dir: st
     return merge_by_key(spark, updates.select(*P.ASSESSMENT_COLUMNS), table_dir, current_result_rows)
 
 
-# Reference SQL (DuckDB dialect): every row that occurs exactly once (null equals null).
+# Specification SQL (DuckDB dialect): every row that occurs exactly once (null equals null).
 DROP_REPEATED_ROWS_SQL = (
     "SELECT * EXCLUDE (copies) FROM (SELECT *, count(*) OVER (PARTITION BY "
     + ", ".join(P.ASSESSMENT_COLUMNS)
     + ") AS copies FROM assessments) WHERE copies = 1"
 )
 
-# Reference SQL: the latest version of each delivered line.
+# Specification SQL: the latest version of each delivered line.
 CURRENT_RESULT_ROWS_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY "
     + ", ".join(

@@ -121,7 +121,7 @@ def score_scenarios(
     )
 
 
-# Reference SQL (DuckDB dialect): the stored actual of each request.
+# Specification SQL (DuckDB dialect): the stored actual of each request.
 SCENARIO_ACTUALS_SQL = (
     "WITH first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY school_code, grade, subgroup "
     "ORDER BY scored_at, run_id, predicted_pct_ccr, actual_pct_ccr) AS rn FROM prediction_log) WHERE rn = 1) "

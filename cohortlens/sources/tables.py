@@ -31,6 +31,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# Tables that grow with the data; their scans are spread over the task slots when a
+# small delivery arrives as fewer splits than the cluster has slots.
+GROWING = ("assessments", "assessment_lines")
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has task slots.
+
+    Large inputs read as many splits, so there this is a no-op; it only helps when a small
+    table arrives as one or two row groups and would otherwise keep most cores idle through
+    the parsing, joins and aggregations that follow.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Tables:
     """Lazy accessor for the delivered tables of one folder: ``Tables(spark, d).assessments``."""
 
@@ -39,6 +57,8 @@ class Tables:
         self.base_dir = base_dir
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in GROWING:
+            return spread_scan(read_table(self.spark, self.base_dir, name))
         if name in TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)

@@ -150,7 +150,7 @@ def read_csv_tolerant(spark: SparkSession, paths, columns: Sequence[str]) -> Dat
     return df.where(ok).select(*columns)
 
 
-# Reference SQL (DuckDB dialect) of the result-file parser over the table of raw lines.
+# Specification SQL (DuckDB dialect) of the result-file parser over the table of raw lines.
 _RESULT_VALUE = "CASE WHEN list_position(h.names, '{c}') > 0 THEN d.fields[list_position(h.names, '{c}')] END AS {c}"
 PARSED_RESULT_LINES_SQL = (
     "WITH h AS (SELECT file_name, list_slice(list_filter(string_split_regex(line, '\\s+'), lambda x: x <> ''), 1, 15) AS names "
@@ -163,7 +163,7 @@ PARSED_RESULT_LINES_SQL = (
     + " FROM d JOIN h ON d.file_name = h.file_name"
 )
 
-# Reference SQL of the conformance report.
+# Specification SQL of the conformance report.
 RESULT_FILE_CONFORMANCE_SQL = (
     "WITH h AS (SELECT file_name, list_filter(string_split_regex(line, '\\s+'), lambda x: x <> '') AS names "
     "FROM assessment_lines WHERE line_no = 0), "

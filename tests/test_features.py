@@ -1,4 +1,4 @@
-"""Model inputs against their reference SQL; scoring against a plain per-sequence loop."""
+"""Model inputs against their specification SQL; scoring against a plain per-sequence loop."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Raw-file parsing, audits and cleaning jobs against their reference SQL."""
+"""Raw-file parsing, audits and cleaning jobs against their specification SQL."""
 
 from __future__ import annotations
 

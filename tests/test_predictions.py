@@ -1,4 +1,4 @@
-"""Stored-prediction and scenario jobs against reference SQL, and the sample's laws."""
+"""Stored-prediction and scenario jobs against specification SQL, and the sample's laws."""
 
 from __future__ import annotations
 

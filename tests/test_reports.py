@@ -1,4 +1,4 @@
-"""The correlation, cohort and area-class reports against their reference SQL."""
+"""The correlation, cohort and area-class reports against their specification SQL."""
 
 from __future__ import annotations
 
