@@ -42,21 +42,25 @@ def corr_stats(
         for c in (x, y):
             if c not in cols:
                 cols.append(c)
+    # Built as SQL expression text: one JVM call per aggregate instead of one per operator,
+    # which matters when a report asks for dozens of them.
     aggs = [F.count(F.lit(1)).alias(count_name), *extra_aggs]
     for c in cols:
-        v = F.col(c).cast("double")
+        v = f"CAST(`{c}` AS DOUBLE)"
         aggs += [
-            F.sum(v).alias(_stat_name("s", c)),
-            F.sum(v * v).alias(_stat_name("q", c)),
-            F.min(v).alias(_stat_name("lo", c)),
-            F.max(v).alias(_stat_name("hi", c)),
+            F.expr(f"sum({v})").alias(_stat_name("s", c)),
+            F.expr(f"sum({v} * {v})").alias(_stat_name("q", c)),
+            F.expr(f"min({v})").alias(_stat_name("lo", c)),
+            F.expr(f"max({v})").alias(_stat_name("hi", c)),
         ]
     seen = set()
     for x, y in pairs:
         a, b = _canon(x, y, cols)
         if a != b and (a, b) not in seen:
             seen.add((a, b))
-            aggs.append(F.sum(F.col(a).cast("double") * F.col(b).cast("double")).alias(_stat_name("p", a, b)))
+            aggs.append(
+                F.expr(f"sum(CAST(`{a}` AS DOUBLE) * CAST(`{b}` AS DOUBLE))").alias(_stat_name("p", a, b))
+            )
     stats = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return stats
 
@@ -111,11 +115,14 @@ def pair_rows(stats: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[s
 
     def entry(x, y):
         a, b = _canon(x, y, cols)
-        pxy = F.col(_stat_name("q", x)) if x == y else F.col(_stat_name("p", a, b))
-        vals = [F.col(_stat_name(k, c)) for c in (x, y) for k in ("s", "q", "lo", "hi")] + [pxy]
-        return F.struct(F.lit(x).alias(x_name), F.lit(y).alias(y_name), *[v.alias(k) for v, k in zip(vals, _LONG)])
-
-    long = stats.select(*by, "n", F.inline(F.array(*[entry(x, y) for x, y in pairs])))
+        pxy = _stat_name("q", x) if x == y else _stat_name("p", a, b)
+        refs = [_stat_name(k, c) for c in (x, y) for k in ("s", "q", "lo", "hi")] + [pxy]
+        fields = ", ".join(f"'{k}', `{ref}`" for k, ref in zip(_LONG, refs))
+        return f"named_struct('{x_name}', '{x}', '{y_name}', '{y}', {fields})"
+
+    # One SQL expression for the whole unpivot rather than one call per field.
+    unpivot = F.expr(f"inline(array({', '.join(entry(x, y) for x, y in pairs)}))")
+    long = stats.select(*by, "n", unpivot)
     n = F.col("n").cast("double")
     same = F.col(x_name) == F.col(y_name)
     diag = F.when(_spread(F.col("sx"), F.col("qx"), F.col("lox"), F.col("hix"), n).isNotNull(), F.lit(1.0))

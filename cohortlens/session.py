@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Building a report's plan makes hundreds of Column calls; capturing a Python stack
+    # for each (for error messages) costs milliseconds apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
