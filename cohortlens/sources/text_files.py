@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,3 +173,27 @@ RESULT_FILE_CONFORMANCE_SQL = (
     + "], lambda x: NOT list_contains(coalesce(h.names, []), x)) AS missing, n.n_lines FROM n LEFT JOIN h USING (file_name)) "
     "SELECT file_name, missing, n_lines FROM m WHERE len(missing) > 0"
 )
+
+
+def read_lines(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
+    """``(file_name, line_no, line)`` for every line of the text files at ``paths``.
+
+    Line numbers are exact without reading a file in one task: every split counts its
+    lines, a small per-split table gives each split's offset within its file (a running
+    sum over the splits before it), and a line's number is that offset plus its position
+    in the split. Line ends are removed by the reader; line 0 is each file's first line.
+    """
+    r = spark.read.option("pathGlobFilter", glob) if glob else spark.read
+    raw = r.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    j = raw.join(offsets, ["file_name", "_block"], "inner")
+    return j.select("file_name", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line")
