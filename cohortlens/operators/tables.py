@@ -66,3 +66,32 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
+
+
+def distinct_values(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), keep_null: bool = False
+) -> DataFrame:
+    """``(by..., column, value)``: the distinct values of each column (as text), overall or
+    per ``by`` group; nulls are dropped unless ``keep_null``."""
+    pairs = df.select(
+        *by, F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols]))
+    ).select(*by, "col.column", "col.value")
+    if not keep_null:
+        pairs = pairs.where(F.col("value").isNotNull())
+    return pairs.distinct()
+
+
+def group_means(df: DataFrame, cols: Sequence[str], by: Sequence[str], min_rows: int = 1) -> DataFrame:
+    """Row-weighted means of ``cols`` per group with the group's row count ``n_rows``;
+    groups under ``min_rows`` rows are dropped."""
+    agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), *[F.avg(c).alias(c) for c in cols])
+    return agg.where(F.col("n_rows") >= min_rows) if min_rows > 1 else agg
+
+
+def value_bounds(df: DataFrame, col: str) -> DataFrame:
+    """Floor of the least and ceiling of the greatest value of ``col``, and how many are set."""
+    return df.agg(
+        F.floor(F.min(col)).cast("bigint").alias(f"{col}_floor"),
+        F.ceil(F.max(col)).cast("bigint").alias(f"{col}_ceil"),
+        F.count(col).alias("n"),
+    )

@@ -116,3 +116,17 @@ def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def ordered_columns(df: DataFrame, first: Sequence[str]) -> list[str]:
     return list(first) + [c for c in df.columns if c not in first]
+
+
+def read_years(
+    spark: SparkSession, path: str, years: Iterable | None = None, optional: bool = False, schema=None
+) -> DataFrame:
+    """A year-partitioned Parquet table, keeping only ``years`` (partition pruning: other
+    years' folders are never listed into the scan). A missing ``optional`` table reads as
+    empty with ``schema``."""
+    if not path_exists(spark, path):
+        if optional and schema is not None:
+            return spark.createDataFrame([], schema)
+        raise FileNotFoundError(path)
+    df = spark.read.parquet(path)
+    return df.where(F.col("year").isin(list(years))) if years is not None else df

@@ -201,3 +201,20 @@ def read_lines(spark: SparkSession, paths, glob: str | None = None) -> DataFrame
     )
     j = raw.join(offsets, ["file_name", "_block"], "inner")
     return j.select("file_name", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line")
+
+
+def read_csv(
+    spark: SparkSession, paths, schema: T.StructType | None = None, string_cols: Sequence[str] = ()
+) -> DataFrame:
+    """CSV with a header. With ``schema`` the types are fixed; without it they are inferred,
+    except ``string_cols``, which always stay text so codes keep their leading zeros.
+    Quoted values may span lines (a header cell can hold a line end)."""
+    r = spark.read.options(header=True, multiLine=True, escape='"')
+    if schema is not None:
+        return r.schema(schema).csv(paths)
+    inferred = r.option("inferSchema", True).csv(paths).schema
+    fields = [
+        T.StructField(f.name, T.StringType() if f.name.strip() in set(string_cols) else f.dataType)
+        for f in inferred.fields
+    ]
+    return r.schema(T.StructType(fields)).csv(paths)
