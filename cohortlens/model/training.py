@@ -40,6 +40,7 @@ class TrainConfig:
     rows_per_partition: int = 20000
     save_every: int = 100
     state_dir: str | None = None
+    two_level_above: int = 16  # partitions beyond which gradients are summed on executors
 
 
 @dataclass
@@ -87,6 +88,15 @@ def _add(a, b):
     return a[0] + b[0], a[1] + b[1], a[2] + b[2]
 
 
+def _ordered_sum(items):
+    """Sum (index, (gradient, sse, n)) items in index order."""
+    ordered = [v for _, v in sorted(items, key=lambda kv: kv[0])]
+    total = ordered[0]
+    for v in ordered[1:]:
+        total = _add(total, v)
+    return total
+
+
 def stage_training_input(spark: SparkSession, scaled: DataFrame, key: str, cfg: TrainConfig):
     """Write the scaled sequences to the checkpoint folder and cache them as NumPy blocks.
 
@@ -113,9 +123,10 @@ def stage_training_input(spark: SparkSession, scaled: DataFrame, key: str, cfg:
 
 
 def _evaluate(blocks, sc, theta, shapes, order, epoch, cfg: TrainConfig, training: bool):
-    # With few partitions the weights ride in the task closure; with many, one broadcast
-    # is fetched once per executor instead of once per task.
-    many = blocks.getNumPartitions() > 16
+    # With few partitions the weights ride in the task closure and the driver adds the
+    # results; with many, one broadcast is fetched once per executor instead of once per
+    # task, and the executors add the gradients first.
+    many = blocks.getNumPartitions() > cfg.two_level_above
     bc = sc.broadcast(theta) if many else None
     local = None if many else theta
     seed, p = cfg.seed, (cfg.dropout if training else 0.0)
@@ -131,7 +142,17 @@ def _evaluate(blocks, sc, theta, shapes, order, epoch, cfg: TrainConfig, trainin
         sse, g = lstm.sse_and_grad(params, x, y, keep, p)
         return lstm.flatten(g, order), sse, len(y)
 
-    g, sse, n = blocks.map(grad).treeReduce(_add, depth=2 if many else 1)
+    if not many:
+        # Few partitions: results come back in partition order and are added in that order.
+        g, sse, n = blocks.map(grad).reduce(_add)
+    else:
+        # Many partitions: add in two levels on the executors, each in partition-index
+        # order, so the sum (and so the trained weights) does not depend on which task
+        # finished first.
+        width = max(1, int(math.sqrt(blocks.getNumPartitions())))
+        tagged = blocks.map(grad).mapPartitionsWithIndex(lambda i, it: [(i // width, (i, r)) for r in it])
+        partial = tagged.groupByKey().mapValues(lambda items: _ordered_sum(items))
+        g, sse, n = _ordered_sum(partial.collect())
     if bc is not None:
         bc.unpersist()
     return g, sse, n

@@ -46,6 +46,14 @@ def test_gradient_does_not_depend_on_partitioning(spark):
     assert n1 == n4
     assert abs(s1 - s4) < 1e-9 * max(1.0, s1)
     assert np.allclose(g1, g4, rtol=1e-9, atol=1e-12)
+    # Past the threshold the sum runs in two ordered levels on the executors.
+    many = T.TrainConfig(hidden=8, rows_per_partition=1, two_level_above=4)
+    bm, _ = T.stage_training_input(spark, scaled, "school_code", many)
+    assert bm.getNumPartitions() > 4
+    gm, sm, nm = T._evaluate(bm, spark.sparkContext, theta, shapes, order, 3, many, training=True)
+    gm2, _, _ = T._evaluate(bm, spark.sparkContext, theta, shapes, order, 3, many, training=True)
+    assert nm == n1 and np.allclose(g1, gm, rtol=1e-9, atol=1e-12)
+    assert np.array_equal(gm, gm2)
 
 
 def test_same_seed_same_model_and_resume_equals_uninterrupted(spark, scratch_dir):
