@@ -221,6 +221,11 @@ def directory_ratio_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _directory_ratio_long(Tables(spark, tables_dir).school_directory)
 
 
+def panel_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and measure, how many raw values each number rule can read."""
+    return A.panel_quality_report(Tables(spark, tables_dir).assessments)
+
+
 def area_types_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct crime area types with the years and rows carrying each."""
     return A.area_types_all_years(Tables(spark, tables_dir).area_crime)

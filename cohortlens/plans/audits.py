@@ -181,3 +181,32 @@ DIRECTORY_RATIO_LONG_SQL = (
     "printf('%d-%02d', e.year, (e.year + 1) % 100) AS season, e.ratio_text AS ratio_text, "
     + PLAIN_SQL.format(c="e.ratio_text") + " AS ratio FROM u"
 )
+
+
+def panel_quality_report(assessments: DataFrame, columns=P.RESULT_MEASURES) -> DataFrame:
+    """Per result year and measure: rows, values present, and how many of them each number
+    rule can read. A drop in a year's readable share points at a delivery problem before
+    the reports silently lose those rows."""
+    rows = assessments.select(year_from_name("source_file").alias("year"), *columns)
+    long = rows.select(
+        "year",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("raw")) for c in columns])).alias("m"),
+    ).select("year", "m.measure", "m.raw")
+    return long.groupBy("year", "measure").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("raw").alias("n_present"),
+        F.count(plain_number("raw")).alias("n_plain"),
+        F.count(censored_number("raw")).alias("n_censored"),
+        F.count(digits_number("raw")).alias("n_digits"),
+    )
+
+
+PANEL_QUALITY_REPORT_SQL = (
+    "WITH r AS (SELECT TRY_CAST(NULLIF(regexp_extract(source_file, '[0-9]{4}', 0), '') AS INTEGER) AS year, "
+    + ", ".join(P.RESULT_MEASURES)
+    + " FROM assessments), l AS ("
+    + " UNION ALL ".join(f"SELECT year, '{c}' AS measure, {c} AS raw FROM r" for c in P.RESULT_MEASURES)
+    + ") SELECT year, measure, count(*) AS n_rows, count(raw) AS n_present, count("
+    + PLAIN_SQL.format(c="raw") + ") AS n_plain, count(" + CENSORED_SQL.format(c="raw") + ") AS n_censored, count("
+    + DIGITS_SQL.format(c="raw") + ") AS n_digits FROM l GROUP BY year, measure"
+)

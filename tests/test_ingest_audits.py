@@ -27,6 +27,7 @@ CASES = {
     "crime_typed": (jobs.crime_typed, A.CRIME_TYPED_SQL),
     "directory_ratio_long": (jobs.directory_ratio_long, A.DIRECTORY_RATIO_LONG_SQL),
     "area_types_all_years": (jobs.area_types_all_years, A.AREA_TYPES_ALL_YEARS_SQL),
+    "panel_quality_report": (jobs.panel_quality_report, A.PANEL_QUALITY_REPORT_SQL),
 }
 
 

@@ -119,3 +119,15 @@ def test_artifact_versions(spark, scratch_dir):
     assert a.meta.collect()[0]["fit_years"] == [2021, 2022, 2023]
     assert sorted(map(tuple, a.weights.collect())) == sorted(map(tuple, w.collect()))
     assert load_artifacts(spark, root, "v000001").version == "v000001"
+
+
+def test_parsed_result_rows_one_folder_per_year(spark, scratch_dir):
+    from cohortlens.sources.text_files import parse_result_lines, write_result_rows
+
+    lines = Tables(spark, os.path.join(data_root(), "sf0.001")).assessment_lines
+    rows = parse_result_lines(lines)
+    out = os.path.join(scratch_dir, "rows")
+    write_result_rows(rows, out)
+    years = {r["year"] for r in rows.select("year").distinct().collect()}
+    assert {d for d in os.listdir(out) if d.startswith("year=")} == {f"year={y}" for y in years}
+    assert spark.read.parquet(out).count() == rows.count()
