@@ -116,6 +116,12 @@ def cohort_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("area_type", "cohort", "rank", "name", "score", "n_rows")
 
 
+def cohort_members_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 safest and 10 most dangerous names per result year and area type."""
+    m = R.cohort_members(_panel(spark, tables_dir), by=["year"])
+    return m.select("year", "area_type", "cohort", "rank", "name", "score", "n_rows")
+
+
 def cohort_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form crime means of each cohort member."""
     return R.cohort_profile(R.cohort_members(_panel(spark, tables_dir)))

@@ -221,7 +221,9 @@ def entity_scores(rows: DataFrame, by: Sequence[str], entity: str = "name") -> D
     return agg.withColumn("score", score)
 
 
-def cohort_members(panel: DataFrame, n: int = 10, entity: str = "name") -> DataFrame:
+def cohort_members(
+    panel: DataFrame, n: int = 10, entity: str = "name", by: Sequence[str] = ()
+) -> DataFrame:
     """Per area type, the n safest (lowest score) and n most dangerous (highest) entities.
 
     Both cohorts come from one total order, (score, name), and its exact reverse, so
@@ -230,7 +232,8 @@ def cohort_members(panel: DataFrame, n: int = 10, entity: str = "name") -> DataF
     them with sort keys that flip for the dangerous end, so a single ``WindowGroupLimit``
     keeps at most n rows per cohort before the shuffle.
     """
-    scores = entity_scores(totals_rows(panel, ["area_type", entity]), ["area_type"], entity)
+    groups = [*by, "area_type"]
+    scores = entity_scores(totals_rows(panel, [*groups, entity]), groups, entity)
     both = scores.withColumn("cohort", F.explode(F.array(F.lit("safest"), F.lit("most_dangerous"))))
     safe = F.col("cohort") == "safest"
     order = [
@@ -238,8 +241,8 @@ def cohort_members(panel: DataFrame, n: int = 10, entity: str = "name") -> DataF
         F.when(safe, F.col(entity)).asc_nulls_last(),
         F.when(~safe, F.col(entity)).desc_nulls_last(),
     ]
-    ranked = top_k_per_group(both, ["area_type", "cohort"], order, n, "rank")
-    return ranked.select("area_type", "cohort", "rank", entity, "score", "n_rows", *P.CRIME)
+    ranked = top_k_per_group(both, [*groups, "cohort"], order, n, "rank")
+    return ranked.select(*groups, "cohort", "rank", entity, "score", "n_rows", *P.CRIME)
 
 
 def cohort_rows(rows: DataFrame, members: DataFrame, entity: str = "name") -> DataFrame:

@@ -234,3 +234,16 @@ AREA_CLASS_IMPACT_SQL = (
     + ") SELECT grade_span, crime, max(CASE WHEN area_class = 'Counties' THEN impact END) AS counties, "
     "max(CASE WHEN area_class = 'Cities' THEN impact END) AS cities FROM imp GROUP BY grade_span, crime"
 )
+
+
+# Cohorts ranked within each result year and area type.
+COHORT_MEMBERS_BY_YEAR_SQL = (
+    _measure_cte(TOTALS)
+    + ", scores AS (SELECT year, area_type, name, count(*) AS n_rows, "
+    + " + ".join(f"avg({c})" for c in P.CRIME)
+    + " AS score FROM mrows GROUP BY year, area_type, name),"
+    " ordered AS (SELECT *, row_number() OVER (PARTITION BY year, area_type ORDER BY score, name) AS up,"
+    " row_number() OVER (PARTITION BY year, area_type ORDER BY score DESC, name DESC) AS down FROM scores) "
+    "SELECT year, area_type, 'safest' AS cohort, CAST(up AS INTEGER) AS rank, name, score, n_rows FROM ordered WHERE up <= 10 "
+    "UNION ALL SELECT year, area_type, 'most_dangerous', CAST(down AS INTEGER), name, score, n_rows FROM ordered WHERE down <= 10"
+)

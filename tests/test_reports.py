@@ -41,6 +41,10 @@ CASES = {
         lambda p: R.cohort_members(p).select("area_type", "cohort", "rank", "name", "score", "n_rows"),
         S.COHORT_MEMBERS_SQL,
     ),
+    "cohort_members_by_year": (
+        lambda p: R.cohort_members(p, by=["year"]).select("year", "area_type", "cohort", "rank", "name", "score", "n_rows"),
+        S.COHORT_MEMBERS_BY_YEAR_SQL,
+    ),
     "cohort_profile": (lambda p: R.cohort_profile(R.cohort_members(p)), S.COHORT_PROFILE_SQL),
     "cohort_outcomes": (_cohort(R.cohort_outcomes), S.COHORT_OUTCOMES_SQL),
     "cohort_impact": (_cohort(R.cohort_impact), S.COHORT_IMPACT_SQL),
