@@ -230,7 +230,8 @@ def cohort_members(
     with fewer than 2n entities the cohorts overlap. Each entity's scores are computed
     once and listed under both cohorts; one window per (area type, cohort) then ranks
     them with sort keys that flip for the dangerous end, so a single ``WindowGroupLimit``
-    keeps at most n rows per cohort before the shuffle.
+    keeps at most n rows per cohort before the shuffle. ``by`` adds grouping keys in
+    front of the area type (for example the result year).
     """
     groups = [*by, "area_type"]
     scores = entity_scores(totals_rows(panel, [*groups, entity]), groups, entity)
