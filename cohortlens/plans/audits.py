@@ -192,12 +192,19 @@ def panel_quality_report(assessments: DataFrame, columns=P.RESULT_MEASURES) -> D
         "year",
         F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("raw")) for c in columns])).alias("m"),
     ).select("year", "m.measure", "m.raw")
-    return long.groupBy("year", "measure").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("raw").alias("n_present"),
-        F.count(plain_number("raw")).alias("n_plain"),
-        F.count(censored_number("raw")).alias("n_censored"),
-        F.count(digits_number("raw")).alias("n_digits"),
+    # Raw texts repeat heavily, so count each distinct (year, measure, text) first and run
+    # the three number rules on those few values, not on every row.
+    texts = long.groupBy("year", "measure", "raw").agg(F.count(F.lit(1)).alias("_k"))
+
+    def readable(rule):
+        return F.sum(F.when(rule("raw").isNotNull(), F.col("_k")).otherwise(0))
+
+    return texts.groupBy("year", "measure").agg(
+        F.sum("_k").alias("n_rows"),
+        F.sum(F.when(F.col("raw").isNotNull(), F.col("_k")).otherwise(0)).alias("n_present"),
+        readable(plain_number).alias("n_plain"),
+        readable(censored_number).alias("n_censored"),
+        readable(digits_number).alias("n_digits"),
     )
 
 
