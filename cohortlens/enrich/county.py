@@ -122,11 +122,10 @@ def apply_county_answers(replies: DataFrame) -> DataFrame:
     )
 
 
-def write_answer_lines(parsed: DataFrame, path: str, name_col: str = "school_name") -> None:
-    """One text line ``name:county`` per parsed reply."""
-    parsed.where("parsed").select(F.concat_ws(":", name_col, "county").alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+def write_answer_lines(parsed: DataFrame, path: str, name_col: str = "school_name", mode: str = "error") -> None:
+    """One text line ``name:county`` per parsed reply; an existing ``path`` is an error
+    unless ``mode`` says otherwise."""
+    parsed.where("parsed").select(F.concat_ws(":", name_col, "county").alias("value")).write.mode(mode).text(path)
 
 
 # Specification SQL (DuckDB dialect) of the request table and the reply parser.

@@ -60,8 +60,9 @@ def sorted_head(df: DataFrame, order_by: Sequence[str | Column], n: int | None =
     return out.limit(n) if n is not None else out
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """CSV with a header; ``mode='ignore'`` writes only if nothing is there yet."""
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+    """CSV with a header. An existing ``path`` is an error by default; ``mode='ignore'``
+    writes only if nothing is there yet, ``mode='overwrite'`` replaces it."""
     w = df.write.mode(mode).option("header", True)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -150,8 +150,11 @@ def error_metrics(df: DataFrame, by: Sequence[str] = (), col: str = "residual")
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def write_predictions(predictions: DataFrame, path: str) -> dict:
-    """Write predictions as CSV with a header and return their row count, MAE and RMSE."""
-    predictions.write.mode("overwrite").option("header", True).csv(path)
+def write_predictions(predictions: DataFrame, path: str, mode: str = "error") -> dict:
+    """Write predictions as CSV with a header and return their row count, MAE and RMSE.
+
+    An existing ``path`` is an error unless ``mode`` says otherwise (``"overwrite"``).
+    """
+    predictions.write.mode(mode).option("header", True).csv(path)
     m = error_metrics(predictions).collect()[0]
     return {"n": m["n"], "mae": m["mae"], "rmse": m["rmse"]}

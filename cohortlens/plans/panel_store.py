@@ -12,13 +12,14 @@ write has committed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import presets as P
 from cohortlens.plans.panel import panel_from_tables
 from cohortlens.session import checkpoint_root
-from cohortlens.sources.stores import path_exists
+from cohortlens.sources.stores import list_children, path_exists
 from cohortlens.sources.tables import table_path
 
 SOURCES = ("assessments", "school_directory", "area_crime", "area_aliases")
@@ -38,16 +39,21 @@ def source_signature(spark: SparkSession, tables_dir: str, names=SOURCES) -> str
 
 
 def stored_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The linked panel of ``tables_dir``, written once per source version and read back."""
-    path = f"{checkpoint_root(spark).rstrip('/')}/linked-panel-{source_signature(spark, tables_dir)}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        # A plain (static) overwrite commits a _SUCCESS marker at the root; a folder left
-        # without one by a stopped run is replaced whole.
-        (
-            panel_from_tables(spark, tables_dir)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("year")
-            .parquet(path)
-        )
+    """The linked panel of ``tables_dir``, written once per source version and read back.
+
+    A committed folder (one holding ``_SUCCESS``) for the same source version is reused;
+    otherwise the panel goes to a new folder, so a folder left incomplete by a stopped
+    run is never read and never written over.
+    """
+    root = checkpoint_root(spark).rstrip("/")
+    prefix = f"linked-panel-{source_signature(spark, tables_dir)}"
+    done = sorted(
+        n for n in list_children(spark, root)
+        if n.startswith(prefix) and path_exists(spark, f"{root}/{n}/_SUCCESS")
+    )
+    if done:
+        path = f"{root}/{done[0]}"
+    else:
+        path = f"{root}/{prefix}-{uuid.uuid4().hex[:8]}"
+        panel_from_tables(spark, tables_dir).write.mode("error").partitionBy("year").parquet(path)
     return spark.read.parquet(path).select(*P.PANEL_COLUMNS)

@@ -363,7 +363,7 @@ COHORT_TABLES = (
 )
 
 
-def write_cohort_report(panel: DataFrame, out_dir: str, n: int = 10, mode: str = "overwrite") -> dict[str, str]:
+def write_cohort_report(panel: DataFrame, out_dir: str, n: int = 10, mode: str = "error") -> dict[str, str]:
     """The cohort report: pick the cohorts once, store them, then write every table built
     on them (and the area-class tables) under ``out_dir``. Returns table name -> path.
 

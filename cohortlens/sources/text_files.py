@@ -100,8 +100,9 @@ def conforming_lines(
     return lines.join(bad, file_col, "left_anti")
 
 
-def write_result_rows(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Parsed result rows, one folder per year."""
+def write_result_rows(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Parsed result rows, one folder per year; an existing ``path`` is an error unless
+    ``mode`` says otherwise."""
     rows.write.mode(mode).partitionBy("year").parquet(path)
 
 
