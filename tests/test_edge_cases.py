@@ -193,3 +193,18 @@ def test_padding_and_scaler_include_padded_steps(spark):
     sc = {r["pos"]: r for r in FT.fit_scaler(seqs, names=["x"]).collect()}
     assert sc[0]["mean"] == 4.0 and abs(sc[0]["std"] - 2.309401) < 1e-6
     assert math.isclose(sc[-1]["mean"], 2.5)
+
+
+def test_school_index_falls_back_to_logged_codes(spark):
+    from cohortlens.plans.predictions import school_index
+
+    panel = spark.createDataFrame(
+        [("010303", " ", dt.datetime(2024, 7, 1), "f", 1), ("010303", "oak", dt.datetime(2024, 7, 2), "f", 2),
+         ("020404", None, dt.datetime(2024, 7, 1), "f", 1)],
+        "school_code string, name string, received_at timestamp, source_file string, line_no bigint",
+    )
+    log = spark.createDataFrame([("090909",), ("010101",), ("090909",)], "school_code string")
+    got = [tuple(r) for r in school_index(panel, log).collect()]
+    assert got == [("010303", " ", "010303"), ("020404", None, "020404")]
+    empty = panel.where("false")
+    assert [tuple(r) for r in school_index(empty, log).collect()] == [("010101", None, "010101"), ("090909", None, "090909")]
