@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import packing, secrets, sharding, simhash, tokens
+from cohortlens.llm import language, packing, secrets, sharding, simhash, tokens
 from cohortlens.sources.tables import read_table
 
 
@@ -41,3 +41,11 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Pack all documents, tokenized and closed with id 2, into sequences of 1024 tokens."""
     return packing.pack(tokens.token_pieces(read_table(spark, tables, "documents"), 1024, 2), 1024)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Label every document's language; a third of the documents is held out of the training."""
+    docs = read_table(spark, tables, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    found = language.identify(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
