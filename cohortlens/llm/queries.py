@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, packing, secrets, sharding, simhash, tokens
+from cohortlens.llm import decontamination, language, licenses, packing, quality, secrets, sharding, simhash, tokens
 from cohortlens.sources.tables import read_table
 
 
@@ -49,3 +49,37 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
     found = language.identify(docs, language.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of each document that repeat 10 or more words in a row of a benchmark item."""
+    found = decontamination.benchmark_overlap(
+        read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), width=10
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines and texts of all documents that are like a known licence notice."""
+    return licenses.license_notices(read_table(spark, tables, "documents"))
+
+
+#: Documents labelled good that serve as trusted text, at most about as many.
+TRUSTED_DOCS = 20_000
+
+#: Mean log-likelihood ratio below which a document reads unlike trusted text.
+LEAST_RATIO = -0.2
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to keep."""
+    docs = read_table(spark, tables, "documents")
+    good = read_table(spark, tables, "labels").where("quality = 1").select("doc_id")
+    good = good.sample(min(1.0, TRUSTED_DOCS / max(good.count(), 1)), seed=0)
+    trusted = docs.join(F.broadcast(good), "doc_id", "left_semi")
+    return quality.assess(docs, quality.likelihood_ratio(trusted, docs), LEAST_RATIO).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"
+    )
