@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, language, licenses, packing, quality, secrets, sharding, simhash, tokens
+from cohortlens.llm import decontamination, language, licenses, packing, passages, quality, secrets, sharding, simhash, tokens
 from cohortlens.sources.tables import read_table
 
 
@@ -83,3 +83,9 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return quality.assess(docs, quality.likelihood_ratio(trusted, docs), LEAST_RATIO).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"
     )
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove from all documents every run of 20 or more words that occurs earlier."""
+    found = passages.remove_repeated_passages(read_table(spark, tables, "documents"), width=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
