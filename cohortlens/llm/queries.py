@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, language, licenses, packing, passages, quality, secrets, sharding, simhash, tokens
+from cohortlens.llm import decontamination, language, licenses, lines, packing, passages, quality, secrets, sharding, simhash, tokens
 from cohortlens.sources.tables import read_table
 
 
@@ -89,3 +89,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Remove from all documents every run of 20 or more words that occurs earlier."""
     found = passages.remove_repeated_passages(read_table(spark, tables, "documents"), width=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier one, up to one word edit."""
+    return lines.remove_repeated_lines(read_table(spark, tables, "documents")).select("doc_id", "removed_lines", "text")
