@@ -99,11 +99,11 @@ def generate_answers(
 
 
 def new_text(output: str | None, prompt: str) -> str | None:
-    """The part of a generator output after an echoed prompt, stripped of white space."""
+    """A generator's output without white space around it and without the prompt, if it starts
+    by repeating that. A later mention of the prompt is part of the answer."""
     if output is None:
         return None
-    i = output.find(prompt)
-    return (output[i + len(prompt):] if i >= 0 else output).strip()
+    return output.strip().removeprefix(prompt.strip()).strip()
 
 
 def apply_county_answers(replies: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def stage_training_input(spark: SparkSession, scaled: DataFrame, key: str, cfg:
     n = staged.count()
     if n == 0:
         raise ValueError("no training sequences")
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n / cfg.rows_per_partition)))
+    parts = math.ceil(n / cfg.rows_per_partition)  # from the data alone, so results don't depend on the cluster
     blocks = (
         staged.repartition(parts, "key_hash")
         .rdd.map(lambda r: (r[0], r[1], r[2]))
@@ -171,7 +171,9 @@ def _save_state(spark: SparkSession, state_dir: str, epoch: int, theta, adam: ls
     )]
     schema = ("epoch int, t int, theta array<double>, m array<double>, v array<double>, "
               "hist_epoch array<int>, hist_loss array<double>")
-    spark.createDataFrame(row, schema).coalesce(1).write.mode("error").parquet(f"{state_dir}/epoch={epoch:06d}")
+    # A stopped run may have left an unfinished folder for this epoch, so each save has its own name.
+    path = f"{state_dir}/epoch={epoch:06d}-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(row, schema).coalesce(1).write.mode("error").parquet(path)
 
 
 def _load_state(spark: SparkSession, state_dir: str):

@@ -33,7 +33,9 @@ def source_signature(spark: SparkSession, tables_dir: str, names=SOURCES) -> str
     for n in names:
         p = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, n))
         fs = p.getFileSystem(conf)
-        for st in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
+        files = fs.listFiles(p, True)  # at any depth
+        while files.hasNext():
+            st = files.next()
             parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 

@@ -205,8 +205,13 @@ def top_entity_impact(
     ).select(*by, "crime", F.when(F.col("n") >= min_rows, F.col("_impact")).alias("impact"))
     spans = rows.select("area_type", "grade_span").distinct()
     grid = ranked.join(spans, "area_type", "inner")
-    out = grid.join(span_impact, ["area_type", entity, "grade_span", "crime"], "left")
-    return out.select("area_type", "crime", "rank", entity, "mean_value", "grade_span", "impact")
+    # A missing grade span is a span of its own, so it must match itself.
+    span_impact = span_impact.withColumnRenamed("grade_span", "_span")
+    keys = ["area_type", entity, "crime"]
+    same = [grid[c] == span_impact[c] for c in keys] + [grid["grade_span"].eqNullSafe(span_impact["_span"])]
+    return grid.join(span_impact, same, "left").select(
+        grid["area_type"], grid["crime"], "rank", grid[entity], "mean_value", "grade_span", "impact"
+    )
 
 
 # --- cohorts: totals slice, within area type ------------------------------------------

@@ -149,7 +149,7 @@ TOP_ENTITY_IMPACT_SQL = (
     + ") SELECT k.area_type, k.crime, k.rank, k.name, k.mean_value, s.grade_span, i.impact "
     "FROM kept k JOIN spans s ON s.area_type = k.area_type "
     "LEFT JOIN imp i ON i.area_type = k.area_type AND i.name = k.name "
-    "AND i.grade_span = s.grade_span AND i.crime = k.crime"
+    "AND i.grade_span IS NOT DISTINCT FROM s.grade_span AND i.crime = k.crime"
 )
 
 _COHORT_CTE = (

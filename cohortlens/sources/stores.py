@@ -9,7 +9,7 @@ rerunning converts only the years still missing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+#: Folder value of the partition whose rows have no value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def existing_partitions(spark: SparkSession, path: str, column: str = "year") -> set[str]:
     """Values of ``column`` that already have a partition folder under ``path``."""
     pat = re.compile(rf"^{re.escape(column)}=(.*)$")
@@ -57,15 +61,20 @@ def write_missing_partitions(
 ) -> list:
     """Write only the partitions of ``df`` not yet present under ``path``; returns them.
 
+    Each partition is committed by itself, so a stopped run keeps those it finished. Rows
+    without a value form a partition too, written last.
+
     ``values`` lists the candidate partition values (for example the years to convert);
     when omitted they are read from ``df`` itself.
     """
     done = existing_partitions(spark, path, column)
     if values is None:
         values = [r[0] for r in df.select(column).distinct().collect()]
-    todo = sorted(v for v in values if v is not None and str(v) not in done)
-    if todo:
-        write_partitions(df.where(F.col(column).isin(todo)), path, column)
+    todo = sorted(
+        (v for v in values if (NO_VALUE if v is None else str(v)) not in done), key=lambda v: (v is None, v)
+    )
+    for v in todo:
+        write_partitions(df.where(F.col(column).eqNullSafe(F.lit(v))), path, column)
     return todo
 
 
@@ -103,7 +112,8 @@ def merge_by_key(
     if current is not None:
         merged = spark.read.parquet(current).select(*updates.columns).unionByName(updates)
     out = resolve(merged)
-    n = 0 if current is None else int(_VERSION.match(current.rsplit("/", 1)[1]).group(1))
+    # A stopped run may have left an unfinished folder; its number is not used again.
+    n = max((int(m.group(1)) for c in list_children(spark, table_dir) if (m := _VERSION.match(c))), default=0)
     target = f"{table_dir}/v{n + 1:06d}"
     out.write.mode("error").parquet(target)
     return target
@@ -114,10 +124,6 @@ def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(v) if v else None
 
 
-def ordered_columns(df: DataFrame, first: Sequence[str]) -> list[str]:
-    return list(first) + [c for c in df.columns if c not in first]
-
-
 def read_years(
     spark: SparkSession, path: str, years: Iterable | None = None, optional: bool = False, schema=None
 ) -> DataFrame:

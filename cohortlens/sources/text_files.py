@@ -8,7 +8,7 @@
 
 Raw result files arrive as a table of lines (file name, line number, text), so the
 parser is a join of each data line with its own file's header: header rows are one per
-file, a small side, and the data lines are never shuffled.
+file, a side small enough for Spark to broadcast in most deliveries.
 """
 
 from __future__ import annotations
@@ -126,7 +126,7 @@ def read_delimited_text(spark: SparkSession, paths, sep: str = ";") -> DataFrame
 
 def csv_field_count(raw) -> "F.Column":
     """Number of fields in a CSV record, ignoring separators inside double quotes."""
-    unquoted = F.regexp_replace(raw, r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(raw, r'"[^"]*"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -208,3 +208,41 @@ def test_school_index_falls_back_to_logged_codes(spark):
     assert got == [("010303", " ", "010303"), ("020404", None, "020404")]
     empty = panel.where("false")
     assert [tuple(r) for r in school_index(empty, log).collect()] == [("010101", None, "010101"), ("090909", None, "090909")]
+
+
+def test_partition_writes_keep_rows_without_a_value(spark, scratch_dir):
+    from cohortlens.sources.stores import write_missing_partitions
+
+    rows = spark.createDataFrame([(1, 2021), (2, None), (3, 2022)], "k int, year int")
+    path = f"{scratch_dir}/years"
+    assert write_missing_partitions(spark, rows.where("year = 2021"), path) == [2021]
+    assert write_missing_partitions(spark, rows, path) == [2022, None]
+    assert write_missing_partitions(spark, rows, path) == []
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_merge_passes_over_an_unfinished_version(spark, scratch_dir):
+    import os
+
+    from cohortlens.sources.stores import latest_version, merge_by_key
+
+    table = f"{scratch_dir}/current"
+    rows = spark.createDataFrame([(1,)], "k int")
+    merge_by_key(spark, rows, table, lambda df: df.distinct())
+    os.makedirs(f"{table}/v000002")  # what a stopped run leaves
+    merge_by_key(spark, rows, table, lambda df: df.distinct())
+    assert latest_version(spark, table).endswith("v000003")
+
+
+def test_only_a_leading_echo_is_cut():
+    from cohortlens.enrich.county import new_text
+
+    assert new_text(" which county? A:B", "which county?") == "A:B"
+    assert new_text("You ask which county? A:B", "which county?") == "You ask which county? A:B"
+
+
+def test_long_quoted_value_is_counted(spark):
+    from cohortlens.sources.text_files import csv_field_count
+
+    line = '"' + 'a,""b' * 8000 + '",x'
+    assert spark.createDataFrame([(line,)], "v string").select(csv_field_count("v")).first()[0] == 2
