@@ -1,13 +1,14 @@
 """Removing lines that repeat an earlier line, word for word or with one word changed.
 
 Lines are compared as word sequences. Equal lines meet on a hash of their words. For lines one
-edit apart, each line emits its deletion neighbourhood: a hash of what is left without its first,
-second, ... word, and of itself with room for one more word at each place. Lines that differ by one
-inserted, deleted or replaced word have one of these hashes in common, whatever their length,
-so a group of similar lines gives rows in proportion to its members and never all pairs.
+edit apart, each line emits its deletion neighbourhood: hashes of itself and of what is left
+without its first, second, ... word. Lines that differ by one inserted, deleted or replaced word
+have one of these hashes in common, whatever their length, so a group of similar lines gives rows
+in proportion to its members and never all pairs.
 
 An edit leaves the first or the second half of a line as it was. Only lines that share a half with
-another line have neighbours, so only these emit anything.
+another line have neighbours, so only these emit anything. Their words are read from the texts
+again; a filter of fixed size picks them there, so that no other text is shuffled.
 """
 
 from __future__ import annotations
@@ -16,45 +17,107 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import stored
-from cohortlens.llm.wording import PUNCTUATION, ascii_lower, let, split_words
+from cohortlens.llm.wording import PUNCTUATION, let
 
+#: Rows of 64 bits in the filter of places, which is broadcast.
+_FILTER_ROWS = 2**19
 
-def _words(line: Column) -> Column:
-    return split_words(ascii_lower(line), PUNCTUATION)
 
+#: What separates words, line ends aside.
+_GAP = PUNCTUATION.replace(r"\x00-\x2F", r"\x00-\x09\x0B-\x2F")
 
-def _halves(words: Column) -> Column:
-    """Hashes of the first and the last half of a line, also as if it had one word less."""
-    n = F.size(words)
-    sizes = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
-    return F.array_distinct(
-        F.array(
-            *[F.xxhash64(F.lit(0), F.slice(words, F.lit(1), k)) for k in sizes],
-            *[F.xxhash64(F.lit(1), F.slice(words, n - k + 1, k)) for k in sizes],
-        )
-    )
+
+def _plain(text: Column) -> Column:
+    """``text`` in lower case, with one space for all that separates words of a line."""
+    return F.regexp_replace(F.lower(text), _GAP, " ")
+
+
+def _with_halves(lines: DataFrame, near_words: int) -> DataFrame:
+    """``lines`` with ``halves``: hashes of the start and the end of ``plain``, each about half of it.
+
+    Lines of nearly the same length must take equally many words. So the number is rounded down
+    to three binary digits, and where one word less gives another number, both are taken.
+    Lines of fewer than ``near_words`` words have none.
+    """
+    spaces = F.octet_length("plain") - F.octet_length(F.replace(F.col("plain"), F.lit(" "), F.lit("")))
+    lines = lines.withColumn("n", spaces + 1)
+    for name, k in (("k1", F.floor(F.col("n") / 2)), ("k2", F.floor((F.col("n") - 1) / 2))):
+        step = F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(k)) - 3, F.lit(0)))
+        lines = lines.withColumn(name, (k - k % step).cast("int"))
+
+    def part(k: Column) -> Column:
+        return F.xxhash64(F.signum(k), F.call_function("substring_index", F.col("plain"), F.lit(" "), k))
+
+    parts = F.array_distinct(F.array(*[part(k) for name in ("k1", "k2") for k in (F.col(name), -F.col(name))]))
+    return lines.withColumn("halves", F.when(F.col("n") >= near_words, parts)).drop("n", "k1", "k2")
+
+
+def _spot() -> tuple[Column, Column]:
+    """Row and bit of a place in the filter."""
+    spot = F.xxhash64("id", "line")
+    return F.pmod(spot, F.lit(_FILTER_ROWS)), F.shiftrightunsigned(spot, 58).cast("int")
+
+
+def _only_places(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of ``lines`` at ``places``, both by (id, line).
+
+    A broadcast filter of at most ``_FILTER_ROWS`` rows removes nearly all others before the join.
+    """
+    row, bit = _spot()
+    marks = places.groupBy(row.alias("row")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    marked = lines.withColumn("row", row).join(F.broadcast(marks), "row").where(F.getbit("bits", bit) == 1)
+    return marked.drop("row", "bits").join(places, ["id", "line"])
+
+
+def _turned(value: Column, by: Column, bits: int) -> Column:
+    """The low ``bits`` bits of ``value``, rotated to the left."""
+    whole, by = F.lit(2**bits - 1), F.pmod(by, F.lit(bits)).cast("int")
+    value = value.bitwiseAND(whole)
+    high = F.call_function("shiftleft", value, by).bitwiseAND(whole)
+    return high.bitwiseOR(F.call_function("shiftrightunsigned", value, F.lit(bits) - by))
 
 
 def _neighbourhood(lines: DataFrame) -> DataFrame:
-    """(key, place, variant) of every way to delete a word of a line, or to leave room for one.
+    """(``place``, ``at``, ``variant``) of every line without each of its words, and as it is (``at`` -1).
 
-    A variant is known by the words before and after the gap, which are hashed with their distance
-    from the start and from the end: running sums that take one pass over the line.
+    A sequence is known by the XOR of its words' hashes, each rotated by the word's position. So
+    taking a word out rotates all later ones back by one, and running sums give every variant in
+    one pass over the line. Rotations of 61 and 63 bits together repeat only after 3843 words.
     """
-    closed = F.concat("words", F.array(F.lit("")))  # a last, empty word: the gap behind the line
-    words = lines.select("key", "place", F.size(closed).alias("n"), F.posexplode(closed).alias("at", "word"))
-    head, tail = F.xxhash64("word", "at"), F.xxhash64("word", F.col("at") - F.col("n"))
-    line = Window.partitionBy("key")
+    closed = F.concat("words", F.array(F.lit(None).cast("string")))  # taking the last, null word leaves all
+    words = lines.repartition("id", "line").select("id", "line", F.size("words").alias("n"), F.posexplode(closed).alias("at", "word"))
+    line = Window.partitionBy("id", "line")
     so_far = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = words.select(
-        "key", "place", "at", "n", head.alias("head"), tail.alias("tail"),
-        F.bit_xor(head).over(so_far).alias("heads"), F.bit_xor(tail).over(so_far).alias("tails"),
-        F.bit_xor(tail).over(line).alias("all"),
+    code = F.when(F.col("word").isNull(), F.lit(0)).otherwise(F.xxhash64("word"))
+    kinds = {61: "a", 63: "b"}
+    words = words.select("id", "line", "n", "at", *[_turned(code, F.col("at"), k).alias(c) for k, c in kinds.items()])
+    sums = words.select(
+        "*", *[F.bit_xor(c).over(so_far).alias(f"{c}_to") for c in kinds.values()], *[F.bit_xor(c).over(line).alias(f"{c}_all") for c in kinds.values()]
     )
-    before, after = F.col("heads").bitwiseXOR(F.col("head")), F.col("all").bitwiseXOR(F.col("tails"))
-    without = F.when(F.col("at") < F.col("n") - 1, F.xxhash64("at", before, after, F.col("n") - 1))
-    room = F.xxhash64("at", before, after.bitwiseXOR(F.col("tail")), "n")
-    return summed.select("key", "place", F.explode(F.array(without, room)).alias("variant")).where("variant is not null")
+    without = [
+        F.col(f"{c}_to").bitwiseXOR(F.col(c)).bitwiseXOR(_turned(F.col(f"{c}_all").bitwiseXOR(F.col(f"{c}_to")), F.lit(-1), k))
+        for k, c in kinds.items()
+    ]
+    left = F.when(F.col("at") == F.col("n"), F.col("n")).otherwise(F.col("n") - 1)
+    at = F.when(F.col("at") == F.col("n"), -1).otherwise(F.col("at"))
+    return sums.select(F.struct("id", "line").alias("place"), at.alias("at"), F.xxhash64(*without, left).alias("variant"))
+
+
+def _earlier_neighbours(variants: DataFrame) -> DataFrame:
+    """Pairs (``place``, ``earlier``) that have an equal variant in a way that one edit explains.
+
+    Both lines lack a word at the same position (then the earliest such line is enough), or one of
+    them lacks a word that the other never had.
+    """
+    member = F.xxhash64("place")
+    shared = variants.groupBy("variant").agg(F.min(member).alias("a"), F.max(member).alias("b")).where("a < b").select("variant")
+    met = stored(variants.join(shared, "variant", "left_semi"), "met-variants")
+    earliest = met.groupBy("variant", "at").agg(F.min("place").alias("earlier"))
+    replaced = met.join(earliest, ["variant", "at"]).where("place > earlier").select("place", "earlier")
+    whole = met.where("at = -1").select("variant", F.col("place").alias("other"))
+    inserted = met.where("at >= 0").join(whole, "variant").where("place <> other")
+    inserted = inserted.select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("earlier"))
+    return replaced.union(inserted).distinct()
 
 
 def _one_edit(a: Column, b: Column) -> Column:
@@ -77,15 +140,12 @@ def repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "doc_id",
     repeat. Only documents with repeated lines are listed.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    parts = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "part")).select(
-        "id", "line", _words(F.col("part")).alias("words")
-    )
-    near = F.size("words") >= near_words
+    plain = texts.select("id", F.posexplode_outer(F.split(_plain(F.col("text")), "\n")).alias("line", "part"))
+    plain = plain.select("id", "line", F.trim("part").alias("plain")).where("plain <> ''")
     lines = stored(
-        parts.where(F.size("words") > 0).select(
+        _with_halves(plain, near_words).select(
             F.struct("id", "line").alias("place"),
-            F.unhex(F.md5(F.array_join("words", " ").cast("binary"))).alias("key"),
-            F.when(near, _halves(F.col("words"))).alias("halves"),
+            F.unhex(F.md5(F.col("plain").cast("binary"))).alias("key"), "halves",
         ),
         "lines",
     )
@@ -94,25 +154,21 @@ def repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "doc_id",
         "first-lines",
     )
 
-    halves = firsts.select("key", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1")
-    alike = halves.join(shared, "half", "left_semi").select("key", "first").distinct()
-    wanted = alike.groupBy("first.id").agg(F.collect_list(F.struct("first.line", "key")).alias("wanted"))
-    candidates = stored(
-        texts.join(wanted, "id")
-        .select("id", F.split("text", "\n").alias("parts"), F.explode("wanted").alias("w"))
-        .select("w.key", F.struct("id", "w.line").alias("place"), _words(F.get("parts", F.col("w.line"))).alias("words")),
-        "similar-lines",
-    )
-    variants = _neighbourhood(candidates)
-    earliest = variants.groupBy("variant").agg(F.min("place").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    pairs = variants.join(earliest, "variant").where("place > earlier").select("key", "earlier").distinct()
+    halves = firsts.select("first.id", "first.line", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").count().where("count > 1").select("half")
+    alike = stored(halves.join(shared, "half", "left_semi").select("id", "line").distinct(), "similar-places")
+    parts = texts.select("id", F.posexplode_outer(F.split("text", "\n")).alias("line", "part"))
+    similar = _only_places(parts, alike).select("id", "line", F.split(F.trim(_plain(F.col("part"))), " ").alias("words"))
+    similar = stored(similar, "similar-lines")
+    pairs = stored(_earlier_neighbours(stored(_neighbourhood(similar), "variants")), "similar-pairs")
     edited = (
-        pairs.join(candidates.select("key", F.col("words").alias("a")), "key")
-        .join(candidates.select(F.col("place").alias("earlier"), F.col("words").alias("b")), "earlier")
-        .where(_one_edit(F.col("a"), F.col("b"))).select("key").distinct()
+        pairs.join(similar.select(F.struct("id", "line").alias("place"), F.col("words").alias("a")), "place")
+        .join(similar.select(F.struct("id", "line").alias("earlier"), F.col("words").alias("b")), "earlier")
+        .where(_one_edit(F.col("a"), F.col("b"))).select(F.col("place").alias("first"), F.lit(True).alias("edited")).distinct()
+    )
+    judged = stored(
+        firsts.select("key", "first", "copies").join(edited, "first", "left").where("copies > 1 or edited"), "judged-lines"
     )
-    judged = firsts.join(edited.withColumn("edited", F.lit(True)), "key", "left").where("copies > 1 or edited")
     return (
         lines.join(judged.select("key", "first", "edited"), "key")
         .where(F.col("edited") | (F.col("place") != F.col("first")))
