@@ -115,6 +115,7 @@ def stage_training_input(spark: SparkSession, scaled: DataFrame, key: str, cfg:
     parts = math.ceil(n / cfg.rows_per_partition)  # from the data alone, so results don't depend on the cluster
     blocks = (
         staged.repartition(parts, "key_hash")
+        .sortWithinPartitions("key_hash")  # a fixed order of addition, so reruns give the same weights
         .rdd.map(lambda r: (r[0], r[1], r[2]))
         .mapPartitions(_to_block)
         .persist(StorageLevel.MEMORY_AND_DISK)
