@@ -8,7 +8,7 @@ in proportion to its members and never all pairs.
 
 An edit leaves the first or the second half of a line as it was. Only lines that share a half with
 another line have neighbours, so only these emit anything. Their words are read from the texts
-again; a filter of fixed size picks them there, so that no other text is shuffled.
+again. Filters of fixed size pick the rows that a join needs, so that the others are not shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.storage import stored
 from cohortlens.llm.wording import PUNCTUATION, let
 
-#: Rows of 64 bits in the filter of places, which is broadcast.
+#: Rows of 64 bits in each filter, which is broadcast.
 _FILTER_ROWS = 2**19
 
 
@@ -52,21 +52,22 @@ def _with_halves(lines: DataFrame, near_words: int) -> DataFrame:
     return lines.withColumn("halves", F.when(F.col("n") >= near_words, parts)).drop("n", "k1", "k2")
 
 
-def _spot() -> tuple[Column, Column]:
-    """Row and bit of a place in the filter."""
-    spot = F.xxhash64("id", "line")
-    return F.pmod(spot, F.lit(_FILTER_ROWS)), F.shiftrightunsigned(spot, 58).cast("int")
+def _marked(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+    """``rows`` with ``_marked``: true where the columns ``on`` occur in ``wanted``, and for a few others.
 
+    ``wanted`` becomes a broadcast filter of at most ``_FILTER_ROWS`` rows, so no row moves. An exact
+    join of the marked rows has to follow; the fuller the filter, the more rows that join reads.
+    """
+    spot = F.xxhash64(*on)
+    row, bit = F.pmod(spot, F.lit(_FILTER_ROWS)).alias("_row"), F.shiftrightunsigned(spot, 58).cast("int")
+    filled = wanted.groupBy(row).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    found = rows.withColumn("_row", row).join(F.broadcast(filled), "_row", "left")
+    return found.withColumn("_marked", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_row", "_bits")
 
-def _only_places(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """The rows of ``lines`` at ``places``, both by (id, line).
 
-    A broadcast filter of at most ``_FILTER_ROWS`` rows removes nearly all others before the join.
-    """
-    row, bit = _spot()
-    marks = places.groupBy(row.alias("row")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    marked = lines.withColumn("row", row).join(F.broadcast(marks), "row").where(F.getbit("bits", bit) == 1)
-    return marked.drop("row", "bits").join(places, ["id", "line"])
+def _among(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+    """The marked ``rows``: all whose columns ``on`` occur in ``wanted``, and a few others."""
+    return _marked(rows, wanted, *on).where("_marked").drop("_marked")
 
 
 def _turned(value: Column, by: Column, bits: int) -> Column:
@@ -111,7 +112,8 @@ def _earlier_neighbours(variants: DataFrame) -> DataFrame:
     """
     member = F.xxhash64("place")
     shared = variants.groupBy("variant").agg(F.min(member).alias("a"), F.max(member).alias("b")).where("a < b").select("variant")
-    met = stored(variants.join(shared, "variant", "left_semi"), "met-variants")
+    shared = stored(shared, "shared-variants")
+    met = stored(_among(variants, shared, "variant").join(shared, "variant", "left_semi"), "met-variants")
     earliest = met.groupBy("variant", "at").agg(F.min("place").alias("earlier"))
     replaced = met.join(earliest, ["variant", "at"]).where("place > earlier").select("place", "earlier")
     whole = met.where("at = -1").select("variant", F.col("place").alias("other"))
@@ -156,9 +158,11 @@ def repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "doc_id",
 
     halves = firsts.select("first.id", "first.line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    alike = stored(halves.join(shared, "half", "left_semi").select("id", "line").distinct(), "similar-places")
+    shared = stored(shared, "shared-halves")
+    alike = _among(halves, shared, "half").join(shared, "half", "left_semi")
+    alike = stored(alike.select("id", "line").distinct(), "similar-places")
     parts = texts.select("id", F.posexplode_outer(F.split("text", "\n")).alias("line", "part"))
-    similar = _only_places(parts, alike).select("id", "line", F.split(F.trim(_plain(F.col("part"))), " ").alias("words"))
+    similar = _among(parts, alike, "id", "line").join(alike, ["id", "line"]).select("id", "line", F.split(F.trim(_plain(F.col("part"))), " ").alias("words"))
     similar = stored(similar, "similar-lines")
     pairs = stored(_earlier_neighbours(stored(_neighbourhood(similar), "variants")), "similar-pairs")
     edited = (
@@ -170,7 +174,7 @@ def repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "doc_id",
         firsts.select("key", "first", "copies").join(edited, "first", "left").where("copies > 1 or edited"), "judged-lines"
     )
     return (
-        lines.join(judged.select("key", "first", "edited"), "key")
+        _among(lines, judged, "key").join(judged.select("key", "first", "edited"), "key")
         .where(F.col("edited") | (F.col("place") != F.col("first")))
         .groupBy(F.col("place.id").alias(id_col)).agg(F.sort_array(F.collect_set("place.line")).alias("lines"))
     )
@@ -185,12 +189,15 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "d
     """
     gone = stored(repeated_lines(docs, near_words, id_col, text_col), "repeated-lines")
     gone = gone.select(F.col(id_col).alias("_id"), F.col("lines").alias("_lines"))
+    found = _marked(docs.withColumn("_id", F.col(id_col)), gone, "_id").drop("_id")
+    whole = found.where("not _marked").drop("_marked").withColumn("removed_lines", F.lit(0))
     parts = F.split(text_col, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_lines"))
     text = let(parts, lambda p: F.array_join(F.transform(left, lambda i: F.get(p, i)), "\n"))
-    return docs.join(gone, F.col(id_col) == F.col("_id"), "left").withColumns(
+    cut = found.where("_marked").drop("_marked").join(gone, F.col(id_col) == F.col("_id"), "left").withColumns(
         {
             text_col: F.when(F.col("_id").isNull(), F.col(text_col)).otherwise(text),
             "removed_lines": F.when(F.col("_id").isNull(), 0).otherwise(F.size("_lines")),
         }
     ).drop("_id", "_lines")
+    return whole.unionByName(cut)
