@@ -9,6 +9,7 @@ loaded once per task and the batch size bounds memory. Replies of the form
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import strip_ws
+from cohortlens.model.shipping import ship_by_value
 
 # Wording of the request; {region} is the region and {name} the school name.
 SYSTEM_TEMPLATE = (
@@ -50,9 +52,13 @@ def generate_answers(
     make_generator: Callable[[], Generator],
     batch_size: int = 64,
     max_new_tokens: int = 75,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Run a generator over the requests in batches; keep only the newly generated text.
 
+    ``tasks`` spreads the requests over that many tasks, each with its own generator. Without
+    it they stay partitioned as they are, which for few requests can mean a single task.
+
     ``make_generator()`` is called once per task and returns ``gen(messages_batch,
     max_new_tokens) -> list[str]``. A reply that echoes the request's last message is cut
     after it. Output: name, answer, the batch number within the task and its size.
@@ -95,7 +101,8 @@ def generate_answers(
         if pending:
             yield flush(pending)
 
-    return prompts.mapInPandas(run, schema)
+    ship_by_value(sys.modules[__name__])
+    return (prompts.repartition(tasks, "name") if tasks else prompts).mapInPandas(run, schema)
 
 
 def new_text(output: str | None, prompt: str) -> str | None:

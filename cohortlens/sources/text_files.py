@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,9 +138,6 @@ def read_csv_tolerant(spark: SparkSession, paths, columns: Sequence[str]) -> Dat
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in columns] + [T.StructField("_corrupt", T.StringType())]
     )
-    # Spark refuses a raw CSV scan whose pruned columns are only the corrupt-record column
-    # (as in a bare count()), so the parsed rows are persisted first; they spill to disk
-    # rather than fail when they do not fit in memory.
     df = spark.read.csv(
         paths,
         schema=schema,
@@ -150,9 +146,12 @@ def read_csv_tolerant(spark: SparkSession, paths, columns: Sequence[str]) -> Dat
         escape='"',
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="_corrupt",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # Spark refuses a CSV scan that reads only the corrupt-record column, as a bare count()
+    # would, so the condition reads a data column too. Its length is never negative.
+    read = F.coalesce(F.length(F.col(f"`{columns[0]}`")), F.lit(0)) >= 0
     ok = F.col("_corrupt").isNull() | (csv_field_count(F.col("_corrupt")) <= len(columns))
-    return df.where(ok).select(*columns)
+    return df.where(read & ok).select(*columns)
 
 
 # Specification SQL (DuckDB dialect) of the result-file parser over the table of raw lines.

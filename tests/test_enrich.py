@@ -56,3 +56,12 @@ def test_generation_batches_of_64(spark):
     assert sizes == [(0, 64), (1, 64), (2, 2)]
     assert all(r["answer"] == r["name"] + ":Stub County" for r in out)
     assert len({r["name"] for r in out}) == 130
+
+
+def test_generation_spreads_over_tasks(spark):
+    names = spark.createDataFrame([(f"school {i:03d}",) for i in range(130)], "name string")
+    out = C.generate_answers(C.county_prompts(names), _stub, batch_size=8, tasks=4)
+    assert out.rdd.getNumPartitions() == 4
+    rows = out.collect()
+    assert sorted(r["name"] for r in rows) == [f"school {i:03d}" for i in range(130)]
+    assert sum(r["batch_no"] == 0 for r in rows) == 32  # the first batch of each task is full

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from cohortlens.sources.tables import read_table
-from cohortlens.sources.text_files import parse_result_lines, read_lines
+from cohortlens.sources.text_files import parse_result_lines, read_csv_tolerant, read_lines
 from tests.conftest import data_root
 
 
@@ -34,3 +34,16 @@ def test_files_round_trip_to_lines_and_rows(spark, scratch_dir):
         assert a == b
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_tolerant_csv_skips_long_lines_and_pads_short_ones(spark, scratch_dir):
+    long_value = 'a,"b"\n' * 4000
+    lines = ["id,note,city", f'1,"{long_value.replace(chr(34), chr(34) * 2)}",x', "2,n,y,extra", "3", ",n,z"]
+    path = os.path.join(scratch_dir, "tolerant.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    got = read_csv_tolerant(spark, path, ["id", "note", "city"])
+    assert got.count() == 3
+    assert {tuple(r) for r in got.collect()} == {("1", long_value, "x"), ("3", None, None), (None, "n", "z")}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
