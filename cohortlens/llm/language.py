@@ -3,6 +3,7 @@
 A word is scored for each language by its runs of one to three letters, hashed into a table of
 fixed size.
 The script of a word (a range of Unicode letters) leaves only languages that use the script.
+Letters of a script that no language of the model uses belong to no known language.
 Viterbi decoding then picks the best language sequence of a text, where every change of
 language costs a penalty.
 """
@@ -29,7 +30,22 @@ SCRIPTS = {
     "hebrew": ("֐", "׿"),
     "arabic": ("؀", "ݿ"),
     "devanagari": ("ऀ", "ॿ"),
+    "bengali": ("\u0980", "\u09ff"),
+    "gurmukhi": ("\u0a00", "\u0a7f"),
+    "gujarati": ("\u0a80", "\u0aff"),
+    "oriya": ("\u0b00", "\u0b7f"),
+    "tamil": ("\u0b80", "\u0bff"),
+    "telugu": ("\u0c00", "\u0c7f"),
+    "kannada": ("\u0c80", "\u0cff"),
+    "malayalam": ("\u0d00", "\u0d7f"),
+    "sinhala": ("\u0d80", "\u0dff"),
     "thai": ("฀", "๿"),
+    "lao": ("\u0e80", "\u0eff"),
+    "tibetan": ("\u0f00", "\u0fff"),
+    "myanmar": ("\u1000", "\u109f"),
+    "georgian": ("\u10a0", "\u10ff"),
+    "ethiopic": ("\u1200", "\u139f"),
+    "khmer": ("\u1780", "\u17ff"),
     "kana": ("぀", "ヿ"),
     "han": ("㐀", "鿿"),
     "hangul": ("가", "힯"),
@@ -57,11 +73,12 @@ class Reader:
 
     def __init__(self):
         self.letters = np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
-        self.firsts = np.array([ord(a) for a, _ in SCRIPTS.values()])
-        self.lasts = np.array([ord(b) for _, b in SCRIPTS.values()])
+        self.scripts = np.full(sys.maxunicode + 1, len(SCRIPTS), np.uint8)
+        for i, (first, last) in enumerate(SCRIPTS.values()):
+            self.scripts[ord(first) : ord(last) + 1] = i
 
     def read(self, text: str):
-        """(start of each word, its end, its script, three features of each letter in a row each)."""
+        """(start of each word, its end, the script of each letter, its three features in a row each)."""
         low = text.lower()
         if len(low) != len(text):  # some capitals have no single small letter
             low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
@@ -75,11 +92,7 @@ class Reader:
         two = before * 1_000_003 + one
         runs = np.stack([one * 40_503 >> 3, two * 40_503 >> 3, (two * 1_000_003 + after) * 40_503 >> 3])
         runs = runs % _BUCKETS + np.arange(3)[:, None] * _BUCKETS
-        starts, ends = edges[::2], edges[1::2]
-        first = code[starts + 1]
-        script = np.searchsorted(self.firsts, first, side="right") - 1
-        script[(script < 0) | (first > self.lasts[script])] = len(SCRIPTS)
-        return starts, ends, script, runs
+        return edges[::2], edges[1::2], self.scripts[one], runs
 
 
 def fit(labelled: DataFrame, max_docs: int = 10_000, lang_col: str = "lang", text_col: str = "text") -> Model:
@@ -94,7 +107,7 @@ def fit(labelled: DataFrame, max_docs: int = 10_000, lang_col: str = "lang", tex
     n = rows.select("lang").count()
     if n > max_docs:
         rows = rows.sample(max_docs / n, seed=0)
-    size = _FEATURES + len(SCRIPTS) + 1  # features, then words by script
+    size = _FEATURES + len(SCRIPTS) + 1  # features, then letters by script
 
     def count(batches):
         reader, seen = Reader(), {}
@@ -113,9 +126,9 @@ def fit(labelled: DataFrame, max_docs: int = 10_000, lang_col: str = "lang", tex
     table = np.zeros((size, len(languages)))
     for lang, feature, n in counted:
         table[feature, languages.index(lang)] = n
-    runs, words = table[:_FEATURES] + 0.1, table[_FEATURES:]
+    runs, letters = table[:_FEATURES] + 0.1, table[_FEATURES:]
     weights = np.log(runs / runs.sum(0)).astype(np.float32)
-    return Model(languages, weights, words >= 0.01 * np.maximum(words.sum(0), 1))
+    return Model(languages, weights, letters >= 0.01 * np.maximum(letters.sum(0), 1))
 
 
 def word_scores(model: Model, starts: np.ndarray, ends: np.ndarray, script: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -125,9 +138,10 @@ def word_scores(model: Model, starts: np.ndarray, ends: np.ndarray, script: np.n
     """
     letters = model.weights[runs[0]] + model.weights[runs[1]] + model.weights[runs[2]]
     length = ends - starts
-    score = np.add.reduceat(letters, np.cumsum(length) - length) / 3
+    first = np.cumsum(length) - length
+    score = np.add.reduceat(letters, first) / 3
     score *= (np.minimum(length + 2, 12) / length)[:, None]  # long words are no surer than that
-    uses = model.uses[script]
+    uses = model.uses[script[first]]
     score[~uses & uses.any(1)[:, None]] -= 100
     score[~uses.any(1)] = 0
     return score - score.max(1)[:, None]
@@ -160,8 +174,9 @@ def identify(
     """Label every whole text; returns the id, ``lang_pred``, ``score`` and ``spans``.
 
     ``spans``: (start, end, lang) in code points, one for each stretch of one language.
-    ``lang_pred`` has the most letters; ``score`` is its share of all letters. A null text, or one without a letter, is
-    ``und`` with score 0 and no spans. Rows that repeat an id are labelled one by one; an empty
+    ``lang_pred`` has the most letters of all languages of the model; ``score`` is its share of all letters. Words in
+    a script that none of them uses are spans of ``und`` and count for no language; a text of such words only is
+    ``und`` with score 0. So is a null text, or one without a letter, which has no spans. Rows that repeat an id are labelled one by one; an empty
     table gives no rows. Other columns are ignored.
     """
     ship_by_value(sys.modules[__name__])
@@ -172,14 +187,20 @@ def identify(
         if not len(starts) or not model.languages:
             return UNKNOWN, 0.0, []
         path = decode(word_scores(model, starts, ends, script, runs), penalty)
-        letters = np.bincount(path, weights=ends - starts)
-        best = int(letters.argmax())
+        length, known = ends - starts, model.uses.any(1)[script]
+        if known.all():
+            letters = np.bincount(path, weights=length)
+        else:
+            at = np.cumsum(length) - length
+            letters = np.bincount(path, weights=np.add.reduceat(known, at, dtype=np.int64))
+            path[~known[at]] = len(model.languages)
+        best, names = int(letters.argmax()), (*model.languages, UNKNOWN)
         first = np.flatnonzero(np.r_[True, path[1:] != path[:-1]])
         last = np.r_[first[1:], len(path)] - 1
         spans = [
-            {"start": int(starts[i]), "end": int(ends[j]), "lang": model.languages[path[i]]} for i, j in zip(first, last)
+            {"start": int(starts[i]), "end": int(ends[j]), "lang": names[path[i]]} for i, j in zip(first, last)
         ]
-        return model.languages[best], float(letters[best] / letters.sum()), spans
+        return names[best] if letters[best] else UNKNOWN, float(letters[best] / length.sum()), spans
 
     def run(batches):
         reader, model = Reader(), Model(*shared.value)

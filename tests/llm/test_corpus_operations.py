@@ -251,6 +251,16 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_scripts_of_no_known_language(spark):
+    english, german = "the cat and the dog went to town", "der Hund und die Katze gehen nicht in das Haus"
+    model = language.fit(spark.createDataFrame([("en", english), ("de", german)] * 5, "lang string, text string"))
+    texts = ["今天天气很好，我们去公园。", "AI技术正在改变世界各地人们的生活", f"{english} 今天天气", "தமிழ் ஒரு மொழி"]
+    got = [r for r in sorted(language.identify(frame(spark, texts), model).collect())]
+    assert [(r.lang_pred, r.score) for r in (got[0], got[3])] == [("und", 0.0)] * 2
+    assert got[1].score < 0.2 and [s.lang for s in got[0].spans] == ["und"]
+    assert got[2].lang_pred == "en" and 0.8 < got[2].score < 1 and [s.lang for s in got[2].spans] == ["en", "und"]
+
+
 def test_decoding_is_the_best_path():
     rng = np.random.default_rng(0)
     for _ in range(50):
