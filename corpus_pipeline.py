@@ -20,8 +20,15 @@ def _without(docs: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop texts without a letter, and those with less than half of their letters in one language."""
-    found = language.identify(docs, language.fit(docs))
+    """Drop texts without a letter, and those with less than half of their letters in one language.
+
+    Languages are learned from the labelled rows. Without any, no language is known to differ from
+    the wanted ones, so all texts with a letter stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return _without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)), "unknown-language")
 
 
