@@ -67,20 +67,31 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     return licenses.license_notices(read_table(spark, tables, "documents"))
 
 
-#: Documents labelled good that serve as trusted text, at most about as many.
-TRUSTED_DOCS = 20_000
+#: Labelled documents that serve as trusted text, and that the least ratio is learned from; at most about as many.
+LABELLED_DOCS = 20_000
 
-#: Mean log-likelihood ratio below which a document reads unlike trusted text.
-LEAST_RATIO = -0.2
+
+def labelled_documents(spark: SparkSession, tables: str, chosen: str) -> DataFrame:
+    """Documents with their ``quality`` label, chosen by it and by ``part`` (0 to 9, from the id)."""
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10))
+    labels = read_table(spark, tables, "labels").withColumn("part", part).where(chosen).select("doc_id", "quality")
+    labels = labels.sample(min(1.0, LABELLED_DOCS / max(labels.count(), 1)), seed=0)
+    return read_table(spark, tables, "documents").join(F.broadcast(labels), "doc_id")
+
+
+def quality_rule(spark: SparkSession, tables: str) -> tuple[list[float], float]:
+    """Weights and least ratio for ``quality.assess``, learned from all labels but those of part 9.
+
+    The least ratio needs good documents that the weights have not seen: those of part 8.
+    """
+    trusted = labelled_documents(spark, tables, "quality = 1 AND part < 8")
+    weights = quality.likelihood_ratio(trusted, read_table(spark, tables, "documents"))
+    return weights, quality.least_ratio(labelled_documents(spark, tables, "quality = 0 AND part < 9 OR quality = 1 AND part = 8"), weights)
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of every document and whether it is good enough to keep."""
-    docs = read_table(spark, tables, "documents")
-    good = read_table(spark, tables, "labels").where("quality = 1").select("doc_id")
-    good = good.sample(min(1.0, TRUSTED_DOCS / max(good.count(), 1)), seed=0)
-    trusted = docs.join(F.broadcast(good), "doc_id", "left_semi")
-    return quality.assess(docs, quality.likelihood_ratio(trusted, docs), LEAST_RATIO).select(
+    return quality.assess(read_table(spark, tables, "documents"), *quality_rule(spark, tables)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"
     )
 

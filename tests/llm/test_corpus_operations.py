@@ -13,7 +13,7 @@ import pytest
 import xxhash
 
 from cohortlens.llm import (
-    bktree, components, decontamination, language, licenses, lines, packing, passages, quality, secrets, sharding, simhash, tokens,
+    bktree, components, decontamination, language, licenses, lines, packing, passages, quality, queries, secrets, sharding, simhash, tokens,
 )
 
 SCHEMA = "doc_id long, text string, id string, place int, words string, key long"
@@ -294,6 +294,26 @@ def test_likelihood_ratio_tells_wording_apart(spark):
     assert ratio[0] > 0 > ratio[1]
 
 
+def test_least_ratio_parts_good_from_bad(spark):
+    good, bad = "the river runs to the sea " * 2, "the ##river runs$$ to the sea&&& " * 2
+    tail = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(20)]
+    rows = [(i, (good if i % 2 else bad) + tail[i], i % 2) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    weights = quality.likelihood_ratio(docs.where("quality = 1"), docs, buckets=4096)
+    least = quality.least_ratio(docs, weights)
+    assert {(r.doc_id % 2, r.kept) for r in quality.assess(docs, weights, least).collect()} == {(1, True), (0, False)}
+    assert quality.least_ratio(docs.where("quality = 1"), weights) == float("-inf")
+
+
+def test_quality_rule_rejects_unseen_junk(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    unseen = queries.labelled_documents(spark, tables, "part = 9")
+    judged = quality.assess(unseen, *queries.quality_rule(spark, tables), id_col="quality").collect()
+    kept = {kind: [r.kept for r in judged if r.quality == kind and not r.base_failed] for kind in (0, 1)}
+    print({kind: (sum(k), len(k)) for kind, k in kept.items()})
+    assert np.mean(kept[1]) > 0.98 and np.mean(kept[0]) < 0.05
+
+
 def test_license_notices(spark):
     texts = ["Code of some kind.\nreleased under the MIT license\nand more of it", "Licensed under CC-BY-NC 4.0", None, "", "MIT", "The license of the house."]
     got = licenses.license_notices(frame(spark, texts)).collect()
