@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, language, licenses, lines, packing, passages, quality, secrets, sharding, simhash, tokens
+from cohortlens.llm import alignment, decontamination, divergence, language, licenses, lines, packing, passages, quality, secrets, sharding, simhash, tokens, toxicity
 from cohortlens.sources.tables import read_table
 
 
@@ -105,3 +105,35 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """All documents without the lines that repeat an earlier one, up to one word edit."""
     return lines.remove_repeated_lines(read_table(spark, tables, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the byte-level and the sentence-piece vocabulary cut every document, and where they overlap."""
+    files = []
+    for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"):
+        with open(tokens.tokenizer_path(name), "rb") as f:
+            files.append(f.read())
+    return alignment.token_overlap(read_table(spark, tables, "documents"), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the wording of each source is from that of the others, and its 200 most telling terms."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"), top=200)
+
+
+#: Labelled documents of each kind that the toxicity model learns from; at most about as many.
+TOXICITY_DOCS = 10_000
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the documents is held out of the training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels").where(~held_out)
+    n = dict(labels.groupBy("toxic").count().collect())
+    labels = labels.sampleBy("toxic", {k: min(1.0, TOXICITY_DOCS / n[k]) for k in n if k is not None}, seed=0)
+    model = toxicity.fit(docs.join(F.broadcast(labels.select("doc_id", "toxic")), "doc_id"), TOXICITY_DOCS)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "clauses"
+    )

@@ -18,8 +18,8 @@ def fresh_path(spark, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh shared path and read it back."""
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet, with the writer's ``options``, to a fresh shared path and read it back."""
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -40,6 +40,7 @@ class Encoder(dict):
 
         pairs = (line.split() for line in ranks.splitlines() if line)
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.content = sorted(merges, key=merges.get)
         self._ids = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
         self._limit = limit
 
