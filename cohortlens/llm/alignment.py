@@ -28,15 +28,18 @@ from cohortlens.llm.storage import stored
 from cohortlens.model.shipping import ship_by_value
 
 #: Tokens between two places where a long document is entered.
-LANE = 2048
+LANE = 512
 
-#: Bytes of text aligned at once.
-BLOCK = 4_000_000
+#: Characters of text aligned at once, unless one text has more.
+BLOCK = 500_000
+
+#: Words of which each encoder remembers the tokens.
+_WORDS = 150_000
 
 #: Pairs counted before a task hands the counts on.
-_HELD = 2_000_000
+_HELD = 1_000_000
 
-_FIELDS = "row long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
+_FIELDS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
 
 
 class PieceEncoder(dict):
@@ -123,7 +126,7 @@ def _spelled(ids_a, ids_b, cut_a, cut_b, size_a: int, size_b: int) -> np.ndarray
 
 
 def _align_block(texts: list[tuple[int, bytes, bytes]], length_a: np.ndarray, length_b: np.ndarray, names: list[str]) -> list[tuple]:
-    """Result rows of documents given as (row, ids of A, ids of B), none of them without tokens."""
+    """Result rows of documents given as (key, ids of A, ids of B), none of them without tokens."""
     size_a, size_b = len(length_a), len(length_b)
     ids_a = np.frombuffer(b"".join(t[1] for t in texts), "<u4").astype(np.int64)
     ids_b = np.frombuffer(b"".join(t[2] for t in texts), "<u4").astype(np.int64)
@@ -138,20 +141,23 @@ def _align_block(texts: list[tuple[int, bytes, bytes]], length_a: np.ndarray, le
     links = np.split(keys, np.cumsum(n_links)[:-1])
     spelled = iter(_spelled(ids_a, ids_b, cut_a, cut_b, size_a, size_b).tolist())
     rows = []
-    for (row, *_), na, nb, ng, linked in zip(texts, n_a.tolist(), n_b.tolist(), n_groups.tolist(), links):
+    for (key, *_), na, nb, ng, linked in zip(texts, n_a.tolist(), n_b.tolist(), n_groups.tolist(), links):
         groups = "".join(map(names.__getitem__, islice(spelled, na + nb)))[:-1]
-        rows.append((row, na, nb, ng, len(linked), hashlib.sha256(groups.encode()).hexdigest(), _packed(linked)))
+        rows.append((*key, na, nb, ng, len(linked), hashlib.sha256(groups.encode()).hexdigest(), _packed(linked)))
     return rows
 
 
 def _packed(keys: np.ndarray) -> bytes:
-    """Sorted numbers as differences, highest bytes first, which compresses well."""
-    return np.diff(keys, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted numbers under 2^40 as differences: all lowest bytes, then all second ones, and so on."""
+    return np.diff(keys, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T[:5].tobytes()
 
 
 def unpacked(packed: bytes) -> np.ndarray:
     """The numbers that ``_packed`` wrote."""
-    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
+    parts = np.frombuffer(packed, np.uint8).reshape(5, -1)
+    wide = np.zeros((parts.shape[1], 8), np.uint8)
+    wide[:, :5] = parts.T
+    return np.cumsum(wide.view("<i8").ravel())
 
 
 def align(docs: DataFrame, ranks: bytes, pieces: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,34 +176,32 @@ def align(docs: DataFrame, ranks: bytes, pieces: bytes, id_col: str = "doc_id",
     files = docs.sparkSession.sparkContext.broadcast((ranks, pieces))
 
     def run(batches):
-        encoder_a, encoder_b = tokens.Encoder(files.value[0]), PieceEncoder(files.value[1])
+        encoder_a, encoder_b = tokens.Encoder(files.value[0], _WORDS), PieceEncoder(files.value[1], _WORDS)
         lengths = [np.array(list(map(len, e.content))) for e in (encoder_a, encoder_b)]
         names = [f"{i}{end}" for length, ends in zip(lengths, (",|", ",;")) for end in ends for i in range(len(length))]
 
-        def results(block):
-            return _align_block(block, *lengths, names) if block else []
+        def results(block, rest):
+            return pd.DataFrame(rest + (_align_block(block, *lengths, names) if block else []), columns=fields.names)
 
         for b in batches:
-            if b.empty:
-                continue
-            rows, block, held = [], [], 0
-            for row, text in zip(b["row"], b["text"]):
+            block, rest, held = [], [], 0
+            for *key, text in zip(b["id"], b["row"], b["text"]):
                 ids = encoder_b.encode(text) if text else None
                 if ids is None:
-                    rows.append((row, 0, 0, 0, 0, "", b""))
+                    rest.append((*key, 0, 0, 0, 0, "", b""))
                     continue
-                block.append((row, encoder_a.encode(" " + text), ids))
+                block.append((key, encoder_a.encode(" " + text), ids))
                 held += len(text)
                 if held > BLOCK:
-                    rows += results(block)
-                    block, held = [], 0
-            found = pd.DataFrame(rows + results(block), columns=fields.names)
-            yield b[["id", "row"]].merge(found, on="row")
+                    yield results(block, rest)
+                    block, rest, held = [], [], 0
+            yield results(block, rest)
 
-    fields = T.StructType.fromDDL(_FIELDS)
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *fields.fields])
+    fields = T.StructType([
+        T.StructField("id", docs.schema[id_col].dataType), T.StructField("row", T.LongType()), *T.StructType.fromDDL(_FIELDS).fields
+    ])
     texts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
-    return stored(texts.mapInPandas(run, schema), "aligned-texts", compression="zstd").withColumnRenamed("id", id_col)
+    return stored(texts.mapInPandas(run, fields), "aligned-texts", compression="zstd").withColumnRenamed("id", id_col)
 
 
 def pair_counts(aligned: DataFrame, size_b: int) -> DataFrame:

@@ -1,9 +1,9 @@
 """How the wording of each source differs from that of the other sources of its language.
 
 The corpus is factored into chunks, the pieces between white space: documents are reduced to
-counts of their chunks, every distinct chunk is cut into terms once, and its terms are joined back
-to the counts. A chunk that few documents have also carries their row numbers, so the documents of
-a term can be told apart without a row for each document and term.
+counts of their chunks, every distinct chunk is cut into terms once, and its terms take over the
+counts. A chunk that only one or two documents have also carries their row numbers, so the documents
+of a term can be told apart without a row for each document and term.
 
 Shares are whole numbers, in parts of a thousand millions, so results are exact and don't depend on
 the order of addition.
@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,56 +28,61 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Shares are counted in parts of this.
 WHOLE = 1_000_000_000
 
-#: Chunks that a task holds before it hands their counts on.
-_HELD = 400_000
+#: Rows of counts that a task holds before it hands them on.
+_HELD = 1_000_000
 
+_GROUP = ["chunk", "lang", "source"]
+
+
+def _merged(tables: list[pa.Table]) -> pa.Table:
+    """Counts of the same chunk, language and source added up."""
+    ways = [("n", "sum"), ("docs", "sum"), ("first", "min"), ("last", "max")]
+    found = pa.concat_tables(tables).group_by(_GROUP, use_threads=False).aggregate(ways)
+    return found.select(_GROUP + ["_".join(w) for w in ways]).rename_columns(_GROUP + [c for c, _ in ways])
 
-def _count_chunks(batches):
-    """Counts of each (lang, source, chunk): occurrences, documents, first and last document."""
-    held, n = {}, 0
-
-    def rows():
-        columns = {"lang": [], "source": [], "chunk": [], "n": [], "docs": [], "first": [], "last": []}
-        for (lang, source), chunks in held.items():
-            columns["lang"] += [lang] * len(chunks)
-            columns["source"] += [source] * len(chunks)
-            columns["chunk"] += chunks
-            for name, values in zip(("n", "docs", "first", "last"), zip(*chunks.values())):
-                columns[name] += values
-        return pd.DataFrame(columns)
 
+def _count_chunks(batches):
+    """Counts of each chunk in each language and source: occurrences, documents, first and last document."""
+    held, n = [], 0
     for b in batches:
-        for lang, source, text, row in zip(b["lang"], b["source"], b["text"], b["row"]):
-            chunks = held.setdefault((lang, source), {})
-            n -= len(chunks)
-            in_text: dict[bytes, int] = {}
-            for chunk in text.split():
-                in_text[chunk] = in_text.get(chunk, 0) + 1
-            for chunk, times in in_text.items():
-                seen = chunks.get(chunk)
-                if seen is None:
-                    chunks[chunk] = [times, 1, row, row]
-                else:  # rows of a partition come in ascending order
-                    seen[0] += times
-                    seen[1] += 1
-                    seen[3] = row
-            n += len(chunks)
-            if n > _HELD:
-                yield rows()
-                held, n = {}, 0
-    if n:
-        yield rows()
+        for at in range(0, b.num_rows, 1000):
+            docs = b.slice(at, 1000)
+            parts = pc.ascii_split_whitespace(docs["text"])
+            words = pa.table({"at": pc.list_parent_indices(parts), "chunk": pc.list_flatten(parts)})
+            words = words.filter(pc.not_equal(words["chunk"], ""))
+            in_texts = words.group_by(["at", "chunk"], use_threads=False).aggregate([([], "count_all")])
+            row = docs["row"].take(in_texts["at"].combine_chunks())
+            found = pa.table({
+                "chunk": in_texts["chunk"], **{c: docs[c].take(in_texts["at"].combine_chunks()) for c in ("lang", "source")},
+                "n": in_texts["count_all"], "docs": pa.repeat(1, len(row)), "first": row, "last": row,
+            })
+            held.append(_merged([found]))
+            n += len(held[-1])
+            if n > 2 * _HELD:
+                held = [_merged(held)]
+                n = len(held[0])
+                if n > _HELD:
+                    yield from held.pop().to_batches(max_chunksize=100_000)
+                    n = 0
+    if held:
+        yield from _merged(held).to_batches(max_chunksize=100_000)
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """(``lang``, ``source``, ``chunk``, ``n``, ``docs``, ``first``, ``last``) of ``docs``, which have a ``row`` number."""
+    """One row for each distinct ``chunk``, with ``used``: its counts in each language and source.
+
+    ``docs`` have ``lang``, ``source``, ``text`` and a ``row`` number, none of them null. The counts are
+    ``n`` (occurrences), ``docs`` (documents) and the ``first`` and ``last`` of their row numbers.
+    """
     ship_by_value(sys.modules[__name__])
-    counted = docs.select("lang", "source", F.col("text").cast("binary").alias("text"), "row").mapInPandas(
-        _count_chunks, "lang string, source string, chunk binary, n long, docs long, first long, last long"
+    counted = docs.select("lang", "source", "text", "row").mapInArrow(
+        _count_chunks, "chunk string, lang string, source string, n long, docs long, first long, last long"
     )
-    return counted.groupBy("chunk", "lang", "source").agg(
+    # Dealt out by chunk alone, so both steps of grouping find their rows in place.
+    in_groups = counted.repartition("chunk").groupBy(*_GROUP).agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last")
     )
+    return in_groups.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs", "first", "last")).alias("used"))
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -85,25 +91,23 @@ def term_counts(docs: DataFrame) -> DataFrame:
     Terms are runs of letters, with A-Z in lower case. A language keeps those in at least three of
     its documents. ``docs`` are as for ``chunk_counts``.
     """
-    chunks = stored(chunk_counts(docs), "chunk-counts")
-    found = F.regexp_extract_all(ascii_lower(F.col("chunk").cast("string")), F.lit(TERM), F.lit(0))
-    terms = chunks.select("chunk").distinct().select("chunk", F.explode(found).alias("term"))
-    occurring = chunks.join(terms.groupBy("chunk", "term").agg(F.count("*").alias("times")), "chunk")
+    found = F.regexp_extract_all(ascii_lower(F.col("chunk")), F.lit(TERM), F.lit(0))
+    occurring = chunk_counts(docs).select("used", F.explode(found).alias("term")).select("term", F.inline("used"))
 
-    # A term has no fewer documents in a source than its commonest chunk there, and two if their numbers differ.
-    spread = F.when(F.min("first") < F.max("last"), 2).otherwise(1)
+    # A term has three documents in a source if one of its chunks has. Otherwise its chunks have one or two
+    # documents each, which ``first`` and ``last`` name. All of these are the least or the greatest one
+    # exactly if (number - least) * (greatest - number) adds up to 0 over all of them.
+    number = {c: F.when(F.col("docs") < 3, F.col(c)).cast("decimal(19,0)") for c in ("first", "last")}
     by_source = occurring.groupBy("lang", "source", "term").agg(
-        F.sum(F.col("n") * F.col("times")).alias("n"), F.greatest(F.max("docs"), spread).alias("least"), F.sum("docs").alias("most")
+        F.sum("n").alias("n"), F.max("docs").alias("docs"), F.count("*").alias("chunks"),
+        F.min("first").cast("decimal(19,0)").alias("least"), F.max("last").cast("decimal(19,0)").alias("greatest"),
+        F.sum(number["first"] + number["last"]).alias("total"),
+        F.sum(number["first"] * number["first"] + number["last"] * number["last"]).alias("squares"),
     )
-    term = Window.partitionBy("lang", "term")
-    bounds = {"least": F.sum("least").over(term), "most": F.sum("most").over(term), "sources": F.count("*").over(term)}
-    by_source = stored(by_source.withColumns(bounds).where("most >= 3 and (least >= 3 or sources = 1 and least = 2)"), "term-counts")
-
-    # Where that leaves it open, no chunk is in more than two documents, so their numbers are all known.
-    is_open = by_source.where("least < 3").select("lang", "term")
-    in_docs = occurring.join(is_open, ["lang", "term"]).select("lang", "term", F.explode(F.array("first", "last")).alias("row"))
-    common = in_docs.groupBy("lang", "term").agg(F.count_distinct("row").alias("docs")).where("docs >= 3").select("lang", "term")
-    kept = by_source.where("least >= 3").unionByName(by_source.where("least < 3").join(common, ["lang", "term"], "left_semi"))
+    others = F.expr("(least + greatest) * total - squares - 2 * chunks * least * greatest > 0")
+    documents = F.when((F.col("docs") >= 3) | others, 3).when(F.col("least") < F.col("greatest"), 2).otherwise(1)
+    in_lang = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    kept = by_source.withColumn("documents", documents).withColumn("in_lang", in_lang).where("in_lang >= 3")
     return kept.select("lang", "source", "term", "n")
 
 
