@@ -1,15 +1,17 @@
 """Jobs over a folder of delivered tables: ``job(spark, tables_dir) -> DataFrame``.
 
 Each function reads the tables it needs from ``tables_dir`` (``<name>.parquet``) and
-returns a lazy DataFrame; nothing runs until the caller writes or collects it. Jobs that
-persist tables (the panel, predictions, artifacts) have writer functions in the
-modules they call.
+returns a DataFrame. Reports read the linked panel, which the first of them stores under the
+checkpoint folder. Jobs that fit, train or persist something do so when they are called; what they
+return is computed when the caller writes or collects it.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import hashlib
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ from cohortlens.plans import audits as A
 from cohortlens.plans import predictions as PR
 from cohortlens.plans import scenarios as SC
 from cohortlens.plans import reports as R
-from cohortlens.plans.modeling import ModelWorkflow, error_metrics
-from cohortlens.plans.panel import panel_from_tables, type_panel
+from cohortlens.plans.modeling import ModelWorkflow, error_metrics, write_predictions
+from cohortlens.plans.panel import panel_from_tables, type_panel, write_raw_files_panel
 from cohortlens.plans.panel_store import source_signature, stored_panel
 from cohortlens.plans.results import current_result_rows as _current_rows
 from cohortlens.plans.results import drop_repeated_rows as _drop_repeated
@@ -36,6 +38,9 @@ from cohortlens.sources.text_files import parse_result_lines
 from cohortlens.sources.text_files import result_file_conformance as _conformance
 
 
+log = logging.getLogger(__name__)
+
+
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The linked panel, stored once per source version (see ``panel_store``)."""
     return stored_panel(spark, tables_dir)
@@ -49,6 +54,18 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_from_tables(spark, tables_dir)
 
 
+def raw_files_to_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The linked panel straight from raw result files, with one kind of area per school.
+
+    The panel (by year) and a report of the files left out go to a new folder under the checkpoint folder.
+    """
+    t = Tables(spark, tables_dir)
+    folder = f"{checkpoint_root(spark).rstrip('/')}/raw-files-panel-{uuid.uuid4().hex[:12]}"
+    panel, skipped = write_raw_files_panel(t.assessment_lines, t.school_directory, t.area_crime, t.area_aliases, folder)
+    log.info("%s: %d files left out", folder, skipped.count())
+    return panel
+
+
 # --- headline and detail correlation reports -------------------------------------------
 
 
@@ -339,6 +356,32 @@ def save_model_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return artifact_summary(load_artifacts(spark, root))
 
 
+def retrain_and_predict(spark: SparkSession, tables_dir: str, cfg: TrainConfig | None = None) -> DataFrame:
+    """Train on the training years, save the model with its encoders, and predict the scoring year with the saved set.
+
+    Each run adds a version under ``trained-models`` in the checkpoint folder: vocabulary, imputer means, scaler,
+    feature width, fit years, weights and losses. The predictions are written beside it as CSV, and their count,
+    MAE and RMSE are logged.
+    """
+    wf = _workflow(spark, tables_dir)
+    trained = trained_model(spark, tables_dir, cfg)
+    folder = save_artifacts(
+        spark, f"{checkpoint_root(spark).rstrip('/')}/trained-models", wf.vocabulary, wf.imputer, wf.scaler,
+        trained.weights_frame(spark), len(P.FEATURE_NAMES), wf.train_years, trained.history_frame(spark),
+    )
+    predictions = predict_with_saved(spark, tables_dir, folder)
+    errors = write_predictions(predictions, f"{folder}/predictions")
+    log.info("%s: %s", folder, ", ".join(f"{k} {v}" for k, v in errors.items()))
+    return predictions
+
+
+def predict_with_saved(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Scoring-year predictions of a trained set that ``retrain_and_predict`` saved in ``folder``."""
+    root, version = folder.rsplit("/", 1)
+    saved = load_artifacts(spark, root, version)
+    return ModelWorkflow.from_artifacts(spark, type_panel(_panel(spark, tables_dir)), saved).predict(saved.weights)
+
+
 # --- stored predictions ---------------------------------------------------------------------
 
 

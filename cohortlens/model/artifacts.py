@@ -25,6 +25,7 @@ class Artifacts:
     scaler: DataFrame
     meta: DataFrame
     weights: DataFrame
+    history: DataFrame | None = None
 
 
 def _versions(spark: SparkSession, root: str) -> list[str]:
@@ -40,8 +41,9 @@ def save_artifacts(
     weights: DataFrame,
     feature_width: int,
     fit_years,
+    history: DataFrame | None = None,
 ) -> str:
-    """Write a new version and return its folder."""
+    """Write a new version and return its folder. ``history``: the losses of the training run."""
     existing = _versions(spark, root)
     n = int(existing[-1][1:]) + 1 if existing else 1
     folder = f"{root.rstrip('/')}/v{n:06d}"
@@ -49,7 +51,9 @@ def save_artifacts(
         [(f"v{n:06d}", int(feature_width), [int(y) for y in fit_years])],
         "version string, feature_width int, fit_years array<int>",
     )
-    for name, df in (("vocabulary", vocabulary), ("imputer", imputer), ("scaler", scaler), ("weights", weights), ("meta", meta)):
+    for name, df in (("vocabulary", vocabulary), ("imputer", imputer), ("scaler", scaler), ("weights", weights), ("meta", meta), ("history", history)):
+        if df is None:
+            continue
         df.coalesce(1).write.mode("error").parquet(f"{folder}/{name}")
     meta.coalesce(1).write.mode("error").parquet(f"{folder}/_COMMITTED")
     return folder
@@ -69,13 +73,14 @@ def load_artifacts(spark: SparkSession, root: str, version: str | None = None) -
                 spark.read.parquet(f"{folder}/scaler"),
                 spark.read.parquet(f"{folder}/meta"),
                 spark.read.parquet(f"{folder}/weights"),
+                spark.read.parquet(f"{folder}/history") if path_exists(spark, f"{folder}/history") else None,
             )
     raise FileNotFoundError(f"no committed artifact version under {root}")
 
 
 def artifact_summary(a: Artifacts) -> DataFrame:
     """One row per stored part: its name, row count and the set's version."""
-    parts = [("vocabulary", a.vocabulary), ("imputer", a.imputer), ("scaler", a.scaler), ("meta", a.meta), ("weights", a.weights)]
+    parts = [("vocabulary", a.vocabulary), ("imputer", a.imputer), ("scaler", a.scaler), ("meta", a.meta), ("weights", a.weights), ("history", a.history)]
     out = None
     for name, df in parts:
         if df is None:

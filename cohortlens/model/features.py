@@ -17,6 +17,10 @@ from cohortlens import presets as P
 from cohortlens.functions import censored_number
 
 
+#: Labels of one column that are sent to every executor, a few MB at most.
+BROADCAST_LABELS = 50_000
+
+
 def labelled_rows(typed_panel: DataFrame, years: Sequence[int], target: str = P.TARGET) -> DataFrame:
     """Typed panel rows of ``years`` whose target reads (censored rule) as a number."""
     return (
@@ -73,16 +77,17 @@ def encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str] = P.CATE
     """Adds ``<column>_idx`` for each categorical column: its vocabulary index, with null
     and unseen labels taking ``n_labels`` (0 for a column with no labels).
 
-    Each lookup is an equi-join with that column's labels; the planner broadcasts them
-    while they are small and falls back to a shuffle join beyond that.
+    Each lookup is an equi-join with that column's labels. Up to ``BROADCAST_LABELS`` labels
+    are broadcast, so the rows are not moved; more are left to the planner.
     """
     sizes = vocabulary_sizes(vocabulary)
     out = df
     for c in columns:
+        small = sizes.get(c, 0) <= BROADCAST_LABELS
         v = vocabulary.where(F.col("column") == c).select(
             F.col("label").alias(f"_v_{c}"), F.col("idx").alias(f"_i_{c}")
         )
-        out = out.join(v, out[c] == v[f"_v_{c}"], "left")
+        out = out.join(F.broadcast(v) if small else v, out[c] == v[f"_v_{c}"], "left")
         out = out.withColumn(
             f"{c}_idx", F.coalesce(F.col(f"_i_{c}"), F.lit(sizes.get(c, 0))).cast("double")
         ).drop(f"_v_{c}", f"_i_{c}")

@@ -1,13 +1,12 @@
 """Grouped Pearson correlation, in one aggregation pass per report.
 
-Every pair of a report is computed in a single ``groupBy().agg`` of plain sums (count,
-sum, sum of squares, min and max per column, sum of products per pair). Sums have
-partial (map-side) buffers, so a group's rows are never gathered in one place, and the
-buffer stays small enough (one field per pair, four per column) for whole-stage
-codegen; centred-moment aggregates need four fields per pair and overflow it.
+Every pair of a report is computed in a single ``groupBy().agg``: a count, per column its
+deviation, min and max, and per pair its covariance. Deviations and covariances are kept as
+centred moments, which merge across partitions (so a group's rows are never gathered in one
+place) and stay precise however far the values lie from zero.
 
 A column whose min equals its max has a deviation of exactly 0, so ``r`` is null there
-rather than a rounding artefact of the sums.
+rather than a rounding artefact of merged moments.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ def corr_stats(
     count_name: str = "n",
     extra_aggs: Sequence = (),
 ) -> DataFrame:
-    """One row per group with the row count and the sums the pairs need.
+    """One row per group with the row count and the moments the pairs need.
 
     ``extra_aggs`` (such as means) are computed in the same aggregation pass.
     """
@@ -48,8 +47,7 @@ def corr_stats(
     for c in cols:
         v = f"CAST(`{c}` AS DOUBLE)"
         aggs += [
-            F.expr(f"sum({v})").alias(_stat_name("s", c)),
-            F.expr(f"sum({v} * {v})").alias(_stat_name("q", c)),
+            F.expr(f"stddev_pop({v})").alias(_stat_name("sd", c)),
             F.expr(f"min({v})").alias(_stat_name("lo", c)),
             F.expr(f"max({v})").alias(_stat_name("hi", c)),
         ]
@@ -59,38 +57,30 @@ def corr_stats(
         if a != b and (a, b) not in seen:
             seen.add((a, b))
             aggs.append(
-                F.expr(f"sum(CAST(`{a}` AS DOUBLE) * CAST(`{b}` AS DOUBLE))").alias(_stat_name("p", a, b))
+                F.expr(f"covar_pop(CAST(`{a}` AS DOUBLE), CAST(`{b}` AS DOUBLE))").alias(_stat_name("cov", a, b))
             )
     stats = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return stats
 
 
-def _spread(s: Column, q: Column, lo: Column, hi: Column, n: Column) -> Column:
-    """n^2 times the population variance, or null when the column is constant."""
-    m2 = n * q - s * s
-    return F.when((lo < hi) & (m2 > 0), m2)
+def _spread(sd: Column, lo: Column, hi: Column) -> Column:
+    """The deviation, or null when the column is constant."""
+    return F.when((lo < hi) & (sd > 0), sd)
 
 
-def _r(n: Column, sx, qx, lox, hix, sy, qy, loy, hiy, pxy) -> Column:
-    vx, vy = _spread(sx, qx, lox, hix, n), _spread(sy, qy, loy, hiy, n)
-    r = (n * pxy - sx * sy) / F.sqrt(vx * vy)
-    # Rounding in the sums can push |r| a hair past 1 for collinear columns. (greatest
-    # and least skip nulls, so the clamp applies only where r exists.)
+def _r(cov: Column, sx, lox, hix, sy, loy, hiy) -> Column:
+    r = cov / (_spread(sx, lox, hix) * _spread(sy, loy, hiy))
+    # Rounding can push |r| a hair past 1 for collinear columns. (greatest and least skip
+    # nulls, so the clamp applies only where r exists.)
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def corr_expr(x: str, y: str, cols: Sequence[str], count_name: str = "n") -> Column:
+def corr_expr(x: str, y: str, cols: Sequence[str]) -> Column:
     """Pearson r of x and y from the columns ``corr_stats`` made; null if a deviation is 0."""
-    n = F.col(count_name).cast("double")
-
-    def st(kind, c):
-        return F.col(_stat_name(kind, c))
-
+    parts = [[F.col(_stat_name(kind, c)) for kind in ("sd", "lo", "hi")] for c in (x, y)]
     if x == y:
-        return F.when(_spread(st("s", x), st("q", x), st("lo", x), st("hi", x), n).isNotNull(), F.lit(1.0))
-    a, b = _canon(x, y, cols)
-    return _r(n, st("s", x), st("q", x), st("lo", x), st("hi", x),
-              st("s", y), st("q", y), st("lo", y), st("hi", y), F.col(_stat_name("p", a, b)))
+        return F.when(_spread(*parts[0]).isNotNull(), F.lit(1.0))
+    return _r(F.col(_stat_name("cov", *_canon(x, y, cols))), *parts[0], *parts[1])
 
 
 def _pair_cols(pairs: Sequence[tuple[str, str]]) -> list[str]:
@@ -102,7 +92,7 @@ def _pair_cols(pairs: Sequence[tuple[str, str]]) -> list[str]:
     return cols
 
 
-_LONG = ("sx", "qx", "lox", "hix", "sy", "qy", "loy", "hiy", "pxy")
+_LONG = ("cov", "sx", "lox", "hix", "sy", "loy", "hiy")
 
 
 def pair_rows(stats: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str], x_name="x", y_name="y") -> DataFrame:
@@ -114,19 +104,17 @@ def pair_rows(stats: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[s
     cols = _pair_cols(pairs)
 
     def entry(x, y):
-        a, b = _canon(x, y, cols)
-        pxy = _stat_name("q", x) if x == y else _stat_name("p", a, b)
-        refs = [_stat_name(k, c) for c in (x, y) for k in ("s", "q", "lo", "hi")] + [pxy]
+        cov = _stat_name("sd", x) if x == y else _stat_name("cov", *_canon(x, y, cols))
+        refs = [cov] + [_stat_name(k, c) for c in (x, y) for k in ("sd", "lo", "hi")]
         fields = ", ".join(f"'{k}', `{ref}`" for k, ref in zip(_LONG, refs))
         return f"named_struct('{x_name}', '{x}', '{y_name}', '{y}', {fields})"
 
     # One SQL expression for the whole unpivot rather than one call per field.
     unpivot = F.expr(f"inline(array({', '.join(entry(x, y) for x, y in pairs)}))")
     long = stats.select(*by, "n", unpivot)
-    n = F.col("n").cast("double")
     same = F.col(x_name) == F.col(y_name)
-    diag = F.when(_spread(F.col("sx"), F.col("qx"), F.col("lox"), F.col("hix"), n).isNotNull(), F.lit(1.0))
-    r = F.when(same, diag).otherwise(_r(n, *[F.col(k) for k in _LONG]))
+    diag = F.when(_spread(F.col("sx"), F.col("lox"), F.col("hix")).isNotNull(), F.lit(1.0))
+    r = F.when(same, diag).otherwise(_r(*[F.col(k) for k in _LONG]))
     return long.select(*by, x_name, y_name, r.alias("r"), "n")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens import presets as P
 from cohortlens.functions import residual
 from cohortlens.model import features as FT
+from cohortlens.model.artifacts import Artifacts
 from cohortlens.model.scoring import score
 from cohortlens.model.training import TrainConfig, TrainedModel, params_from_frame, train
 from cohortlens.plans.panel import typed_panel_from_tables
@@ -41,6 +42,13 @@ class ModelWorkflow:
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> ModelWorkflow:
         return cls(spark, typed_panel_from_tables(spark, tables_dir), **kw)
 
+    @classmethod
+    def from_artifacts(cls, spark: SparkSession, typed_panel: DataFrame, saved: Artifacts, **kw) -> ModelWorkflow:
+        """A workflow that scores with the encoders and scaler of a stored set; nothing is fitted again."""
+        wf = cls(spark, typed_panel, saved.meta.first()["fit_years"], **kw)
+        wf.vocabulary, wf.imputer, wf.scaler = saved.vocabulary, saved.imputer, saved.scaler
+        return wf
+
     # --- fitted on the training years ------------------------------------------------
 
     @cached_property

@@ -9,11 +9,11 @@ year, so the join multiplies rows only where an area really is listed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
-from cohortlens.functions import normalize_key, plain_number, year_from_name
+from cohortlens.functions import normalize_key, plain_number, strip_ws, year_from_name
 from cohortlens.operators.linkage import (
     RATIO_PREFIX,
     attach_aliases,
@@ -22,6 +22,13 @@ from cohortlens.operators.linkage import (
     season_value,
 )
 from cohortlens.sources.tables import Tables
+from cohortlens.sources.text_files import (
+    PARSED_RESULT_LINES_SQL,
+    RESULT_FILE_CONFORMANCE_SQL,
+    conforming_lines,
+    parse_result_lines,
+    result_file_conformance,
+)
 
 
 def result_rows(assessments: DataFrame) -> DataFrame:
@@ -36,10 +43,12 @@ def link_directory(rows: DataFrame, directory: DataFrame, prefix: str = RATIO_PR
     """Adds county, city and the season's ratio text from the latest listing of the name.
 
     A row without a listing gets county 'Not Found', city 'not found' and a null ratio;
-    a matched null stays null.
+    a matched null stays null. A ``directory`` that has a ``name_key`` already holds one
+    listing per name, as ``latest_listing`` returns them.
     """
     seasons = season_columns(directory.columns, prefix)
-    listing = latest_listing(directory).select(
+    latest = directory if "name_key" in directory.columns else latest_listing(directory)
+    listing = latest.select(
         F.col("name_key").alias("_d_key"),
         F.col("county_name").alias("_d_county"),
         F.col("location_city").alias("_d_city"),
@@ -55,6 +64,17 @@ def link_directory(rows: DataFrame, directory: DataFrame, prefix: str = RATIO_PR
     )
 
 
+def prefer_area_type(area_crime: DataFrame, area_type: str) -> DataFrame:
+    """Crime rows without those of other types where an area and year also has ``area_type``.
+
+    Areas of one name and year are what a city can match, so a city listed as a town and as a
+    county keeps only its town, and a city that is listed as a county alone keeps the county.
+    """
+    is_type = strip_ws("area_type") == F.lit(area_type)
+    of_type = F.max(F.coalesce(is_type, F.lit(False))).over(Window.partitionBy(F.lower("area_name"), "year"))
+    return area_crime.withColumn("_of_type", of_type).where(~F.col("_of_type") | is_type).drop("_of_type")
+
+
 def crime_lookup(area_crime: DataFrame) -> DataFrame:
     """Crime rows keyed by lower-cased area name and year, every count still text."""
     return area_crime.select(
@@ -77,7 +97,12 @@ def build_panel(
     One output row per result row and matching crime row; a row matching no crime area
     keeps null area and count columns. Values are copied as text.
     """
-    linked = link_directory(result_rows(assessments), directory)
+    return link_areas(result_rows(assessments), directory, area_crime, aliases).select(*P.PANEL_COLUMNS)
+
+
+def link_areas(rows: DataFrame, directory: DataFrame, area_crime: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``rows`` (with ``year`` and lower-cased ``name``) with their listing's and crime rows' columns."""
+    linked = link_directory(rows, directory)
     keyed = attach_aliases(linked, aliases, "city", "city_merge_key")
     crime = crime_lookup(area_crime)
     j = keyed.join(
@@ -85,7 +110,41 @@ def build_panel(
         (keyed["city_merge_key"] == crime["_c_key"]) & (keyed["year"] == crime["_c_year"]),
         "left",
     )
-    return j.select(*P.PANEL_COLUMNS)
+    return j.drop("_c_key", "_c_year")
+
+
+def raw_files_panel(
+    lines: DataFrame, directory: DataFrame, area_crime: DataFrame, aliases: DataFrame, area_type: str = "Municipality"
+) -> DataFrame:
+    """The linked panel of raw yearly result files, given as lines.
+
+    Files that lack a required column are left out, and so are rows that a file repeats (every
+    copy). Crime rows that are equal in everything count once. A row whose city matches areas of
+    several types keeps those of ``area_type``, if there are any; no row is lost.
+    """
+    parsed = parse_result_lines(conforming_lines(lines))
+    once = parsed.groupBy("file_name", *P.RESULT_COLUMNS).agg(
+        F.count("*").alias("_copies"), F.first("line_no").alias("line_no"), F.first("year").alias("year")
+    ).where("_copies = 1")
+    rows = once.withColumn("name", normalize_key("name"))
+    crime = prefer_area_type(area_crime.distinct(), area_type)
+    return link_areas(rows, directory, crime, aliases).select(*P.RAW_PANEL_COLUMNS)
+
+
+def write_raw_files_panel(
+    lines: DataFrame, directory: DataFrame, area_crime: DataFrame, aliases: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``raw_files_panel`` to ``folder``/panel, by year, and the files left out to ``folder``/skipped_files.
+
+    Returns both tables, read from there.
+    """
+    spark = lines.sparkSession
+    skipped, panel = (f"{folder.rstrip('/')}/{name}" for name in ("skipped_files", "panel"))
+    report = result_file_conformance(lines)
+    report.write.parquet(skipped)
+    raw_files_panel(lines, directory, area_crime, aliases).write.partitionBy("year").parquet(panel)
+    schema = P.panel_schema(P.RAW_PANEL_COLUMNS)
+    return spark.read.schema(schema).parquet(panel).select(*P.RAW_PANEL_COLUMNS), spark.read.schema(report.schema).parquet(skipped)
 
 
 def type_panel(panel: DataFrame) -> DataFrame:
@@ -203,3 +262,20 @@ def convert_typed_years(spark: SparkSession, panel: DataFrame, dest: str, years=
     from cohortlens.sources.stores import write_missing_partitions
 
     return write_missing_partitions(spark, type_panel(panel), dest, "year", values=years)
+
+
+# Specification SQL of the panel from raw result files.
+_RAW_MATCH = "lower(c.area_name) = k.city_merge_key AND c.year = k.year"
+RAW_FILES_PANEL_SQL = (
+    "WITH " + LINKED_PANEL_CTE.split("panel_rows AS (")[0]
+    + "parsed AS (" + PARSED_RESULT_LINES_SQL + "), skipped AS (" + RESULT_FILE_CONFORMANCE_SQL + "), "
+    "counted AS (SELECT *, count(*) OVER (PARTITION BY file_name, " + ", ".join(P.RESULT_COLUMNS) + ") AS copies "
+    "FROM parsed WHERE file_name NOT IN (SELECT file_name FROM skipped)), "
+    "panel_rows AS (SELECT * EXCLUDE (copies) REPLACE (lower(name) AS name) FROM counted WHERE copies = 1), "
+    "panel_linked AS (" + LINKED_PANEL_CTE.split("panel_linked AS (")[1].split("panel AS (")[0].rstrip().rstrip(",")
+    + ", crime AS (SELECT DISTINCT * FROM area_crime), "
+    "matched AS (SELECT k.*, c.* EXCLUDE (year), c.area_name IS NOT NULL AND "
+    "regexp_replace(c.area_type, '^\\s+|\\s+$', '', 'g') = 'Municipality' AS town FROM panel_keyed k LEFT JOIN crime c ON " + _RAW_MATCH + "), "
+    "best AS (SELECT *, max(coalesce(town, false)) OVER (PARTITION BY file_name, line_no) AS has_town FROM matched) "
+    "SELECT " + ", ".join(P.RAW_PANEL_COLUMNS) + " FROM best WHERE town OR NOT has_town"
+)

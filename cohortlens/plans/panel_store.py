@@ -58,4 +58,4 @@ def stored_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         path = f"{root}/{prefix}-{uuid.uuid4().hex[:8]}"
         panel_from_tables(spark, tables_dir).write.mode("error").partitionBy("year").parquet(path)
-    return spark.read.parquet(path).select(*P.PANEL_COLUMNS)
+    return spark.read.schema(P.panel_schema()).parquet(path).select(*P.PANEL_COLUMNS)

@@ -114,5 +114,17 @@ PANEL_COLUMNS = (
     + CRIME_COUNTS
 )
 
+# The panel built from raw result files, in output order.
+RAW_PANEL_COLUMNS = ("file_name", "line_no") + tuple(c for c in PANEL_COLUMNS if c not in ("source_file", "line_no", "received_at"))
+
+# Types of the panel columns that are not text.
+PANEL_TYPES = {"year": "int", "line_no": "bigint", "received_at": "timestamp"}
+
+
+def panel_schema(columns=PANEL_COLUMNS) -> str:
+    """Schema of panel columns, for reading a stored panel that may have no rows."""
+    return ", ".join(f"{c} {PANEL_TYPES.get(c, 'string')}" for c in columns)
+
+
 NOT_FOUND_COUNTY = "Not Found"
 NOT_FOUND_CITY = "not found"

@@ -13,8 +13,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens import presets as P
@@ -22,8 +25,10 @@ from cohortlens.functions import residual
 from cohortlens.model import features as FT
 from cohortlens.model.scoring import score
 from cohortlens.model.training import params_from_frame
+from cohortlens.operators.linkage import latest_listing
 from cohortlens.plans.panel import build_panel, type_panel
-from cohortlens.sources.stores import write_partitions
+from cohortlens.session import checkpoint_root
+from cohortlens.sources.stores import path_exists, write_partitions
 
 
 def read_arrivals(spark: SparkSession, landing: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -55,17 +60,11 @@ def start_panel_ingest(
     return w.start(panel_path)
 
 
-SCORED_COLUMNS = (
-    "school_code",
-    "grade",
-    "subgroup",
-    "received_at",
-    "source_file",
-    "line_no",
-    "features",
-    "label",
-    "predicted_pct_ccr",
+SCORED_SCHEMA = (
+    "school_code string, grade string, subgroup string, received_at timestamp, source_file string, line_no bigint, "
+    "features array<double>, label double, predicted_pct_ccr double"
 )
+SCORED_COLUMNS = tuple(field.split()[0] for field in SCORED_SCHEMA.split(", "))
 
 
 def start_scoring(
@@ -83,9 +82,14 @@ def start_scoring(
     year: int = P.SCORE_YEAR,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Score every arriving row of ``year`` with frozen artifacts, one folder per batch."""
+    """Score every arriving row of ``year`` with frozen artifacts, one folder per batch.
+
+    The latest listing of each name is chosen once, before the stream starts, not in every batch.
+    """
     params = params_from_frame(weights)
-    typed = type_panel(build_panel(arrivals, directory, area_crime, aliases))
+    listings = f"{checkpoint_root(spark).rstrip('/')}/latest-listings-{uuid.uuid4().hex[:12]}"
+    latest_listing(directory).write.parquet(listings)
+    typed = type_panel(build_panel(arrivals, spark.read.parquet(listings), area_crime, aliases))
     rows = FT.labelled_rows(typed, [year])
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
@@ -104,8 +108,9 @@ def start_scoring(
 
 def drained_predictions(spark: SparkSession, out_path: str) -> DataFrame:
     """Predictions per (school_code, grade, subgroup) from every stored batch: the key's
-    last row by (received_at, source_file, line_no, features, label)."""
-    stored = spark.read.parquet(out_path)
+    last row by (received_at, source_file, line_no, features, label). No scored row gives no rows."""
+    schema = T.StructType.fromDDL(SCORED_SCHEMA)
+    stored = spark.read.schema(schema).parquet(out_path) if path_exists(spark, out_path) else spark.createDataFrame([], schema)
     keys = ["school_code", "grade", "subgroup"]
     order = F.struct(*FT.last_row_order())
     last = stored.groupBy(*keys).agg(F.max_by(F.struct("label", "predicted_pct_ccr"), order).alias("_l"))
