@@ -124,6 +124,11 @@ def top_entity_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_entity_impact(_panel(spark, tables_dir))
 
 
+def crime_change_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether college readiness falls where crime rises, from year to year in the same schools."""
+    return R.crime_change_correlations(_panel(spark, tables_dir))
+
+
 # --- cohort and area-class reports -------------------------------------------------------
 
 
@@ -219,6 +224,12 @@ def directory_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.directory_name_audit(t.assessments, t.school_directory)
 
 
+def suggest_directory_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each school name without a listing, the closest listed name within two edits."""
+    t = Tables(spark, tables_dir)
+    return A.suggest_directory_names(t.assessments, t.school_directory)
+
+
 def drop_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows that occur exactly once."""
     return _drop_repeated(Tables(spark, tables_dir).assessments)
@@ -343,6 +354,11 @@ def scoring_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_metrics(predict_panel(spark, tables_dir))
 
 
+def input_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the scoring-year predictions with each input neutralised in turn."""
+    return _workflow(spark, tables_dir).input_importance(Tables(spark, tables_dir).model_weights)
+
+
 def save_model_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store vocabulary, imputer means, scaler, feature width, fit years and the frozen
     weights as one new artifact version under the checkpoint folder, reload it, and list
@@ -434,6 +450,11 @@ def residual_rank_subgroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.residual_rank_subgroup(_current(spark, tables_dir))
 
 
+def residual_rank_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five grades with the highest mean residual."""
+    return PR.residual_rank_by_column(_current(spark, tables_dir))
+
+
 def prediction_filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct grades and subgroups of the current predictions."""
     return PR.prediction_filter_options(_current(spark, tables_dir))

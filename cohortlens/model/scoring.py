@@ -6,6 +6,7 @@ pass without dropout over whole Arrow batches via ``mapInPandas``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,6 +17,25 @@ from cohortlens.model import lstm
 from cohortlens.model.shipping import ship_by_value
 
 
+def _scored(spark: SparkSession, df: DataFrame, params: dict, keep_cols: Sequence[str], x_col: str, out: T.StructField, predict) -> DataFrame:
+    """``keep_cols`` and the field ``out``, which holds ``predict(params, x)`` for each batch of sequences."""
+    ship_by_value(lstm)
+    ship_by_value(sys.modules[__name__])
+    bc = spark.sparkContext.broadcast(params)
+    keep_cols = list(keep_cols)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack([np.stack(v) for v in pdf[x_col]]).astype(np.float64)
+            found = pdf[keep_cols].copy()
+            found[out.name] = predict(bc.value, x)
+            yield found
+
+    return df.select(*keep_cols, x_col).mapInPandas(run, T.StructType([*df.select(*keep_cols).schema.fields, out]))
+
+
 def score(
     spark: SparkSession,
     df: DataFrame,
@@ -25,24 +45,22 @@ def score(
     out_col: str = "predicted_norm",
 ) -> DataFrame:
     """``keep_cols`` plus the model output for the sequences in ``x_col`` (array<array<double>>)."""
-    ship_by_value(lstm)
-    bc = spark.sparkContext.broadcast(params)
-    keep_cols = list(keep_cols)
-    in_schema = df.select(*keep_cols).schema
-    out_schema = T.StructType(list(in_schema.fields) + [T.StructField(out_col, T.DoubleType())])
+    return _scored(spark, df, params, keep_cols, x_col, T.StructField(out_col, T.DoubleType()), lambda p, x: lstm.forward(p, x)[0])
 
-    def run(batches):
-        p = bc.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack([np.stack(v) for v in pdf[x_col]]).astype(np.float64)
-            y, _ = lstm.forward(p, x)
-            out = pdf[keep_cols].copy()
-            out[out_col] = y
-            yield out
 
-    return df.select(*keep_cols, x_col).mapInPandas(run, out_schema)
+def without_each_input(params: dict, x: np.ndarray) -> list[np.ndarray]:
+    """Outputs for each sequence as it is, then with its first, second, ... input set to 0 in all steps."""
+    n, _, width = x.shape
+    copies = np.repeat(x[:, None], width + 1, axis=1)
+    copies[:, np.arange(1, width + 1), :, np.arange(width)] = 0.0
+    return list(lstm.forward(params, copies.reshape(-1, *x.shape[1:]))[0].reshape(n, width + 1))
+
+
+def score_without_each_input(
+    spark: SparkSession, df: DataFrame, params: dict, keep_cols: Sequence[str], x_col: str = "x", out_col: str = "predicted_norm"
+) -> DataFrame:
+    """``keep_cols`` plus an array of outputs: the plain one, then one for each input set to 0, its mean."""
+    return _scored(spark, df, params, keep_cols, x_col, T.StructField(out_col, T.ArrayType(T.DoubleType())), without_each_input)
 
 
 def score_local(params: dict, x: np.ndarray) -> np.ndarray:

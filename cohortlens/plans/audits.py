@@ -20,6 +20,7 @@ from cohortlens.functions import (
 )
 from cohortlens.operators.linkage import attach_aliases, match_class
 from cohortlens.operators.rows import last_per_key
+from cohortlens.operators.similar_names import closest_names, compared_form
 from cohortlens.plans.panel import (
     CENSORED_SQL,
     DIGITS_SQL,
@@ -217,3 +218,30 @@ PANEL_QUALITY_REPORT_SQL = (
     + PLAIN_SQL.format(c="raw") + ") AS n_plain, count(" + CENSORED_SQL.format(c="raw") + ") AS n_censored, count("
     + DIGITS_SQL.format(c="raw") + ") AS n_digits FROM l GROUP BY year, measure"
 )
+
+
+def suggest_directory_names(assessments: DataFrame, directory: DataFrame, max_edits: int = 2) -> DataFrame:
+    """For each school name without a directory listing, the closest listed name within ``max_edits`` edits.
+
+    ``name`` is lower-cased; ``suggestion`` and ``distance`` are null if no listed name is close. The
+    comparison ignores case and white space at the ends; ``n_rows`` counts the result rows concerned.
+    """
+    listed = directory.where(F.col("school_name").isNotNull())
+    exact = listed.select(normalize_key("school_name").alias("name")).distinct()
+    counted = assessments.groupBy(normalize_key("name").alias("name")).agg(F.count("*").alias("n_rows")).where("name is not null")
+    missing = counted.join(exact, "name", "left_anti").withColumn("_form", compared_form("name"))
+    found = closest_names(
+        missing.select(F.col("_form").alias("name")).distinct(), exact.select(compared_form("name").alias("name")).distinct(), max_edits
+    ).withColumnRenamed("name", "_form")
+    return missing.join(found, "_form", "left").select("name", "suggestion", "distance", "n_rows")
+
+
+_COMPARED_SQL = "trim(regexp_replace(lower({c}), '[ \\t\\n\\r\\f\\v]+', ' ', 'g'))"
+SUGGEST_DIRECTORY_NAMES_SQL = (
+    "WITH d AS (SELECT DISTINCT " + _COMPARED_SQL.format(c="school_name") + " AS s FROM school_directory WHERE school_name IS NOT NULL), "
+    "m AS (SELECT lower(name) AS name, count(*) AS n_rows FROM assessments WHERE name IS NOT NULL AND lower(name) NOT IN "
+    "(SELECT lower(school_name) FROM school_directory WHERE school_name IS NOT NULL) GROUP BY 1), "
+    "p AS (SELECT m.name, d.s, levenshtein(" + _COMPARED_SQL.format(c="m.name") + ", d.s) AS k FROM m, d), "
+    "b AS (SELECT name, s, k FROM p WHERE k <= 2 QUALIFY row_number() OVER (PARTITION BY name ORDER BY k, s) = 1) "
+    "SELECT m.name, b.s AS suggestion, CAST(b.k AS INTEGER) AS distance, m.n_rows FROM m LEFT JOIN b ON b.name = m.name"
+)

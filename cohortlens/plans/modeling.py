@@ -18,7 +18,7 @@ from cohortlens import presets as P
 from cohortlens.functions import residual
 from cohortlens.model import features as FT
 from cohortlens.model.artifacts import Artifacts
-from cohortlens.model.scoring import score
+from cohortlens.model.scoring import score, score_without_each_input
 from cohortlens.model.training import TrainConfig, TrainedModel, params_from_frame, train
 from cohortlens.plans.panel import typed_panel_from_tables
 
@@ -146,6 +146,26 @@ class ModelWorkflow:
             residual(F.col("label"), pred).alias("residual"),
         )
 
+    def input_importance(self, weights: DataFrame) -> DataFrame:
+        """Errors of the scoring-year predictions when each input in turn is set to its mean, and when none is.
+
+        All altered copies of a row are scored in one pass of the model. ``mean_shift`` is the mean
+        absolute change of the prediction. One row per input; ``pos`` is -1 for ``none``.
+        """
+        s, params = self.scaler_stats, params_from_frame(weights)
+        rows = self.latest_score_rows.select("label", F.array("features").alias("features")).select("label", s.scale_steps("features").alias("x"))
+        names = ["none", *P.FEATURE_NAMES]
+        shifted = score_without_each_input(self.spark, rows, params, ["label"]).select(
+            "label", F.posexplode("predicted_norm").alias("_at", "_norm"), F.col("predicted_norm")[0].alias("_plain")
+        )
+        error = F.col("label") - s.unscale(F.col("_norm"))
+        found = shifted.groupBy("_at").agg(
+            F.count("*").alias("n"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(s.unscale(F.col("_norm")) - s.unscale(F.col("_plain")))).alias("mean_shift"),
+        )
+        named = F.get(F.array(*map(F.lit, names)), F.col("_at"))
+        return found.select(named.alias("input"), (F.col("_at") - 1).alias("pos"), "n", "mae", "rmse", "mean_shift")
+
 
 def error_metrics(df: DataFrame, by: Sequence[str] = (), col: str = "residual") -> DataFrame:
     """Row count, mean residual, mean absolute and root mean squared error."""

@@ -131,6 +131,14 @@ def residual_rank_subgroup(current: DataFrame) -> DataFrame:
     return per.select("subgroup", F.row_number().over(w).cast("int").alias("rank"), "mean_residual", "n")
 
 
+def residual_rank_by_column(current: DataFrame, column: str = "grade", k: int = 5, descending: bool = True) -> DataFrame:
+    """The ``k`` groups of a column with the highest mean residual, or the lowest if not ``descending``."""
+    mean = F.col("mean_residual")
+    per = current.groupBy(F.col(column).alias("value")).agg(F.avg("residual").alias("mean_residual"), F.count(F.lit(1)).alias("n"))
+    ranked = top_k(per, [mean.desc() if descending else mean.asc(), F.col("value").asc()], k)
+    return ranked.select(F.lit(column).alias("column"), "value", F.col("rank").cast("int").alias("rank"), "mean_residual", "n")
+
+
 def prediction_filter_options(current: DataFrame, columns: Sequence[str] = ("grade", "subgroup")) -> DataFrame:
     """Distinct values per choice column, numbered from 0 in text order, with row counts."""
     pairs = current.select(
@@ -201,6 +209,12 @@ RESIDUAL_RANK_SUBGROUP_SQL = (
     "SELECT subgroup, CAST(row_number() OVER (ORDER BY mean_residual DESC, subgroup) AS INTEGER) AS rank, mean_residual, n FROM per"
 )
 
+RESIDUAL_RANK_BY_COLUMN_SQL = (
+    "WITH " + _CURRENT_CTE + ", per AS (SELECT grade AS value, avg(residual) AS mean_residual, count(*) AS n FROM cur GROUP BY grade) "
+    "SELECT 'grade' AS \"column\", value, CAST(row_number() OVER (ORDER BY mean_residual DESC, value) AS INTEGER) AS rank, "
+    "mean_residual, n FROM per ORDER BY rank LIMIT 5"
+)
+
 PREDICTION_FILTER_OPTIONS_SQL = (
     "WITH " + _CURRENT_CTE + ", v AS (SELECT 'grade' AS col, grade AS value FROM cur UNION ALL SELECT 'subgroup', subgroup FROM cur), "
     "c AS (SELECT col, value, count(*) AS n_rows FROM v GROUP BY col, value) "

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
-from cohortlens.functions import area_classes, digits_number, pair_label, sign_class
+from cohortlens.functions import area_classes, digits_number, pair_label, sign_class, strip_ws
 from cohortlens.operators.correlation import (
     corr_expr,
     corr_impact_wide,
@@ -357,6 +357,24 @@ def area_class_impact(panel: DataFrame, min_rows: int = 3) -> DataFrame:
     )
 
 
+def crime_change_correlations(panel: DataFrame, min_changes: int = 3) -> DataFrame:
+    """Per area type and crime: how yearly changes in crime go with changes in college readiness.
+
+    A unit is a school, subject, grade, subgroup and area type. Its rows of a year are averaged, and a
+    change is the difference from the calendar year before; a missing year gives none.
+    """
+    keys = ["school_code", "subject", "grade", "subgroup", "area_type"]
+    measures = [*P.CRIME, P.TARGET]
+    rows = measure_rows(panel, ["year", *keys], measures, type="ALL").withColumn("area_type", strip_ws("area_type"))
+    yearly = rows.dropna(subset=["year", "subject", "grade", "subgroup"]).groupBy(*keys, "year").agg(*[F.avg(c).alias(c) for c in measures])
+    unit = Window.partitionBy(*keys).orderBy("year")  # a row for each year at most
+    changes = yearly.select(
+        "area_type", (F.col("year") - F.lag("year").over(unit)).alias("_years"), *[(F.col(c) - F.lag(c).over(unit)).alias(c) for c in measures]
+    ).where("_years = 1")
+    r = corr_pairs(changes, [(c, P.TARGET) for c in P.CRIME], ["area_type"], min_rows=min_changes, x_name="crime")
+    return r.select("area_type", "crime", "r", "n")
+
+
 COHORT_TABLES = (
     "cohort_profile",
     "cohort_outcomes",

@@ -247,3 +247,19 @@ COHORT_MEMBERS_BY_YEAR_SQL = (
     "SELECT year, area_type, 'safest' AS cohort, CAST(up AS INTEGER) AS rank, name, score, n_rows FROM ordered WHERE up <= 10 "
     "UNION ALL SELECT year, area_type, 'most_dangerous', CAST(down AS INTEGER), name, score, n_rows FROM ordered WHERE down <= 10"
 )
+
+# Yearly changes of crime against yearly changes of college readiness, per area type.
+_CHANGING = (*P.CRIME, P.TARGET)
+CRIME_CHANGE_CORRELATIONS_SQL = (
+    "WITH " + LINKED_PANEL_CTE + ", m AS (SELECT school_code, subject, grade, subgroup, year, "
+    "regexp_replace(area_type, '^\\s+|\\s+$', '', 'g') AS area_type, " + ", ".join(DIGITS_SQL.format(c=c) + f" AS {c}" for c in _CHANGING)
+    + " FROM panel WHERE type = 'ALL'), y AS (SELECT school_code, subject, grade, subgroup, area_type, year, "
+    + ", ".join(f"avg({c}) AS {c}" for c in _CHANGING)
+    + " FROM m WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in (*_CHANGING, "year", "subject", "grade", "subgroup"))
+    + " GROUP BY ALL), d AS (SELECT a.area_type, " + ", ".join(f"a.{c} - b.{c} AS {c}" for c in _CHANGING)
+    + " FROM y a JOIN y b ON a.year = b.year + 1 AND "
+    + " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in ("school_code", "subject", "grade", "subgroup", "area_type")) + ") "
+    + " UNION ALL ".join(
+        f"SELECT area_type, '{c}' AS crime, {_r(c, P.TARGET)} AS r, count(*) AS n FROM d GROUP BY area_type HAVING count(*) >= 3" for c in P.CRIME
+    )
+)

@@ -4,6 +4,7 @@
   whose rows are cut or padded to the header's first 15 names (``parse_result_lines``).
 * A conformance report on their headers (``result_file_conformance``).
 * Semicolon text with a header, every field kept as text (``read_delimited_text``).
+* Folders of yearly CSV files whose headers differ (``read_yearly_csv``).
 * CSV that skips over-long lines and pads short ones (``read_csv_tolerant``).
 
 Raw result files arrive as a table of lines (file name, line number, text), so the
@@ -13,7 +14,9 @@ file, a side small enough for Spark to broadcast in most deliveries.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +24,7 @@ from pyspark.sql import types as T
 
 from cohortlens import presets as P
 from cohortlens.functions import year_from_name
+from cohortlens.sources.stores import list_children
 
 
 def header_names(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
@@ -218,3 +222,47 @@ def read_csv(
         for f in inferred.fields
     ]
     return r.schema(T.StructType(fields)).csv(paths)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, compressed or not, without reading the rest; None if it is empty."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def read_yearly_csv(
+    spark: SparkSession, folder: str, columns: Sequence[str] = P.RESULT_COLUMNS, suffixes: Sequence[str] = (".csv", ".csv.gz")
+) -> DataFrame:
+    """The CSV files of a folder as one table: ``year``, from each file's name, and ``columns`` as text.
+
+    Headers may differ: names are trimmed and columns found by name. A column that a file lacks is null,
+    and so is an empty field. Other values stay exact, line breaks and quotes included. Files with one
+    header are read by one scan. Files of other kinds and other columns are ignored.
+    """
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for name in sorted(list_children(spark, folder)):
+        if name.endswith(tuple(suffixes)) and not name.startswith(("_", ".")):
+            path = f"{folder.rstrip('/')}/{name}"
+            header = first_line(spark, path)
+            if header:
+                layouts.setdefault(tuple(c.strip() for c in next(csv.reader([header]))), []).append(path)
+    found = [
+        spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in names]))
+        .csv(paths, header=True, multiLine=True, escape='"')
+        .select(
+            year_from_name("_metadata.file_name").alias("year"),
+            *[(F.nullif(F.col(f"`{c}`"), F.lit("")) if c in names else F.lit(None).cast("string")).alias(c) for c in columns],
+        )
+        for names, paths in layouts.items()
+    ]
+    empty = spark.createDataFrame([], "year int, " + ", ".join(f"`{c}` string" for c in columns))
+    return reduce(DataFrame.unionByName, found, empty)
