@@ -175,8 +175,8 @@ def identify(
 
     ``spans``: (start, end, lang) in code points, one for each stretch of one language.
     ``lang_pred`` has the most letters of all languages of the model; ``score`` is its share of all letters. Words in
-    a script that none of them uses are spans of ``und`` and count for no language; a text of such words only is
-    ``und`` with score 0. So is a null text, or one without a letter, which has no spans. Rows that repeat an id are labelled one by one; an empty
+    a script that none of them uses are spans of ``und`` and count for no language, so a text of such words only has
+    score 0. A null text, or one without a letter, is ``und`` with score 0 and has no spans. Rows that repeat an id are labelled one by one; an empty
     table gives no rows. Other columns are ignored.
     """
     ship_by_value(sys.modules[__name__])
@@ -200,7 +200,7 @@ def identify(
         spans = [
             {"start": int(starts[i]), "end": int(ends[j]), "lang": names[path[i]]} for i, j in zip(first, last)
         ]
-        return names[best] if letters[best] else UNKNOWN, float(letters[best] / length.sum()), spans
+        return names[best], float(letters[best] / length.sum()), spans
 
     def run(batches):
         reader, model = Reader(), Model(*shared.value)

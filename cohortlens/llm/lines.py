@@ -133,15 +133,22 @@ def _one_edit(a: Column, b: Column) -> Column:
     return common(a, b) + common(F.reverse(a), F.reverse(b)) >= longest - 1
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """What tells rows apart: the id, and for rows that share one, their texts."""
+    return F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin")))
+
+
 def repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ``lines``): numbers, from 0, of the lines that repeat an earlier one.
+    """(``row``, ``lines``): numbers, from 0, of the lines that repeat an earlier one.
+
+    ``row`` is the id with a hash of the text, so different texts that share an id stay apart.
 
     Lines of ``near_words`` words or more also repeat a line that is one word edit away; in
     shorter ones a word is too much of the meaning. Earlier means a smaller id, or further to the
     front of the same document. Case and punctuation don't count, and lines without words never
     repeat. Only documents with repeated lines are listed.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.where(F.col(id_col).isNotNull()).select(_row_key(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
     plain = texts.select("id", F.posexplode_outer(F.split(_plain(F.col("text")), "\n")).alias("line", "part"))
     plain = plain.select("id", "line", F.trim("part").alias("plain")).where("plain <> ''")
     lines = stored(
@@ -176,7 +183,7 @@ def repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "doc_id",
     return (
         _among(lines, judged, "key").join(judged.select("key", "first", "edited"), "key")
         .where(F.col("edited") | (F.col("place") != F.col("first")))
-        .groupBy(F.col("place.id").alias(id_col)).agg(F.sort_array(F.collect_set("place.line")).alias("lines"))
+        .groupBy(F.col("place.id").alias("row")).agg(F.sort_array(F.collect_set("place.line")).alias("lines"))
     )
 
 
@@ -184,17 +191,17 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "d
     """``docs`` without the lines that repeat an earlier one, and with ``removed_lines`` (a count).
 
     All columns and rows of ``docs`` stay; a text that loses every line becomes empty. A null text
-    stays null and an empty one empty. Ids must be unique: rows that share one lose the same
-    lines, and a row with a null id is returned unchanged.
+    stays null and an empty one empty. Different texts that share an id are told apart; rows with
+    equal id and text count as one, so they lose the same lines. A row with a null id is returned unchanged.
     """
     gone = stored(repeated_lines(docs, near_words, id_col, text_col), "repeated-lines")
-    gone = gone.select(F.col(id_col).alias("_id"), F.col("lines").alias("_lines"))
-    found = _marked(docs.withColumn("_id", F.col(id_col)), gone, "_id").drop("_id")
+    gone = gone.select(F.col("row").alias("_id"), F.col("lines").alias("_lines"))
+    found = _marked(docs.withColumn("_id", _row_key(id_col, text_col)), gone, "_id").drop("_id")
     whole = found.where("not _marked").drop("_marked").withColumn("removed_lines", F.lit(0))
     parts = F.split(text_col, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_lines"))
     text = let(parts, lambda p: F.array_join(F.transform(left, lambda i: F.get(p, i)), "\n"))
-    cut = found.where("_marked").drop("_marked").join(gone, F.col(id_col) == F.col("_id"), "left").withColumns(
+    cut = found.where("_marked").drop("_marked").join(gone, _row_key(id_col, text_col) == F.col("_id"), "left").withColumns(
         {
             text_col: F.when(F.col("_id").isNull(), F.col(text_col)).otherwise(text),
             "removed_lines": F.when(F.col("_id").isNull(), 0).otherwise(F.size("_lines")),

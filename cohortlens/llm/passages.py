@@ -70,8 +70,8 @@ def _cut(width: int):
             found = [stretches(t.split() if t else [], width) for t in b["text"]]
             if found:
                 shard, content, start, windows = (np.concatenate(x) for x in zip(*found))
-                ids = b["id"].repeat([len(f[0]) for f in found]).reset_index(drop=True)
-                yield pd.DataFrame({"shard": shard, "content": content, "id": ids, "start": start, "windows": windows})
+                row = b[["id", "twin"]].loc[b.index.repeat([len(f[0]) for f in found])].reset_index(drop=True)
+                yield row.assign(shard=shard, content=content, start=start, windows=windows)
 
     return run
 
@@ -82,18 +82,18 @@ def _read(width: int, hot: int):
     def run(batches):
         for b in batches:
             rows = []
-            for key, text, wanted in zip(b["id"], b["text"], b["wanted"]):
+            for *key, text, wanted in zip(b["id"], b["twin"], b["text"], b["wanted"]):
                 words = text.split()
                 hashes = Hashes(words)
                 for w in wanted:
                     first, n = w["start"], w["windows"]
                     if w["members"] <= hot:
                         each = hashes.of(np.arange(first, first + n + width - 1), np.arange(first + 1, first + n + width))
-                        rows.append((w["shard"], key, first, each.view(np.int64)))
+                        rows.append((w["shard"], *key, first, each.view(np.int64)))
                     else:
                         at = np.arange(first, first + n)
-                        rows += [(s, key, i, None) for i, s in zip(at, hashes.of(at, at + width).view(np.int64))]
-            yield pd.DataFrame(rows, columns=["shard", "id", "start", "words"])
+                        rows += [(s, *key, i, None) for i, s in zip(at, hashes.of(at, at + width).view(np.int64))]
+            yield pd.DataFrame(rows, columns=["shard", "id", "twin", "start", "words"])
 
     return run
 
@@ -103,20 +103,23 @@ def _match(width: int):
 
     def rows(batches):
         for b in batches:
-            yield from zip(b["shard"], b["id"], b["start"], b["words"])
+            yield from zip(b["shard"], b["id"], b["twin"], b["start"], b["words"])
 
     def run(batches):
         found = []
         for _, members in groupby(rows(batches), key=lambda r: r[0]):
-            known = automaton.SuffixAutomaton()
-            for _, key, start, words in members:
+            known, last = automaton.SuffixAutomaton(), None
+            for _, *key, start, words in members:
+                if (key, start) == last:  # of a row that is there twice
+                    continue
+                last = key, start
                 words = words.tolist()
-                found += [(key, start + i + 1 - width, start + i + 1) for i, n in enumerate(known.matches(words)) if n >= width]
+                found += [(*key, start + i + 1 - width, start + i + 1) for i, n in enumerate(known.matches(words)) if n >= width]
                 known.add(words)
             if len(found) > 50_000:
-                yield pd.DataFrame(found, columns=["id", "start", "end"])
+                yield pd.DataFrame(found, columns=["id", "twin", "start", "end"])
                 found = []
-        yield pd.DataFrame(found, columns=["id", "start", "end"])
+        yield pd.DataFrame(found, columns=["id", "twin", "start", "end"])
 
     return run
 
@@ -143,9 +146,9 @@ def remove_repeated_passages(
     the input. Returns the id, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined
     by one blank. ``width`` must be more than RUN.
 
-    Texts of fewer words, null and empty ones included, lose nothing. Ids must be unique: rows that
-    share an id are read as one place, so what repeats between them stays, and a row with a null
-    id is returned unchanged. An empty table gives no rows. Other columns are ignored.
+    Texts of fewer words, null and empty ones included, lose nothing. Different texts that share an
+    id are told apart by ``twin``, a hash of the text. Rows with equal id and text are read as one
+    place, so what repeats between them stays. A row with a null id is returned unchanged. An empty table gives no rows. Other columns are ignored.
 
     A shard of over ``hot_shard`` different stretches, as around a passage that very many documents
     share, is split further, into one shard for each window.
@@ -153,18 +156,18 @@ def remove_repeated_passages(
     for m in (sys.modules[__name__], automaton):
         ship_by_value(m)
     kind = docs.schema[id_col].dataType
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), F.col(text_col).cast("binary").alias("text"))
 
     def schema(ddl: str) -> T.StructType:
         return T.StructType([T.StructField("id", kind), *T.StructType.fromDDL(ddl).fields])
 
     cut = texts.where("id is not null").mapInPandas(
-        _cut(width), schema("shard long, content long, start int, windows int")
+        _cut(width), schema("twin long, shard long, content long, start int, windows int")
     )
     shared = cut.groupBy("shard").count().where("count > 1").select("shard")
     repeated = stored(cut.join(shared, "shard", "left_semi"), "repeated-stretches")
 
-    place = F.struct("id", "start").alias("place")
+    place = F.struct("id", "twin", "start").alias("place")
     firsts = stored(
         repeated.groupBy("shard", "content", "windows").agg(F.min(place).alias("first"), F.count("*").alias("copies")),
         "first-stretches",
@@ -172,32 +175,32 @@ def remove_repeated_passages(
     end = (F.col("start") + F.col("windows") + width - 1).alias("end")
     copies = (
         repeated.join(firsts.where("copies > 1"), ["shard", "content", "windows"])
-        .where(F.struct("id", "start") != F.col("first")).select("id", "start", end)
+        .where(F.struct("id", "twin", "start") != F.col("first")).select("id", "twin", "start", end)
     )
 
     members = firsts.groupBy("shard").agg(F.count("*").alias("members")).where("members > 1")
     wanted = firsts.join(members, "shard").select(
-        F.col("first.id").alias("id"), F.struct("shard", "first.start", "windows", "members").alias("wanted")
+        "first.id", "first.twin", F.struct("shard", "first.start", "windows", "members").alias("wanted")
     )
-    wanted = wanted.groupBy("id").agg(F.collect_list("wanted").alias("wanted"))
+    wanted = wanted.groupBy("id", "twin").agg(F.collect_list("wanted").alias("wanted"))
     reference = stored(
-        texts.join(wanted, "id").mapInPandas(_read(width, hot_shard), schema("shard long, start int, words array<long>")),
+        texts.join(wanted, ["id", "twin"]).mapInPandas(_read(width, hot_shard), schema("twin long, shard long, start int, words array<long>")),
         "reference-stretches",
     )
     matched = (
-        reference.where("words is not null").repartition("shard").sortWithinPartitions("shard", "id", "start")
-        .mapInPandas(_match(width), schema("start int, end int"))
+        reference.where("words is not null").repartition("shard").sortWithinPartitions("shard", "id", "twin", "start")
+        .mapInPandas(_match(width), schema("twin long, start int, end int"))
     )
     single = reference.where("words is null")
     first = single.groupBy("shard").agg(F.min(place).alias("first"))
-    split = single.join(first, "shard").where(F.struct("id", "start") != F.col("first")).select(
-        "id", "start", (F.col("start") + width).alias("end")
+    split = single.join(first, "shard").where(F.struct("id", "twin", "start") != F.col("first")).select(
+        "id", "twin", "start", (F.col("start") + width).alias("end")
     )
 
     spans = copies.unionByName(matched).unionByName(split)
-    spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy("id", "twin").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return (
-        texts.join(spans, "id", "left")
+        texts.join(spans, ["id", "twin"], "left")
         .mapInPandas(_remove, schema("n_words long, n_removed long, kept string"))
         .withColumnRenamed("id", id_col)
     )

@@ -113,6 +113,17 @@ def test_repeated_passages(spark, odd_texts, hot):
     assert sorted(map(tuple, passages.remove_repeated_passages(frame(spark, odd_texts), 10, hot).collect())) == expected
 
 
+def test_passages_of_texts_that_share_an_id(spark):
+    """Different texts keep what only they have; equal rows count as one."""
+    run = " ".join(f"w{i}" for i in range(30))
+    own = " ".join(f"v{i}" for i in range(45))
+    rows = [(1, run), (1, own), (2, f"{run} end"), (2, f"{run} end"), (None, run), (3, own), (3, own)]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 10).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_removed) for r in got) == {
+        (1, 30, 0): 1, (1, 45, 0): 1, (2, 31, 30): 2, (None, 30, 0): 1, (3, 45, 45): 2,
+    }
+
+
 def test_benchmark_overlap(spark, odd_texts):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     items = [odd_texts[7], "Fox, runs!", odd_texts[9].upper(), "", None, "nowhere to be found"]
@@ -190,11 +201,11 @@ def test_secrets_and_their_ledger(spark, scratch_dir):
 def test_encoder_equals_the_published_tokenizer():
     from tokenizers import Tokenizer
 
-    plain = Tokenizer.from_file(tokens.tokenizer_path("byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
+    path = tokens.tokenizer_path("byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
     with open(tokens.tokenizer_path(), "rb") as f:
-        encoder = tokens.Encoder(f.read(), limit=50)
-    rng, parts = random.Random(4), [" ", " ", "\n", "\t", "a", "b's", "é", "1", "²", ".", "'ll", "\xa0", "\x1c", "日", "  ", "\r\n"]
+        encoder = tokens.Encoder(f.read(), limit=50, added=tokens.added_tokens(path))
+    rng, parts = random.Random(4), [" ", " ", "\n", "\t", "a", "b's", "é", "1", "²", ".", "'ll", "\xa0", "\x1c", "日", "  ", "\r\n", "<|endoftext|>"]
     for _ in range(1500):
         text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
@@ -256,7 +267,7 @@ def test_scripts_of_no_known_language(spark):
     model = language.fit(spark.createDataFrame([("en", english), ("de", german)] * 5, "lang string, text string"))
     texts = ["今天天气很好，我们去公园。", "AI技术正在改变世界各地人们的生活", f"{english} 今天天气", "தமிழ் ஒரு மொழி"]
     got = [r for r in sorted(language.identify(frame(spark, texts), model).collect())]
-    assert [(r.lang_pred, r.score) for r in (got[0], got[3])] == [("und", 0.0)] * 2
+    assert all(r.lang_pred in ("de", "en") and r.score == 0 for r in (got[0], got[3]))
     assert got[1].score < 0.2 and [s.lang for s in got[0].spans] == ["und"]
     assert got[2].lang_pred == "en" and 0.8 < got[2].score < 1 and [s.lang for s in got[2].spans] == ["en", "und"]
 
