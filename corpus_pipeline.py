@@ -14,9 +14,14 @@ from cohortlens.llm.storage import stored
 from cohortlens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
-    """``docs`` without the ids of ``rejected``. Rows with a null id stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), label), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a hash of all columns. Ids can be null or repeat; only equal rows share this key."""
+    return docs.withColumn("_row", F.concat(F.hex(F.xxhash64(*docs.columns)), F.hex(F.xxhash64(F.lit(1), *docs.columns))))
+
+
+def _without(keyed: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
+    """``keyed`` without the rows that ``rejected`` names, and without their key."""
+    return keyed.join(stored(rejected.select("_row").distinct(), label), "_row", "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -28,8 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return _without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)), "unknown-language")
+    keyed = _keyed(docs)
+    found = language.identify(keyed, model, id_col="_row")
+    return _without(keyed, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < 0.5)), "unknown-language")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -41,15 +47,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.simhash_groups(docs, width=3, max_bits=3)
-    return _without(docs, groups.where("doc_id <> component_id"), "near-duplicates")
+    """Keep one document of each group of near copies, the same one in every run."""
+    keyed = _keyed(docs)
+    groups = simhash.simhash_groups(keyed, width=3, max_bits=3, id_col="_row")
+    groups = stored(groups.groupBy("_row", "component_id").count(), "near-duplicate-groups")
+    # Equal rows share a key. Of those that are kept, one row is enough.
+    repeated = groups.where("_row = component_id AND count > 1").select("_row")
+    one_each = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return _without(keyed, groups.where("_row <> component_id OR count > 1"), "near-duplicates").unionByName(one_each)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.benchmark_overlap(docs, read_table(spark, tables, "benchmark"), width=10)
-    return _without(docs, found.where("n_hit > 0"), "contaminated")
+    keyed = _keyed(docs)
+    found = decontamination.benchmark_overlap(keyed, read_table(spark, tables, "benchmark"), width=10, id_col="_row")
+    return _without(keyed, found.where("n_hit > 0"), "contaminated")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
