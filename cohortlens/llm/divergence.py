@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +31,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 WHOLE = 1_000_000_000
 
 #: Rows of counts that a task holds before it hands them on.
-_HELD = 1_000_000
+_HELD = 500_000
 
 _GROUP = ["chunk", "lang", "source"]
 
@@ -86,7 +88,7 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """(``lang``, ``source``, ``term``, ``n``): how often each kept term occurs in each source.
+    """(``lang``, ``term``, ``used``): each kept term with its sources and how often it occurs there.
 
     Terms are runs of letters, with A-Z in lower case. A language keeps those in at least three of
     its documents. ``docs`` are as for ``chunk_counts``.
@@ -106,9 +108,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     )
     others = F.expr("(least + greatest) * total - squares - 2 * chunks * least * greatest > 0")
     documents = F.when((F.col("docs") >= 3) | others, 3).when(F.col("least") < F.col("greatest"), 2).otherwise(1)
-    in_lang = F.sum("documents").over(Window.partitionBy("lang", "term"))
-    kept = by_source.withColumn("documents", documents).withColumn("in_lang", in_lang).where("in_lang >= 3")
-    return kept.select("lang", "source", "term", "n")
+    in_lang = by_source.groupBy("lang", "term").agg(F.sum(documents).alias("documents"), F.collect_list(F.struct("source", "n")).alias("used"))
+    return in_lang.where("documents >= 3").select("lang", "term", "used")
 
 
 def _share(n: str, total: str) -> Column:
@@ -121,33 +122,50 @@ def _distance(p: str, q: str) -> str:
     return f"({p} - {q}) * ({p} - {q}) div {q}"
 
 
+def shares(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """As ``_share``, in steps that stay exact for totals up to 10^15."""
+    whole, rest = np.divmod(n + 1, total)
+    for _ in range(3):
+        more, rest = np.divmod(rest * 1000, total)
+        whole = whole * 1000 + more
+    return whole + 1
+
+
 def _pair_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
     """(``lang``, ``source``, ``item``, ``value``): distance of each source from each other one, over all terms.
 
-    A source gives all terms that it lacks the same share. So every pair starts as if both lacked all
-    terms. Terms that one of them has, counted by their share, correct that; then those that both have.
+    Every task adds up a table of all pairs of sources for each language, of the size of the result.
     """
-    other = groups.select("lang", F.col("source").alias("item"), F.col("none").alias("item_none"))
-    pairs = groups.join(other, "lang").where("source <> item")
-    neither = _distance("none", "item_none")
-    start = pairs.selectExpr("lang", "source", "item", f"terms * ({neither}) AS value")
-
-    shares = counts.groupBy("lang", "source", "share").agg(F.count("*").alias("n"))
-    has = shares.join(pairs, ["lang", "source"]).selectExpr(
-        "lang", "source", "item", f"n * ({_distance('share', 'item_none')} - {neither}) AS value"
-    )
-    item_has = shares.withColumnRenamed("source", "item").join(pairs, ["lang", "item"]).selectExpr(
-        "lang", "source", "item", f"n * ({_distance('none', 'share')} - {neither}) AS value"
-    )
-
-    with_none = counts.join(groups.select("lang", "source", "none"), ["lang", "source"])
-    item = with_none.select("lang", "term", F.col("source").alias("item"), F.col("share").alias("item_share"), F.col("none").alias("item_none"))
-    both = with_none.join(item, ["lang", "term"]).where("source <> item").selectExpr(
-        "lang", "source", "item",
-        f"{_distance('share', 'item_share')} - {_distance('share', 'item_none')} - {_distance('none', 'item_share')} + {neither} AS value",
-    )
-    parts = start.unionByName(has).unionByName(item_has).unionByName(both)
-    return parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    sizes: dict[str, dict[str, int]] = {}
+    for lang, source, size in sorted(groups.selectExpr("lang", "source", "greatest(total + terms, 1)").collect()):
+        sizes.setdefault(lang, {})[source] = size
+    shared = groups.sparkSession.sparkContext.broadcast(sizes)
+
+    def add_up(batches):
+        sizes, sums = shared.value, {}
+        for b in batches:
+            for lang, used in b.groupby("lang")["used"]:
+                number = {source: i for i, source in enumerate(sizes[lang])}
+                total = np.array(list(sizes[lang].values()))
+                distances = sums.setdefault(lang, np.zeros((len(total), len(total)), np.int64))
+                for at in range(0, len(used), 1000):
+                    part = used.iloc[at : at + 1000]
+                    n = np.zeros((len(part), len(total)), np.int64)
+                    for row, sources in zip(n, part):
+                        for u in sources:
+                            row[number[u["source"]]] = u["n"]
+                    p = shares(n, total)
+                    for i, own in enumerate(p.T):
+                        distances[i] += ((own[:, None] - p) ** 2 // p).sum(0)
+        for lang, distances in sums.items():
+            names = list(sizes[lang])
+            for source, values in zip(names, distances):
+                yield pd.DataFrame({"lang": lang, "source": source, "item": names, "value": values})
+
+    added = counts.select("lang", "used").mapInPandas(add_up, "lang string, source string, item string, value long")
+    # Languages without a kept term have their pairs too.
+    pairs = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").withColumn("value", F.lit(0).cast("long"))
+    return added.unionByName(pairs).where("source <> item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(
@@ -167,19 +185,17 @@ def source_divergence(
     names = {"lang": lang_col, "source": source_col, "text": text_col}
     plain = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for n, c in names.items()], F.monotonically_increasing_id().alias("row"))
     counts = stored(term_counts(plain), "kept-terms")
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    sizes = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    in_sources = counts.select("lang", "term", F.aggregate("used", F.lit(0).cast("long"), lambda a, u: a + u["n"]).alias("lang_n"), F.inline("used"))
+    sizes = counts.groupBy("lang").agg(F.count("*").alias("terms"))
+    totals = in_sources.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = plain.select("lang", "source").distinct().join(sizes, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
-    # One row for each source. Without any term the share is never used.
-    groups = stored(groups.withColumn("none", _share("0", "greatest(total + terms, 1)")), "source-sizes")
-
-    shared = counts.join(groups, ["lang", "source"]).withColumn("share", _share("n", "(total + terms)"))
-    pairs = _pair_distances(shared.select("lang", "source", "term", "share"), groups)
-    usual = in_lang.join(sizes, "lang").select("lang", "term", _share("lang_n", "(lang_total + terms)").alias("usual"))
-    terms = shared.join(usual, ["lang", "term"]).where("share > usual").selectExpr(
-        "lang", "source", "term AS item", f"{_distance('share', 'usual')} AS value"
-    )
+    in_lang = F.sum("total").over(Window.partitionBy("lang"))
+    groups = stored(groups.withColumn("lang_total", in_lang), "source-sizes")  # one row for each source
+
+    pairs = _pair_distances(counts, groups)
+    terms = in_sources.join(groups, ["lang", "source"]).withColumns(
+        {"share": _share("n", "(total + terms)"), "usual": _share("lang_n", "(lang_total + terms)")}
+    ).where("share > usual").selectExpr("lang", "source", "term AS item", f"{_distance('share', 'usual')} AS value")
 
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     columns = "lang", "source", "part", "item", "value", "rank"

@@ -144,7 +144,7 @@ def test_source_divergence(spark):
 def test_shares_of_very_many_words_are_exact(spark):
     n = 10**13
     got = spark.range(1).select(divergence._share(f"{n}L", f"{3 * n}L")).first()[0]
-    assert got == 1 + 10**9 * (n + 1) // (3 * n)
+    assert got == 1 + 10**9 * (n + 1) // (3 * n) == divergence.shares(np.array([n]), np.array([3 * n]))[0]
 
 
 # --- toxicity -----------------------------------------------------------------------------------------
