@@ -31,20 +31,26 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 WHOLE = 1_000_000_000
 
 #: Rows of counts that a task holds before it hands them on.
-_HELD = 500_000
+_HELD = 400_000
 
-_GROUP = ["chunk", "lang", "source"]
+_GROUP = ["chunk", "place"]
 
 
 def _merged(tables: list[pa.Table]) -> pa.Table:
-    """Counts of the same chunk, language and source added up."""
+    """Counts of the same chunk and place added up."""
     ways = [("n", "sum"), ("docs", "sum"), ("first", "min"), ("last", "max")]
     found = pa.concat_tables(tables).group_by(_GROUP, use_threads=False).aggregate(ways)
     return found.select(_GROUP + ["_".join(w) for w in ways]).rename_columns(_GROUP + [c for c, _ in ways])
 
 
+def _rows(counts: pa.Table):
+    """Batches to hand on. A chunk of one document has no ``last``, which takes less room in a shuffle."""
+    last = pc.if_else(pc.equal(counts["docs"], 1), pa.scalar(None, pa.int64()), counts["last"])
+    return counts.set_column(counts.column_names.index("last"), "last", last).to_batches(max_chunksize=100_000)
+
+
 def _count_chunks(batches):
-    """Counts of each chunk in each language and source: occurrences, documents, first and last document."""
+    """Counts of each chunk in each place: occurrences, documents, first and last document."""
     held, n = [], 0
     for b in batches:
         for at in range(0, b.num_rows, 1000):
@@ -55,7 +61,7 @@ def _count_chunks(batches):
             in_texts = words.group_by(["at", "chunk"], use_threads=False).aggregate([([], "count_all")])
             row = docs["row"].take(in_texts["at"].combine_chunks())
             found = pa.table({
-                "chunk": in_texts["chunk"], **{c: docs[c].take(in_texts["at"].combine_chunks()) for c in ("lang", "source")},
+                "chunk": in_texts["chunk"], "place": docs["place"].take(in_texts["at"].combine_chunks()),
                 "n": in_texts["count_all"], "docs": pa.repeat(1, len(row)), "first": row, "last": row,
             })
             held.append(_merged([found]))
@@ -64,34 +70,34 @@ def _count_chunks(batches):
                 held = [_merged(held)]
                 n = len(held[0])
                 if n > _HELD:
-                    yield from held.pop().to_batches(max_chunksize=100_000)
+                    yield from _rows(held.pop())
                     n = 0
     if held:
-        yield from _merged(held).to_batches(max_chunksize=100_000)
+        yield from _rows(_merged(held))
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """One row for each distinct ``chunk``, with ``used``: its counts in each language and source.
+    """One row for each distinct ``chunk``, with ``used``: its counts in each place.
 
-    ``docs`` have ``lang``, ``source``, ``text`` and a ``row`` number, none of them null. The counts are
+    ``docs`` have ``place`` (the number of their language and source), ``text`` and a ``row`` number, none of them null. The counts are
     ``n`` (occurrences), ``docs`` (documents) and the ``first`` and ``last`` of their row numbers.
     """
     ship_by_value(sys.modules[__name__])
-    counted = docs.select("lang", "source", "text", "row").mapInArrow(
-        _count_chunks, "chunk string, lang string, source string, n long, docs long, first long, last long"
+    counted = docs.select("place", "text", "row").mapInArrow(
+        _count_chunks, "chunk string, place int, n long, docs long, first long, last long"
     )
     # Dealt out by chunk alone, so both steps of grouping find their rows in place.
     in_groups = counted.repartition("chunk").groupBy(*_GROUP).agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last")
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max(F.coalesce("last", "first")).alias("last")
     )
-    return in_groups.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs", "first", "last")).alias("used"))
+    return in_groups.groupBy("chunk").agg(F.collect_list(F.struct("place", "n", "docs", "first", "last")).alias("used"))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
+def term_counts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """(``lang``, ``term``, ``used``): each kept term with its sources and how often it occurs there.
 
     Terms are runs of letters, with A-Z in lower case. A language keeps those in at least three of
-    its documents. ``docs`` are as for ``chunk_counts``.
+    its documents. ``docs`` are as for ``chunk_counts``; ``places`` has the ``lang`` and ``source`` of each.
     """
     found = F.regexp_extract_all(ascii_lower(F.col("chunk")), F.lit(TERM), F.lit(0))
     occurring = chunk_counts(docs).select("used", F.explode(found).alias("term")).select("term", F.inline("used"))
@@ -100,7 +106,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
     # documents each, which ``first`` and ``last`` name. All of these are the least or the greatest one
     # exactly if (number - least) * (greatest - number) adds up to 0 over all of them.
     number = {c: F.when(F.col("docs") < 3, F.col(c)).cast("decimal(19,0)") for c in ("first", "last")}
-    by_source = occurring.groupBy("lang", "source", "term").agg(
+    by_place = occurring.groupBy("place", "term").agg(
         F.sum("n").alias("n"), F.max("docs").alias("docs"), F.count("*").alias("chunks"),
         F.min("first").cast("decimal(19,0)").alias("least"), F.max("last").cast("decimal(19,0)").alias("greatest"),
         F.sum(number["first"] + number["last"]).alias("total"),
@@ -108,7 +114,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
     )
     others = F.expr("(least + greatest) * total - squares - 2 * chunks * least * greatest > 0")
     documents = F.when((F.col("docs") >= 3) | others, 3).when(F.col("least") < F.col("greatest"), 2).otherwise(1)
-    in_lang = by_source.groupBy("lang", "term").agg(F.sum(documents).alias("documents"), F.collect_list(F.struct("source", "n")).alias("used"))
+    in_lang = by_place.join(F.broadcast(places), "place").groupBy("lang", "term").agg(F.sum(documents).alias("documents"), F.collect_list(F.struct("source", "n")).alias("used"))
     return in_lang.where("documents >= 3").select("lang", "term", "used")
 
 
@@ -184,11 +190,14 @@ def source_divergence(
     """
     names = {"lang": lang_col, "source": source_col, "text": text_col}
     plain = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for n, c in names.items()], F.monotonically_increasing_id().alias("row"))
-    counts = stored(term_counts(plain), "kept-terms")
+    # One row for each source. Its number stands for it in the counts.
+    found = sorted(plain.select("lang", "source").distinct().collect())
+    places = docs.sparkSession.createDataFrame([(i, *p) for i, p in enumerate(found)], "place int, lang string, source string")
+    counts = stored(term_counts(plain.join(F.broadcast(places), ["lang", "source"]), places), "kept-terms")
     in_sources = counts.select("lang", "term", F.aggregate("used", F.lit(0).cast("long"), lambda a, u: a + u["n"]).alias("lang_n"), F.inline("used"))
     sizes = counts.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = in_sources.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = plain.select("lang", "source").distinct().join(sizes, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
+    groups = places.drop("place").join(sizes, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
     in_lang = F.sum("total").over(Window.partitionBy("lang"))
     groups = stored(groups.withColumn("lang_total", in_lang), "source-sizes")  # one row for each source
 
