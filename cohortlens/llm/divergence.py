@@ -53,6 +53,7 @@ def _count_chunks(batches):
     """Counts of each chunk in each place: occurrences, documents, first and last document."""
     held, n = [], 0
     for b in batches:
+        b = b.take(pc.sort_indices(b["place"]))  # texts of one place together, so their counts are handed on once
         for at in range(0, b.num_rows, 1000):
             docs = b.slice(at, 1000)
             parts = pc.ascii_split_whitespace(docs["text"])
@@ -106,7 +107,8 @@ def term_counts(docs: DataFrame, places: DataFrame) -> DataFrame:
     # documents each, which ``first`` and ``last`` name. All of these are the least or the greatest one
     # exactly if (number - least) * (greatest - number) adds up to 0 over all of them.
     number = {c: F.when(F.col("docs") < 3, F.col(c)).cast("decimal(19,0)") for c in ("first", "last")}
-    by_place = occurring.groupBy("place", "term").agg(
+    # Dealt out by term alone: chunks that share one are few, and both steps of grouping find their rows in place.
+    by_place = occurring.repartition("term").groupBy("place", "term").agg(
         F.sum("n").alias("n"), F.max("docs").alias("docs"), F.count("*").alias("chunks"),
         F.min("first").cast("decimal(19,0)").alias("least"), F.max("last").cast("decimal(19,0)").alias("greatest"),
         F.sum(number["first"] + number["last"]).alias("total"),
