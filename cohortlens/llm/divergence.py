@@ -31,7 +31,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 WHOLE = 1_000_000_000
 
 #: Rows of counts that a task holds before it hands them on.
-_HELD = 400_000
+_HELD = 150_000
 
 _GROUP = ["chunk", "place"]
 
@@ -54,8 +54,8 @@ def _count_chunks(batches):
     held, n = [], 0
     for b in batches:
         b = b.take(pc.sort_indices(b["place"]))  # texts of one place together, so their counts are handed on once
-        for at in range(0, b.num_rows, 1000):
-            docs = b.slice(at, 1000)
+        for at in range(0, b.num_rows, 500):
+            docs = b.slice(at, 500)
             parts = pc.ascii_split_whitespace(docs["text"])
             words = pa.table({"at": pc.list_parent_indices(parts), "chunk": pc.list_flatten(parts)})
             words = words.filter(pc.not_equal(words["chunk"], ""))
