@@ -63,7 +63,7 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines and texts of all documents that are like a known licence notice."""
+    """Licence notices in all documents, also those wrapped or among other sentences."""
     return licenses.license_notices(read_table(spark, tables, "documents"))
 
 
