@@ -24,6 +24,7 @@ from cohortlens.model.artifacts import artifact_summary, load_artifacts, save_ar
 from cohortlens.model.training import TrainConfig, TrainedModel
 from cohortlens.operators.linkage import directory_ratio_long as _directory_ratio_long
 from cohortlens.plans import audits as A
+from cohortlens.plans import comparisons as C
 from cohortlens.plans import predictions as PR
 from cohortlens.plans import scenarios as SC
 from cohortlens.plans import reports as R
@@ -398,6 +399,31 @@ def predict_with_saved(spark: SparkSession, tables_dir: str, folder: str) -> Dat
     return ModelWorkflow.from_artifacts(spark, type_panel(_panel(spark, tables_dir)), saved).predict(saved.weights)
 
 
+# --- comparisons ----------------------------------------------------------------------------
+
+
+def county_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """School results of each county and year beside the county's own crime counts."""
+    t = Tables(spark, tables_dir)
+    return C.county_year_summary(_current_rows(t.assessments), t.school_directory, t.area_crime)
+
+
+def model_vs_last_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per grade: are the stored predictions better than last year's results?"""
+    return C.model_vs_last_year(_current(spark, tables_dir), _current_rows(Tables(spark, tables_dir).assessments))
+
+
+def subgroup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and subgroup: the gap to all students, and whether it goes with local crime."""
+    return C.subgroup_gaps(_panel(spark, tables_dir))
+
+
+def complete_school_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The county of every school name, from the directory or else from the text generator."""
+    t = Tables(spark, tables_dir)
+    return C.complete_school_counties(t.assessments, t.school_directory, t.county_replies)
+
+
 # --- stored predictions ---------------------------------------------------------------------
 
 

@@ -65,7 +65,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return round(round(v, 9), 6) + 0.0  # values like 0.0000005 round alike despite their last bits
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist"):
