@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.storage import stored
+from cohortlens.llm.storage import Workspace, stored
 from cohortlens.llm.wording import PUNCTUATION, let
 
 #: Rows of 64 bits in each filter, which is broadcast.
@@ -104,7 +104,7 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     return sums.select(F.struct("id", "line").alias("place"), at.alias("at"), F.xxhash64(*without, left).alias("variant"))
 
 
-def _earlier_neighbours(variants: DataFrame) -> DataFrame:
+def _earlier_neighbours(variants: DataFrame, space: Workspace) -> DataFrame:
     """Pairs (``place``, ``earlier``) that have an equal variant in a way that one edit explains.
 
     Both lines lack a word at the same position (then the earliest such line is enough), or one of
@@ -112,8 +112,8 @@ def _earlier_neighbours(variants: DataFrame) -> DataFrame:
     """
     member = F.xxhash64("place")
     shared = variants.groupBy("variant").agg(F.min(member).alias("a"), F.max(member).alias("b")).where("a < b").select("variant")
-    shared = stored(shared, "shared-variants")
-    met = stored(_among(variants, shared, "variant").join(shared, "variant", "left_semi"), "met-variants")
+    shared = space.stored(shared, "shared-variants")
+    met = space.stored(_among(variants, shared, "variant").join(shared, "variant", "left_semi"), "met-variants")
     earliest = met.groupBy("variant", "at").agg(F.min("place").alias("earlier"))
     replaced = met.join(earliest, ["variant", "at"]).where("place > earlier").select("place", "earlier")
     whole = met.where("at = -1").select("variant", F.col("place").alias("other"))
@@ -148,36 +148,42 @@ def repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "doc_id",
     front of the same document. Case and punctuation don't count, and lines without words never
     repeat. Only documents with repeated lines are listed.
     """
+    with Workspace() as space:
+        return stored(_search(docs, near_words, id_col, text_col, space), "repeated-lines")
+
+
+def _search(docs: DataFrame, near_words: int, id_col: str, text_col: str, space: Workspace) -> DataFrame:
+    """See ``repeated_lines``. The result reads the tables of ``space``."""
     texts = docs.where(F.col(id_col).isNotNull()).select(_row_key(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
     plain = texts.select("id", F.posexplode_outer(F.split(_plain(F.col("text")), "\n")).alias("line", "part"))
     plain = plain.select("id", "line", F.trim("part").alias("plain")).where("plain <> ''")
-    lines = stored(
+    lines = space.stored(
         _with_halves(plain, near_words).select(
             F.struct("id", "line").alias("place"),
             F.unhex(F.md5(F.col("plain").cast("binary"))).alias("key"), "halves",
         ),
         "lines",
     )
-    firsts = stored(
+    firsts = space.stored(
         lines.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")),
         "first-lines",
     )
 
     halves = firsts.select("first.id", "first.line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    shared = stored(shared, "shared-halves")
+    shared = space.stored(shared, "shared-halves")
     alike = _among(halves, shared, "half").join(shared, "half", "left_semi")
-    alike = stored(alike.select("id", "line").distinct(), "similar-places")
+    alike = space.stored(alike.select("id", "line").distinct(), "similar-places")
     parts = texts.select("id", F.posexplode_outer(F.split("text", "\n")).alias("line", "part"))
     similar = _among(parts, alike, "id", "line").join(alike, ["id", "line"]).select("id", "line", F.split(F.trim(_plain(F.col("part"))), " ").alias("words"))
-    similar = stored(similar, "similar-lines")
-    pairs = stored(_earlier_neighbours(stored(_neighbourhood(similar), "variants")), "similar-pairs")
+    similar = space.stored(similar, "similar-lines")
+    pairs = space.stored(_earlier_neighbours(space.stored(_neighbourhood(similar), "variants"), space), "similar-pairs")
     edited = (
         pairs.join(similar.select(F.struct("id", "line").alias("place"), F.col("words").alias("a")), "place")
         .join(similar.select(F.struct("id", "line").alias("earlier"), F.col("words").alias("b")), "earlier")
         .where(_one_edit(F.col("a"), F.col("b"))).select(F.col("place").alias("first"), F.lit(True).alias("edited")).distinct()
     )
-    judged = stored(
+    judged = space.stored(
         firsts.select("key", "first", "copies").join(edited, "first", "left").where("copies > 1 or edited"), "judged-lines"
     )
     return (
@@ -194,7 +200,7 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8, id_col: str = "d
     stays null and an empty one empty. Different texts that share an id are told apart; rows with
     equal id and text count as one, so they lose the same lines. A row with a null id is returned unchanged.
     """
-    gone = stored(repeated_lines(docs, near_words, id_col, text_col), "repeated-lines")
+    gone = repeated_lines(docs, near_words, id_col, text_col)
     gone = gone.select(F.col("row").alias("_id"), F.col("lines").alias("_lines"))
     found = _marked(docs.withColumn("_id", _row_key(id_col, text_col)), gone, "_id").drop("_id")
     whole = found.where("not _marked").drop("_marked").withColumn("removed_lines", F.lit(0))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.session import checkpoint_root
 
@@ -23,3 +23,29 @@ def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables that are deleted when the ``with`` block ends.
+
+    What the block returns must be stored outside it, as later reads would miss these tables.
+    """
+
+    def __init__(self) -> None:
+        self._written: list[tuple[SparkSession, str]] = []
+
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        """Like ``stored``, for the time of the block."""
+        path = fresh_path(df.sparkSession, label)
+        df.write.parquet(path)
+        self._written.append((df.sparkSession, path))
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for spark, path in self._written:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written.clear()
