@@ -71,3 +71,35 @@ def test_same_seed_same_model_and_resume_equals_uninterrupted(spark, scratch_dir
                                                            save_every=20, state_dir=state))
     assert all(np.allclose(a.params[k], c.params[k], rtol=1e-12, atol=1e-14) for k in a.params)
     assert [e for e, _ in c.history] == [1, 11, 21]
+
+
+def _waves(spark, n):
+    """``n`` sequences made up for the test."""
+    return spark.range(n).selectExpr(
+        "cast(id as string) AS school_code", "transform(sequence(0, 2), s -> transform(sequence(0, 12), i -> sin(id * 13 + s * 7 + i))) AS x",
+        "cos(id) AS y",
+    )
+
+
+def test_a_small_set_trains_without_a_job_for_each_epoch(spark):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("few-jobs", "training")
+    try:
+        one = T.train(spark, _waves(spark, 40), cfg=T.TrainConfig(hidden=8, epochs=60, record_every=20))
+        assert len(tracker.getJobIdsForGroup("few-jobs")) < 30
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    four = T.train(spark, _waves(spark, 40), cfg=T.TrainConfig(hidden=8, epochs=60, record_every=20, rows_per_partition=10))
+    assert [e for e, _ in one.history] == [e for e, _ in four.history] == [1, 21, 41]
+    assert all(np.allclose(one.params[k], four.params[k], rtol=1e-6, atol=1e-8) for k in one.params)
+
+
+def test_single_precision_gives_nearly_the_same_gradient():
+    rng = np.random.default_rng(1)
+    block = np.arange(700), rng.normal(size=(700, 3, 13)), rng.normal(size=700)  # more than one chunk
+    shapes = lstm.param_shapes(13, 8, 2)
+    theta = lstm.flatten(lstm.init_params(13, 8, 2, 0), [n for n, _ in shapes])
+    g64, s64, n64 = T._gradient(block, theta, shapes, 1, 0, 0.2, "float64")
+    g32, s32, n32 = T._gradient(block, theta, shapes, 1, 0, 0.2, "float32")
+    assert n64 == n32 == 700 and abs(s64 - s32) < 1e-4 * s64
+    assert g32.dtype == np.float64 and np.abs(g64 - g32).max() < 1e-4 * np.abs(g64).max()
