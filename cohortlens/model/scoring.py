@@ -45,7 +45,7 @@ def score(
     out_col: str = "predicted_norm",
 ) -> DataFrame:
     """``keep_cols`` plus the model output for the sequences in ``x_col`` (array<array<double>>)."""
-    return _scored(spark, df, params, keep_cols, x_col, T.StructField(out_col, T.DoubleType()), lambda p, x: lstm.forward(p, x)[0])
+    return _scored(spark, df, params, keep_cols, x_col, T.StructField(out_col, T.DoubleType()), lstm.predict)
 
 
 def without_each_input(params: dict, x: np.ndarray) -> list[np.ndarray]:
@@ -53,7 +53,7 @@ def without_each_input(params: dict, x: np.ndarray) -> list[np.ndarray]:
     n, _, width = x.shape
     copies = np.repeat(x[:, None], width + 1, axis=1)
     copies[:, np.arange(1, width + 1), :, np.arange(width)] = 0.0
-    return list(lstm.forward(params, copies.reshape(-1, *x.shape[1:]))[0].reshape(n, width + 1))
+    return list(lstm.predict(params, copies.reshape(-1, *x.shape[1:])).reshape(n, width + 1))
 
 
 def score_without_each_input(

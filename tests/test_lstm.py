@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
 from cohortlens.model import lstm
+from cohortlens.model.scoring import without_each_input
 
 
 def test_single_unit_value():
@@ -49,3 +52,17 @@ def test_dropout_masks_depend_only_on_keys():
     assert 0.7 < full.mean() < 0.9
     other_epoch = lstm.dropout_keep(keys, 0, 6, 0, 3, 64, 0.2)
     assert (other_epoch != full).any()
+
+
+def test_predictions_of_a_large_batch_take_little_memory():
+    params = lstm.init_params(13, 64, 2, 0)
+    x = np.random.default_rng(2).normal(size=(3000, 1, 13))
+    expected = lstm.forward(params, x)[0]
+    tracemalloc.start()
+    found = lstm.predict(params, x)
+    altered = without_each_input(params, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found, expected, rtol=1e-12, atol=1e-14)
+    assert np.allclose([v[0] for v in altered], expected, rtol=1e-12, atol=1e-14)
+    assert peak < 40e6
