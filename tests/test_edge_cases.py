@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from cohortlens.plans import reports as R
 from cohortlens.plans.modeling import error_metrics
 from cohortlens.plans.panel import build_panel
 from cohortlens.plans.predictions import filter_predictions
+from cohortlens.plans.results import current_result_rows
+from cohortlens.sources.tables import Tables
 from cohortlens.sources.text_files import parse_result_lines, result_file_conformance
 
 ASSESS_SCHEMA = ", ".join(
@@ -246,3 +250,29 @@ def test_long_quoted_value_is_counted(spark):
 
     line = '"' + 'a,""b' * 8000 + '",x'
     assert spark.createDataFrame([(line,)], "v string").select(csv_field_count("v")).first()[0] == 2
+
+
+def _planned(spark, make) -> str:
+    """The physical plan of ``make()`` as it is for tables too large to broadcast."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in large}
+    try:
+        for k, v in large.items():
+            spark.conf.set(k, v)
+        return make()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_panel_joins_result_rows_once(spark):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    plan = _planned(spark, lambda: build_panel(t.assessments, t.school_directory, t.area_crime, t.area_aliases))
+    joins = re.findall(r"SortMergeJoin \[(.*?)\]", plan)
+    assert any(key.startswith("name#") for key in joins)
+    assert not any("year#" in key for key in joins)  # crime rows are not joined to result rows
+
+
+def test_current_rows_are_not_carried_twice(spark):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert "max_by" not in _planned(spark, lambda: current_result_rows(t.assessments))
