@@ -65,7 +65,7 @@ def _marked(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     return found.withColumn("_marked", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_row", "_bits")
 
 
-def _among(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+def among(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     """The marked ``rows``: all whose columns ``on`` occur in ``wanted``, and a few others."""
     return _marked(rows, wanted, *on).where("_marked").drop("_marked")
 
@@ -113,7 +113,7 @@ def _earlier_neighbours(variants: DataFrame, space: Workspace) -> DataFrame:
     member = F.xxhash64("place")
     shared = variants.groupBy("variant").agg(F.min(member).alias("a"), F.max(member).alias("b")).where("a < b").select("variant")
     shared = space.stored(shared, "shared-variants")
-    met = space.stored(_among(variants, shared, "variant").join(shared, "variant", "left_semi"), "met-variants")
+    met = space.stored(among(variants, shared, "variant").join(shared, "variant", "left_semi"), "met-variants")
     earliest = met.groupBy("variant", "at").agg(F.min("place").alias("earlier"))
     replaced = met.join(earliest, ["variant", "at"]).where("place > earlier").select("place", "earlier")
     whole = met.where("at = -1").select("variant", F.col("place").alias("other"))
@@ -172,10 +172,10 @@ def _search(docs: DataFrame, near_words: int, id_col: str, text_col: str, space:
     halves = firsts.select("first.id", "first.line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     shared = space.stored(shared, "shared-halves")
-    alike = _among(halves, shared, "half").join(shared, "half", "left_semi")
+    alike = among(halves, shared, "half").join(shared, "half", "left_semi")
     alike = space.stored(alike.select("id", "line").distinct(), "similar-places")
     parts = texts.select("id", F.posexplode_outer(F.split("text", "\n")).alias("line", "part"))
-    similar = _among(parts, alike, "id", "line").join(alike, ["id", "line"]).select("id", "line", F.split(F.trim(_plain(F.col("part"))), " ").alias("words"))
+    similar = among(parts, alike, "id", "line").join(alike, ["id", "line"]).select("id", "line", F.split(F.trim(_plain(F.col("part"))), " ").alias("words"))
     similar = space.stored(similar, "similar-lines")
     pairs = space.stored(_earlier_neighbours(space.stored(_neighbourhood(similar), "variants"), space), "similar-pairs")
     edited = (
@@ -187,7 +187,7 @@ def _search(docs: DataFrame, near_words: int, id_col: str, text_col: str, space:
         firsts.select("key", "first", "copies").join(edited, "first", "left").where("copies > 1 or edited"), "judged-lines"
     )
     return (
-        _among(lines, judged, "key").join(judged.select("key", "first", "edited"), "key")
+        among(lines, judged, "key").join(judged.select("key", "first", "edited"), "key")
         .where(F.col("edited") | (F.col("place") != F.col("first")))
         .groupBy(F.col("place.id").alias("row")).agg(F.sort_array(F.collect_set("place.line")).alias("lines"))
     )

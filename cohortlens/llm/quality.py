@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import math
-from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,18 +103,32 @@ def assess(
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= least))
 
 
+#: Ratios that agree when multiplied by this and rounded down are counted together.
+CELLS = 10_000
+
+
 def least_ratio(labelled: DataFrame, weights: list[float], text_col: str = "text") -> float:
     """The ratio that best parts texts of ``quality`` 1 from those of 0, for ``assess``.
 
     The share of good texts below it plus the share of bad ones not below it is smallest; it lies
-    midway between the two ratios beside it. Only texts that pass the base rules count. The driver
-    gets one number for each. Without texts of both kinds nothing tells them apart, so all pass.
+    midway between the two ratios beside it. All texts that pass the base rules count. The driver
+    gets their number for each range of 1 / ``CELLS``, so what it gets is bounded by the range of
+    ``weights``. Without texts of both kinds nothing tells them apart, so all pass.
     """
-    # Filtered here: Spark would compute the statistics once for the filter and once more for the result.
-    judged = assess(labelled, weights, -math.inf, "quality", text_col).select("ratio", "quality", "kept").collect()
-    good, bad = (sorted(r.ratio for r in judged if r.kept and r.quality == kind) for kind in (1, 0))
-    if not good or not bad:
+    judged = assess(labelled, weights, -math.inf, "quality", text_col)
+    ratio = F.when(F.col("kept"), F.col("ratio"))  # not a filter, which would compute the statistics once more
+    cells = judged.groupBy(F.floor(ratio * CELLS).alias("cell")).agg(
+        F.min(ratio).alias("low"), F.max(ratio).alias("high"),
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"),
+    ).collect()
+    cells = sorted((c for c in cells if c.cell is not None and c.good + c.bad), key=lambda c: c.cell)
+    n_good, n_bad = sum(c.good for c in cells), sum(c.bad for c in cells)
+    if not n_good or not n_bad:
         return -math.inf
-    ratios = sorted({*good, *bad})
-    cuts = [ratios[0], *((a + b) / 2 for a, b in zip(ratios, ratios[1:]))]
-    return min(cuts, key=lambda c: bisect_left(good, c) / len(good) + 1 - bisect_left(bad, c) / len(bad))
+    best, least, below_good, below_bad = math.inf, -math.inf, 0, 0
+    for before, c in zip([None, *cells], cells):
+        wrong = below_good / n_good + 1 - below_bad / n_bad
+        if wrong < best:
+            best, least = wrong, c.low if before is None else (before.high + c.low) / 2
+        below_good, below_bad = below_good + c.good, below_bad + c.bad
+    return least

@@ -67,16 +67,13 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     return licenses.license_notices(read_table(spark, tables, "documents"))
 
 
-#: Labelled documents that serve as trusted text, and that the least ratio is learned from; at most about as many.
-LABELLED_DOCS = 20_000
-
-
 def labelled_documents(spark: SparkSession, tables: str, chosen: str) -> DataFrame:
-    """Documents with their ``quality`` label, chosen by it and by ``part`` (0 to 9, from the id)."""
+    """All documents with a ``quality`` label, chosen by it and by ``part`` (0 to 9, from the id)."""
     part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10))
     labels = read_table(spark, tables, "labels").withColumn("part", part).where(chosen).select("doc_id", "quality")
-    labels = labels.sample(min(1.0, LABELLED_DOCS / max(labels.count(), 1)), seed=0)
-    return read_table(spark, tables, "documents").join(F.broadcast(labels), "doc_id")
+    # Only texts that may have such a label are shuffled, where there are too many labels to broadcast.
+    texts = lines.among(read_table(spark, tables, "documents").select("doc_id", "text"), labels, "doc_id")
+    return texts.join(labels, "doc_id")
 
 
 def quality_rule(spark: SparkSession, tables: str) -> tuple[list[float], float]:

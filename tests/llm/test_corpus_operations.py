@@ -346,3 +346,10 @@ def test_empty_tables(spark):
     assert language.identify(frame(spark, ["a b"]), model).first().lang_pred == "und"
     assert quality.assess(none, quality.likelihood_ratio(none, none, 16), 0.0).count() == 0
     assert licenses.license_notices(none).count() == 0
+
+
+def test_quality_labels_are_all_used(spark, tmp_path):
+    n = 25_000  # made up for the test
+    spark.range(n).selectExpr("id AS doc_id", "concat('text ', id) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(n).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.labelled_documents(spark, str(tmp_path), "quality = 1").count() == n
