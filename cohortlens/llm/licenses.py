@@ -1,18 +1,22 @@
 """Finding licence notices by their likeness to templates.
 
 Texts are compared as words, so case, punctuation and line breaks don't matter, and a notice may
-stand among other sentences. Every template has a phrase that tells its licence from related ones.
-Where a text holds the phrase, the words around it, as many as the template has, are compared with
-the template. Likeness is the Dice coefficient of the two sets of word pairs: twice the shared
-pairs over the pairs of both. It can reach a threshold only if both sets are of similar size, so
-windows that the start or the end of a text cuts short are mostly left out unread.
+stand among other sentences. Every window of as many words as a template has is a possible notice;
+the start or the end of the text may cut it short. Likeness is the Dice coefficient of the two sets
+of word pairs: twice the shared pairs over the pairs of both.
+
+A window can reach a threshold only if it shares most pairs with the template. So it holds at least
+one of the template's few longest pairs, and only texts with such a pair are read word by word. No
+window that reaches the threshold is lost by that. Related licences are told apart by the best
+likeness, and each template has a phrase that settles whether its licence is named word for word.
 """
 
 from __future__ import annotations
 
 import json
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.wording import PUNCTUATION, ascii_lower, let, split_words
@@ -23,9 +27,11 @@ NAMES = {
     "Apache-2.0": "Apache License, Version 2.0",
     "BSD-2-Clause": "BSD 2-Clause License",
     "BSD-3-Clause": "BSD 3-Clause License",
+    "GPL-1.0": "GNU General Public License, version 1",
     "GPL-2.0": "GNU General Public License, version 2",
     "GPL-3.0": "GNU General Public License, version 3",
     "ISC": "ISC License",
+    "LGPL-2.0": "GNU Library General Public License, version 2",
     "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "GNU Lesser General Public License, version 3",
     "MIT": "MIT License",
@@ -109,7 +115,7 @@ TEMPLATES = _templates()
 DENIALS = ("not", "never", "nor", "isn", "aren", "wasn")
 _BEFORE = 3
 
-_TEMPLATE = "array<struct<license:string, phrase:array<string>, at:int, n:int, pairs:array<bigint>, denials:int>>"
+_TEMPLATE = "array<struct<license:string, phrase:string, n:int, pairs:array<bigint>, least:int, rare:array<bigint>, denials:int>>"
 
 #: What may stand between two words in a text as it is given.
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -120,34 +126,42 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, hashed."""
+    """The pairs of neighbouring words, hashed."""
     after = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    hashed = F.zip_with(F.slice(words, 1, F.size(after)), after, lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(hashed)
+    return F.zip_with(F.slice(words, 1, F.size(after)), after, lambda a, b: F.xxhash64(a, b))
 
 
 def _denials(words: Column) -> Column:
     return F.size(F.filter(words, lambda w: w.isin(*DENIALS)))
 
 
-def _starts(words: Column, phrase: Column) -> Column:
-    """Places, from 1, where the words of ``phrase`` follow each other in ``words``."""
-    places = F.filter(F.transform(words, lambda w, i: F.when(w == phrase[0], i + 1)), lambda i: i.isNotNull())
-    return F.filter(places, lambda i: F.slice(words, i, F.size(phrase)) == phrase)
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
-def _prepared(spark, templates: list[tuple[str, str, str]]) -> list[dict]:
+def _prepared(spark, templates: list[tuple[str, str, str]], least: float) -> tuple[list[dict], dict[str, set[str]]]:
+    """The templates as ``_TEMPLATE`` has them, and the words that follow each first word of a rare pair."""
     rows = spark.createDataFrame(templates, "license string, phrase string, text string").select(
-        "license", _words(F.col("phrase")).alias("phrase"), _words(F.col("text")).alias("words")
+        "license", _spaced(_words(F.col("phrase"))).alias("phrase"), _words(F.col("text")).alias("words")
     )
-    rows = rows.select(
-        "license", "phrase", F.get(_starts(F.col("words"), F.col("phrase")), F.lit(0)).alias("at"), F.size("words").alias("n"),
-        _pairs(F.col("words")).alias("pairs"), _denials(F.col("words")).alias("denials"),
-    ).collect()
+    rows = rows.select("*", _spaced(F.col("words")).alias("plain"), _pairs(F.col("words")).alias("hashes"), _denials(F.col("words")).alias("denials")).collect()
+    known, followers = [], {}
     for given, row in zip(templates, rows):
-        if row["at"] is None or row["n"] < 2:
+        words = row["words"]
+        if len(words) < 2 or not row["phrase"].strip() or row["phrase"] not in row["plain"]:
             raise ValueError(f"a template needs two words or more, and its phrase among them: {given}")
-    return [row.asDict() for row in rows]
+        pairs = dict(zip(row["hashes"], zip(words, words[1:])))
+        # With s shared pairs, likeness is at most 2 s / (s + all pairs of the template).
+        shared = max(1, math.ceil(least * len(pairs) / (2 - least) - 1e-9))
+        # A window that shares so many pairs can't lack all of these. Long words are rare words.
+        rare = sorted(pairs, key=lambda h: (-sum(len(w) for w in pairs[h] if len(w) > 3), pairs[h]))[: len(pairs) - shared + 1]
+        for first, second in (pairs[h] for h in rare):
+            followers.setdefault(first, set()).add(second)
+        known.append({
+            "license": row["license"], "phrase": row["phrase"], "n": len(words), "pairs": list(pairs), "least": shared, "rare": rare,
+            "denials": row["denials"],
+        })
+    return known, followers
 
 
 def license_notices(
@@ -155,55 +169,70 @@ def license_notices(
 ) -> DataFrame:
     """Licence notices in every whole text, by ``templates`` of (licence, phrase, text).
 
-    Returns the id, ``line`` (from 0) where the notice begins, ``license``, ``likeness`` (``least``
-    to 1) and ``notice``, its words. Of notices that overlap, the most similar one is kept, then the
-    longest, then the last by name and place. A notice that is denied ("not licensed under ...") is none.
+    Returns the id, ``line`` (from 0) where the notice begins, ``license``, ``likeness`` (``least``,
+    which is above 0, to 1), ``notice``, its words, and ``named``: whether it holds the template's phrase.
+    Of notices that overlap, the most similar one is kept, then the longest, then the last by name and
+    place. A notice that is denied ("not licensed under ...") is none, nor is what overlaps it.
 
     Null, empty and one-word texts have no notice. Rows with equal id and text count as one, and
     different texts that share an id, or have none, are searched one by one. No document, no
     template or no match gives no rows. Other columns are ignored.
     """
-    known = _prepared(docs.sparkSession, templates)
+    known, followers = _prepared(docs.sparkSession, templates, least)
     table = F.from_json(F.lit(json.dumps(known)), _TEMPLATE)
-    # One search of each text as it is leaves out those without any phrase.
+    # One search of each text as it is leaves out those without any rare pair.
     # Looking at the first letter of each word saves most attempts.
-    phrases = "|".join(sorted({_GAP.join(t["phrase"]) for t in known}))
-    letters = "".join(sorted({t["phrase"][0][0] for t in known}))
-    some = F.col(text_col).rlike(f"(?<![A-Za-z0-9])(?=[{letters}{letters.upper()}])(?i:{phrases})")
-    held = docs.where(some if known else F.lit(False))
+    pairs = "|".join(f"{first}{_GAP}(?:{'|'.join(sorted(after))})" for first, after in sorted(followers.items()))
+    letters = "".join(sorted({first[0] for first in followers}))
+    some = F.col(text_col).rlike(f"(?<![A-Za-z0-9])(?=[{letters}{letters.upper()}])(?i:{pairs})") if known else F.lit(False)
     by_line = F.transform(F.split(text_col, "\n"), lambda part: _words(part))
-    texts = held.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), by_line.alias("lines")).select(
+    texts = docs.where(some).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), by_line.alias("lines")).select(
         "id", "twin", F.flatten("lines").alias("words"),
         F.flatten(F.transform("lines", lambda part, i: F.array_repeat(i, F.size(part)))).alias("line_of"),
     )
+    rare = F.array(*[F.lit(h) for h in sorted({h for t in known for h in t["rare"]})]).cast("array<bigint>")
 
-    def compare(t: Column, start: Column) -> Column:
-        """The window that has the template's phrase at the template's place; null if it is too short."""
-        first = F.greatest(start - t["at"] + 1, F.lit(1))
-        end = F.least(start - t["at"] + t["n"], F.size("words"))
-        words = F.slice("words", first, end - first + 1)
-        before = F.slice("words", F.greatest(first - _BEFORE, F.lit(1)), F.least(first - 1, F.lit(_BEFORE)))
+    def compare(pairs: Column, t: Column, start: Column) -> Column:
+        """The window from ``start``, which may lie before the text; null if it is not like the template."""
+        first, end = F.greatest(start, F.lit(1)), F.least(start + t["n"] - 1, F.size("words"))
 
-        def judged(pairs: Column) -> Column:
-            likeness = 2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))
+        def judged(own: Column) -> Column:
+            likeness = 2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + F.size(t["pairs"]))
+            words = F.slice("words", first, end - first + 1)
+            before = F.slice("words", F.greatest(first - _BEFORE, F.lit(1)), F.least(first - 1, F.lit(_BEFORE)))
             return F.when(
-                (likeness >= least) & (_denials(words) <= t["denials"]) & (_denials(before) == 0),
+                likeness >= least,
                 F.struct(
                     likeness.alias("likeness"), (end - first).alias("length"), t["license"].alias("license"), first.alias("first"),
                     end.alias("end"), F.get("line_of", first - 1).alias("line"), F.array_join(words, " ").alias("notice"),
+                    F.contains(_spaced(words), t["phrase"]).alias("named"),
+                    ((_denials(words) > t["denials"]) | (_denials(before) > 0)).alias("denied"),
                 ),
             )
 
-        most = 2 * (end - first) / (end - first + F.size(t["pairs"]))  # if all pairs of the window are shared
-        return F.when(most >= least, let(_pairs(words), judged))
-
-    plain = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    near = let(plain, lambda p: F.filter(table, lambda t: F.contains(p, F.concat(F.lit(" "), F.array_join(t["phrase"], " "), F.lit(" ")))))
-    windows = F.flatten(F.transform(near, lambda t: F.transform(_starts(F.col("words"), t["phrase"]), lambda at: compare(t, at))))
-    found = texts.select("id", "twin", F.explode(F.filter(windows, lambda w: w.isNotNull())).alias("w")).distinct()
-    # Windows that overlap form a run; each run is one notice.
-    text = Window.partitionBy("id", "twin").orderBy("w.first", "w.end")
-    reached = F.max("w.end").over(text.rowsBetween(Window.unboundedPreceding, -1))
-    runs = found.withColumn("new", F.when(F.col("w.first") <= reached, 0).otherwise(1)).withColumn("run", F.sum("new").over(text))
-    best = runs.groupBy("id", "twin", "run").agg(F.max("w").alias("w"))
-    return best.select(F.col("id").alias(id_col), "w.line", "w.license", "w.likeness", "w.notice")
+        return let(F.array_distinct(F.slice(pairs, first, end - first)), judged)
+
+    def windows(pairs: Column, t: Column) -> Column:
+        """All windows that hold a rare pair of the template and are like it."""
+        places = F.filter(F.transform(pairs, lambda h, i: F.when(F.array_contains(t["rare"], h), i + 1)), lambda i: i.isNotNull())
+        starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(i - t["n"] + 2, i))))
+        return F.filter(F.transform(starts, lambda start: compare(pairs, t, start)), lambda w: w.isNotNull())
+
+    def search(pairs: Column) -> Column:
+        """The windows of all templates that share enough pairs with the text, best first."""
+        def near(held: Column) -> Column:
+            return F.filter(table, lambda t: F.arrays_overlap(t["rare"], held) & (F.size(F.array_intersect(t["pairs"], pairs)) >= t["least"]))
+
+        return F.sort_array(F.flatten(F.transform(let(F.array_intersect(rare, pairs), near), lambda t: windows(pairs, t))), asc=False)
+
+    def apart(found: Column) -> Column:
+        """The best window, then the best of those that don't overlap it, and so on."""
+        def add(kept: Column, w: Column) -> Column:
+            meets = F.exists(kept, lambda k: (k["first"] <= w["end"]) & (w["first"] <= k["end"]))
+            return F.when(meets, kept).otherwise(F.concat(kept, F.array(w)))
+
+        return F.aggregate(found, F.slice(found, 1, 0), add)
+
+    found = let(let(_pairs(F.col("words")), search), apart)
+    kept = texts.select("id", "twin", F.explode(found).alias("w")).where("NOT w.denied").distinct()
+    return kept.select(F.col("id").alias(id_col), "w.line", "w.license", "w.likeness", "w.notice", "w.named")

@@ -56,36 +56,29 @@ def test_denied_wrapped_and_embedded_notices(spark):
 
 
 def plain_search(texts, templates, least):
-    """Every window that holds a phrase where its template has it; of overlapping ones, the best."""
+    """Every window of a template's length, also those cut short by the text; of overlapping ones, the best."""
 
     def split(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").lower())
 
     rows = set()
     for i, text in enumerate(texts):
-        words, windows = split(text), []
+        words, windows = split(text), set()
         lines = [n for n, part in enumerate((text or "").split("\n")) for _ in split(part)]
-        for name, phrase, template in templates:
-            phrase, template = split(phrase), split(template)
-            at = next(k for k in range(len(template)) if template[k : k + len(phrase)] == phrase)
+        for name, _, template in templates:
+            template = split(template)
             b = set(zip(template, template[1:]))
-            for k in range(len(words)):
-                if words[k : k + len(phrase)] == phrase:
-                    first, end = max(k - at, 0), min(k - at + len(template), len(words))
-                    a = set(zip(words[first:end], words[first + 1 : end]))
-                    likeness = 2 * len(a & b) / (len(a) + len(b))
-                    if likeness >= least:
-                        windows.append((first, end, likeness, name))
-        run, reached = [], -1
-        for w in [*sorted(set(windows)), None]:
-            if w is None or w[0] >= reached:
-                if run:
-                    first, end, likeness, name = max(run, key=lambda w: (w[2], w[1] - w[0], w[3], w[0]))
-                    rows.add((i, lines[first], name, round(likeness, 9), " ".join(words[first:end])))
-                run, reached = [], -1
-            if w:
-                run.append(w)
-                reached = max(reached, w[1])
+            for k in range(2 - len(template), len(words) - 1):
+                first, end = max(k, 0), min(k + len(template), len(words))
+                a = set(zip(words[first:end], words[first + 1 : end]))
+                likeness = 2 * len(a & b) / (len(a) + len(b))
+                if likeness >= least:
+                    windows.add((likeness, end - first, name, first, end))
+        kept = []
+        for w in sorted(windows, reverse=True):
+            if all(w[3] >= end or w[4] <= first for *_, first, end in kept):
+                kept.append(w)
+        rows |= {(i, lines[first], name, round(likeness, 9), " ".join(words[first:end])) for likeness, _, name, first, end in kept}
     return rows
 
 
@@ -100,6 +93,14 @@ def test_same_as_a_plain_search(spark):
         assert found(spark, texts, templates=templates, least=least) == expected
 
 
+def test_altered_and_neighbouring_notices(spark):
+    mit = next(text for name, _, text in licenses.NOTICES if name == "MIT")
+    altered = mit.replace("to deal in the Software", "to deal with the Software").replace("to any person", "to any natural or legal person")
+    assert licences(spark, [altered, f"{mit}\n{mit}", f"The following is not true: {mit}"]) == [["MIT"], ["MIT", "MIT"], []]
+    docs = spark.createDataFrame([(1, altered), (2, mit)], "doc_id long, text string")
+    assert {r.doc_id: r.named for r in licenses.license_notices(docs).collect()} == {1: False, 2: True}
+
+
 def test_shared_ids_and_no_templates(spark):
     notice = "Released under the MIT License"
     rows = [(1, notice), (1, notice), (1, f"{notice}, so there"), (None, notice), (None, "none")]
