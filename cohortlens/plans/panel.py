@@ -1,15 +1,13 @@
 """The linked panel: yearly result rows joined to the directory and to crime counts.
 
 ``build_panel`` is one lazy plan: the result scan (only the columns a caller keeps
-reach ``ReadSchema``), a lookup of the latest directory listing per lower-cased name, which
-brings the alias and the crime rows of its city, and a pick of season and crime rows by the
-row's own year. Rows are multiplied only where an area really is listed twice.
+reach ``ReadSchema``), a lookup of the latest directory listing per lower-cased name, a lookup
+of the alias and the crime rows of its city, and a pick of season and crime rows by the row's
+own year. Rows are multiplied only where an area really is listed twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +38,12 @@ def result_rows(assessments: DataFrame) -> DataFrame:
     )
 
 
-def link_directory(rows: DataFrame, directory: DataFrame, prefix: str = RATIO_PREFIX, keep: Sequence[str] = ()) -> DataFrame:
+def link_directory(rows: DataFrame, directory: DataFrame, prefix: str = RATIO_PREFIX) -> DataFrame:
     """Adds county, city and the season's ratio text from the latest listing of the name.
 
     A row without a listing gets county 'Not Found', city 'not found' and a null ratio;
     a matched null stays null. A ``directory`` that has a ``name_key`` already holds one
-    listing per name, as ``latest_listing`` returns them. Its columns ``keep`` are added too.
+    listing per name, as ``latest_listing`` returns them.
     """
     seasons = season_columns(directory.columns, prefix)
     latest = directory if "name_key" in directory.columns else latest_listing(directory)
@@ -54,7 +52,6 @@ def link_directory(rows: DataFrame, directory: DataFrame, prefix: str = RATIO_PR
         F.col("county_name").alias("_d_county"),
         F.col("location_city").alias("_d_city"),
         *[F.col(c).alias("_d_" + c) for c in seasons.values()],
-        *keep,
     )
     j = rows.join(listing, rows["name"] == listing["_d_key"], "left")
     matched = F.col("_d_key").isNotNull()
@@ -63,7 +60,6 @@ def link_directory(rows: DataFrame, directory: DataFrame, prefix: str = RATIO_PR
         F.when(matched, F.col("_d_county")).otherwise(F.lit(P.NOT_FOUND_COUNTY)).alias("county"),
         season_value(F.col("year"), seasons, prefix="_d_").alias("ratio"),
         F.when(matched, F.lower("_d_city")).otherwise(F.lit(P.NOT_FOUND_CITY)).alias("city"),
-        *keep,
     )
 
 
@@ -115,16 +111,13 @@ def city_areas(cities: DataFrame, aliases: DataFrame, area_crime: DataFrame) ->
 def link_areas(rows: DataFrame, directory: DataFrame, area_crime: DataFrame, aliases: DataFrame) -> DataFrame:
     """``rows`` (with ``year`` and lower-cased ``name``) with their listing's and crime rows' columns.
 
-    Aliases and crime rows are first joined to the directory, which is far smaller than the rows.
-    So the rows are joined, and at most shuffled, only once.
+    Aliases and crime rows are first gathered by city. There are far fewer cities than listings, so this
+    table is broadcast, and the listings stay narrow. The rows are shuffled once at most, by name.
     """
-    latest = directory if "name_key" in directory.columns else latest_listing(directory)
-    cities = latest.select(F.lower("location_city").alias("_city"))
-    areas = city_areas(cities, aliases, area_crime)
-    listing = latest.join(areas, F.lower(latest["location_city"]).eqNullSafe(areas["_city"]), "left").drop("_city")
     nowhere = rows.sparkSession.range(1).select(F.lit(P.NOT_FOUND_CITY).alias("_city"))
-    unlisted = city_areas(nowhere, aliases, area_crime).select(F.col("_areas").alias("_unlisted"))
-    linked = link_directory(rows, listing, keep=["_areas"]).crossJoin(F.broadcast(unlisted))
+    areas = city_areas(directory.select(F.lower("location_city").alias("_city")).union(nowhere), aliases, area_crime)
+    listed = link_directory(rows, directory)
+    linked = listed.join(F.broadcast(areas), listed["city"].eqNullSafe(areas["_city"]), "left")
     fields = ["area_name", "area_type", *P.CRIME_COUNTS]
 
     def of_year(area: Column) -> Column:
@@ -134,7 +127,7 @@ def link_areas(rows: DataFrame, directory: DataFrame, area_crime: DataFrame, ali
         none = F.struct(area["city_merge_key"].alias("city_merge_key"), *[F.lit(None).cast("string").alias(f) for f in fields])
         return F.when(F.size(same) > 0, found).otherwise(F.array(none))
 
-    matches = F.flatten(F.transform(F.coalesce("_areas", "_unlisted"), of_year))
+    matches = F.flatten(F.transform("_areas", of_year))
     return linked.select(*rows.columns, "county", "ratio", "city", F.inline(matches))
 
 
