@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens import presets as P
 from cohortlens.plans.panel import panel_from_tables
 from cohortlens.session import checkpoint_root
-from cohortlens.sources.stores import list_children, path_exists
+from cohortlens.sources.stores import ROW_GROUP, list_children, path_exists, unsorted_partitions
 from cohortlens.sources.tables import table_path
 
 SOURCES = ("assessments", "school_directory", "area_crime", "area_aliases")
@@ -57,5 +57,6 @@ def stored_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
         path = f"{root}/{done[0]}"
     else:
         path = f"{root}/{prefix}-{uuid.uuid4().hex[:8]}"
-        panel_from_tables(spark, tables_dir).write.mode("error").partitionBy("year").parquet(path)
+        with unsorted_partitions(spark):
+            panel_from_tables(spark, tables_dir).write.mode("error").option("parquet.block.size", ROW_GROUP).partitionBy("year").parquet(path)
     return spark.read.schema(P.panel_schema()).parquet(path).select(*P.PANEL_COLUMNS)

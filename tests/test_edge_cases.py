@@ -20,6 +20,7 @@ from cohortlens.plans.modeling import error_metrics
 from cohortlens.plans.panel import build_panel
 from cohortlens.plans.predictions import filter_predictions
 from cohortlens.plans.results import current_result_rows
+from cohortlens.sources.stores import unsorted_partitions
 from cohortlens.sources.tables import Tables
 from cohortlens.sources.text_files import parse_result_lines, result_file_conformance
 
@@ -276,3 +277,20 @@ def test_panel_joins_result_rows_once(spark):
 def test_current_rows_are_not_carried_twice(spark):
     t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert "max_by" not in _planned(spark, lambda: current_result_rows(t.assessments))
+
+
+def test_listings_stay_narrow(spark):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    plan = _planned(spark, lambda: build_panel(t.assessments, t.school_directory, t.area_crime, t.area_aliases))
+    # Crime rows of all years are looked up by city, not copied to each listing.
+    assert not any("coalesce" in key for key in re.findall(r"SortMergeJoin \[(.*?)\]", plan))
+
+
+def test_partitions_are_written_without_a_sort(spark, tmp_path):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, rows = spark.conf.get(name), spark.range(1000).selectExpr("id", "id % 40 AS year")
+    with unsorted_partitions(spark, most=8):
+        assert spark.conf.get(name) == "8"
+        rows.write.partitionBy("year").parquet(str(tmp_path / "t"))
+    assert spark.conf.get(name) == before
+    assert spark.read.parquet(str(tmp_path / "t")).groupBy("year").count().where("count = 25").count() == 40
