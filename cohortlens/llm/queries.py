@@ -64,7 +64,7 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices in all documents, also those wrapped or among other sentences."""
-    return licenses.license_notices(read_table(spark, tables, "documents"))
+    return licenses.license_notices(read_table(spark, tables, "documents")).drop("named")
 
 
 def labelled_documents(spark: SparkSession, tables: str, chosen: str) -> DataFrame:
