@@ -49,7 +49,8 @@ def drop_all_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
     columns are returned. Rows that occur once come back unchanged.
     """
     if cols is None:
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        # Most rows differ, so counting before the shuffle would only fill memory with whole rows.
+        counted = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         return counted.where("_copies = 1").drop("_copies")
     key_counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).where("_copies = 1")
     return df.join(key_counts.drop("_copies"), on=[df[c].eqNullSafe(key_counts[c]) for c in cols], how="left_semi")

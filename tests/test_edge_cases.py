@@ -294,3 +294,10 @@ def test_partitions_are_written_without_a_sort(spark, tmp_path):
         rows.write.partitionBy("year").parquet(str(tmp_path / "t"))
     assert spark.conf.get(name) == before
     assert spark.read.parquet(str(tmp_path / "t")).groupBy("year").count().where("count = 25").count() == 40
+
+
+def test_whole_rows_are_not_gathered_before_the_shuffle(spark):
+    rows = spark.range(9).selectExpr("id % 5 AS a", "CAST(NULL AS string) AS b")
+    before_shuffle = _planned(spark, lambda: drop_all_duplicates(rows)).split("Exchange hashpartitioning")[-1]
+    assert "Aggregate" not in before_shuffle
+    assert [tuple(r) for r in drop_all_duplicates(rows).collect()] == [(4, None)]
