@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence, pick_by, pick) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
-    if others and set(others) == set(order_by):
+    if others and all(isinstance(c, str) for c in order_by) and set(others) == set(order_by):
         # The order holds every column, so it is the row: nothing is carried twice through the shuffle.
         picked = pick(F.struct(*order_by))
     else:
-        order = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)])
+        order = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}") for i, c in enumerate(order_by)])
         picked = pick_by(F.struct(*others), order)
     out = df.groupBy(*keys).agg(picked.alias("_row"))
     return out.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others]).select(
