@@ -1,14 +1,14 @@
 """The linked panel: yearly result rows joined to the directory and to crime counts.
 
 ``build_panel`` is one lazy plan: the result scan (only the columns a caller keeps
-reach ``ReadSchema``), a lookup of the latest directory listing per lower-cased name, a lookup
-of the alias and the crime rows of its city, and a pick of season and crime rows by the row's
-own year. Rows are multiplied only where an area really is listed twice.
+reach ``ReadSchema``), a lookup of the latest directory listing per lower-cased name with a pick of
+the season by the row's own year, and lookups of the city's alias and of its crime rows of that
+year. Rows are multiplied only where an area really is listed twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens import presets as P
@@ -30,6 +30,10 @@ from cohortlens.sources.text_files import (
 )
 
 
+#: A listing takes about 200 bytes of memory, so these take 200 MB in each executor.
+BROADCAST_LISTINGS = 1_000_000
+
+
 def result_rows(assessments: DataFrame) -> DataFrame:
     """Result rows with ``year`` from the file name and the school name lower-cased."""
     return assessments.select(
@@ -43,7 +47,8 @@ def link_directory(rows: DataFrame, directory: DataFrame, prefix: str = RATIO_PR
 
     A row without a listing gets county 'Not Found', city 'not found' and a null ratio;
     a matched null stays null. A ``directory`` that has a ``name_key`` already holds one
-    listing per name, as ``latest_listing`` returns them.
+    listing per name, as ``latest_listing`` returns them. Up to ``BROADCAST_LISTINGS`` listings are
+    broadcast, so that the rows, of which one name can have many, aren't shuffled.
     """
     seasons = season_columns(directory.columns, prefix)
     latest = directory if "name_key" in directory.columns else latest_listing(directory)
@@ -53,7 +58,8 @@ def link_directory(rows: DataFrame, directory: DataFrame, prefix: str = RATIO_PR
         F.col("location_city").alias("_d_city"),
         *[F.col(c).alias("_d_" + c) for c in seasons.values()],
     )
-    j = rows.join(listing, rows["name"] == listing["_d_key"], "left")
+    few = directory.count() <= BROADCAST_LISTINGS
+    j = rows.join(F.broadcast(listing) if few else listing, rows["name"] == listing["_d_key"], "left")
     matched = F.col("_d_key").isNotNull()
     return j.select(
         *rows.columns,
@@ -99,36 +105,23 @@ def build_panel(
     return link_areas(result_rows(assessments), directory, area_crime, aliases).select(*P.PANEL_COLUMNS)
 
 
-def city_areas(cities: DataFrame, aliases: DataFrame, area_crime: DataFrame) -> DataFrame:
-    """``_areas`` of each distinct ``_city``: its merge key (one for each alias) with the crime rows of all years."""
-    keyed = attach_aliases(cities.select("_city").distinct(), aliases, "_city", "city_merge_key")
-    counts = F.struct("_c_year", "area_name", "area_type", *P.CRIME_COUNTS)
-    crime = crime_lookup(area_crime).groupBy("_c_key").agg(F.collect_list(counts).alias("_crimes"))
-    j = keyed.join(crime, keyed["city_merge_key"] == crime["_c_key"], "left")
-    return j.groupBy("_city").agg(F.collect_list(F.struct("city_merge_key", "_crimes")).alias("_areas"))
-
-
 def link_areas(rows: DataFrame, directory: DataFrame, area_crime: DataFrame, aliases: DataFrame) -> DataFrame:
     """``rows`` (with ``year`` and lower-cased ``name``) with their listing's and crime rows' columns.
 
-    Aliases and crime rows are first gathered by city. There are far fewer cities than listings, so this
-    table is broadcast, and the listings stay narrow. The rows are shuffled once at most, by name.
+    The merge keys of the directory's cities and the crime rows of these keys are few, so both are
+    broadcast. The rows stay where they are, also if one school or city has a large part of them.
     """
     nowhere = rows.sparkSession.range(1).select(F.lit(P.NOT_FOUND_CITY).alias("_city"))
-    areas = city_areas(directory.select(F.lower("location_city").alias("_city")).union(nowhere), aliases, area_crime)
+    cities = directory.select(F.lower("location_city").alias("_city")).union(nowhere).where("_city IS NOT NULL").distinct()
+    keys = attach_aliases(cities, aliases, "_city", "city_merge_key")
+    crime = crime_lookup(area_crime)
+    crime = crime.join(keys.select(F.col("city_merge_key").alias("_key")), F.col("_c_key") == F.col("_key"), "left_semi")
     listed = link_directory(rows, directory)
-    linked = listed.join(F.broadcast(areas), listed["city"].eqNullSafe(areas["_city"]), "left")
-    fields = ["area_name", "area_type", *P.CRIME_COUNTS]
-
-    def of_year(area: Column) -> Column:
-        """The area's crime rows of the row's year; one without values if there are none."""
-        same = F.filter(area["_crimes"], lambda c: c["_c_year"] == F.col("year"))
-        found = F.transform(same, lambda c: F.struct(area["city_merge_key"].alias("city_merge_key"), *[c[f].alias(f) for f in fields]))
-        none = F.struct(area["city_merge_key"].alias("city_merge_key"), *[F.lit(None).cast("string").alias(f) for f in fields])
-        return F.when(F.size(same) > 0, found).otherwise(F.array(none))
-
-    matches = F.flatten(F.transform("_areas", of_year))
-    return linked.select(*rows.columns, "county", "ratio", "city", F.inline(matches))
+    keyed = listed.join(F.broadcast(keys), listed["city"] == keys["_city"], "left")
+    linked = keyed.join(
+        F.broadcast(crime), (keyed["city_merge_key"] == crime["_c_key"]) & (keyed["year"] == crime["_c_year"]), "left"
+    )
+    return linked.select(*listed.columns, "city_merge_key", "area_name", "area_type", *P.CRIME_COUNTS)
 
 
 def raw_files_panel(

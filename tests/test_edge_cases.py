@@ -270,8 +270,9 @@ def test_panel_joins_result_rows_once(spark):
     t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     plan = _planned(spark, lambda: build_panel(t.assessments, t.school_directory, t.area_crime, t.area_aliases))
     joins = re.findall(r"SortMergeJoin \[(.*?)\]", plan)
-    assert any(key.startswith("name#") for key in joins)
-    assert not any("year#" in key for key in joins)  # crime rows are not joined to result rows
+    assert not any(key.startswith("name#") for key in joins)  # one name can have a large part of the rows
+    assert not any("year#" in key for key in joins)
+    assert len(re.findall(r"BroadcastHashJoin \[name#", plan)) == 1
 
 
 def test_current_rows_are_not_carried_twice(spark):
