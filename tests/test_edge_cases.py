@@ -21,7 +21,7 @@ from cohortlens.plans.panel import build_panel
 from cohortlens.plans.predictions import filter_predictions
 from cohortlens.plans.results import current_result_rows
 from cohortlens.sources.stores import unsorted_partitions
-from cohortlens.sources.tables import Tables
+from cohortlens.sources.tables import Tables, spread_scan
 from cohortlens.sources.text_files import parse_result_lines, result_file_conformance
 
 ASSESS_SCHEMA = ", ".join(
@@ -275,6 +275,12 @@ def test_panel_joins_result_rows_once(spark):
     assert len(re.findall(r"BroadcastHashJoin \[name#", plan)) == 1
 
 
+def test_scans_that_fill_the_slots_are_not_shuffled(spark):
+    slots = spark.sparkContext.defaultParallelism
+    assert spread_scan(spark.range(0, 90, 1, slots - 1)).rdd.getNumPartitions() == slots - 1
+    assert spread_scan(spark.range(0, 90, 1, 1)).rdd.getNumPartitions() == slots
+
+
 def test_current_rows_are_not_carried_twice(spark):
     t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert "max_by" not in _planned(spark, lambda: current_result_rows(t.assessments))
