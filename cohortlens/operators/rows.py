@@ -42,6 +42,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> Dat
     return _pick_per_key(df, keys, order_by, F.min_by, F.min)
 
 
+def earliest_rows(df: DataFrame, key: str, moment: str) -> DataFrame:
+    """The rows of each key's earliest ``moment``, ties included; no moment counts as the earliest.
+
+    ``first_per_key`` sorts all rows of a task at full width. Where keys have many rows, this leaves it
+    few to sort: it gathers just the moment of each key. These are broadcast, about 50 bytes a key.
+    """
+    at = F.when(F.count_if(F.col(moment).isNull()) == 0, F.min(moment))
+    first = df.groupBy(F.col(key).alias("_key")).agg(at.alias("_at"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(moment).eqNullSafe(F.col("_at"))
+    return df.join(F.broadcast(first), same, "left_semi")
+
+
 def drop_all_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Remove every copy of a row that occurs more than once; null equals null.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import entity_label, residual
 from cohortlens.operators.ranking import dense_positions, top_k
-from cohortlens.operators.rows import first_per_key, last_per_key
+from cohortlens.operators.rows import earliest_rows, first_per_key, last_per_key
 from cohortlens.plans.modeling import error_metrics
 
 KEYS = ("school_code", "grade", "subgroup")
@@ -96,7 +96,7 @@ def school_index(panel_year: DataFrame, log: DataFrame) -> DataFrame:
         codes = log.select("school_code").distinct().withColumn("name", F.lit(None).cast("string"))
     else:
         codes = first_per_key(
-            panel_year.select("school_code", "name", "received_at", "source_file", "line_no"),
+            earliest_rows(panel_year, "school_code", "received_at").select("school_code", "name", "received_at", "source_file", "line_no"),
             ["school_code"],
             ["received_at", "source_file", "line_no", "name"],
         ).select("school_code", "name")

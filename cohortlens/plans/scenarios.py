@@ -15,7 +15,7 @@ from cohortlens.functions import residual
 from cohortlens.model import features as FT
 from cohortlens.model.scoring import score
 from cohortlens.model.training import params_from_frame
-from cohortlens.operators.rows import first_per_key
+from cohortlens.operators.rows import earliest_rows, first_per_key
 
 KEYS = ("school_code", "grade", "subgroup")
 FALLBACK = {"ratio": 15.0}  # fixed fallback of a numeric input with no value; 0 otherwise
@@ -28,8 +28,9 @@ def first_school_rows(typed_year: DataFrame) -> DataFrame:
     """Each school's first row of the year: least (received_at, source_file, line_no),
     ties to the least lower-cased area name (nulls first), then the remaining inputs."""
     cols = [*NUMERIC, *P.CATEGORICAL_INPUTS]
-    keyed = typed_year.select("school_code", "received_at", "source_file", "line_no",
-                              F.lower("area_name").alias("_area"), *cols)
+    keyed = earliest_rows(typed_year, "school_code", "received_at").select(
+        "school_code", "received_at", "source_file", "line_no", F.lower("area_name").alias("_area"), *cols,
+    )
     first = first_per_key(
         keyed, ["school_code"], ["received_at", "source_file", "line_no", "_area", *cols]
     )

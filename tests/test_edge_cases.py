@@ -14,12 +14,13 @@ from cohortlens import presets as P
 from cohortlens.functions import season_label
 from cohortlens.model import features as FT
 from cohortlens.operators.correlation import corr_matrix, corr_pairs
-from cohortlens.operators.rows import drop_all_duplicates
+from cohortlens.operators.rows import drop_all_duplicates, earliest_rows
 from cohortlens.plans import reports as R
 from cohortlens.plans.modeling import error_metrics
 from cohortlens.plans.panel import build_panel
 from cohortlens.plans.predictions import filter_predictions
 from cohortlens.plans.results import current_result_rows
+from cohortlens.plans.scenarios import first_school_rows
 from cohortlens.sources.stores import unsorted_partitions
 from cohortlens.sources.tables import Tables, spread_scan
 from cohortlens.sources.text_files import parse_result_lines, result_file_conformance
@@ -281,6 +282,19 @@ def test_scans_that_fill_the_slots_are_not_shuffled(spark):
     assert spread_scan(spark.range(0, 90, 1, 1)).rdd.getNumPartitions() == slots
 
 
+def test_first_rows_of_schools_are_sorted_only_from_the_earliest(spark):
+    rows = spark.createDataFrame(
+        [("a", 2, "x"), ("a", 1, "y"), ("a", 1, "z"), ("b", 5, "x"), ("b", None, "y"), (None, 3, "x"), (None, 4, "y")],
+        "school_code string, received_at int, v string",
+    )
+    got = {tuple(r) for r in earliest_rows(rows, "school_code", "received_at").collect()}
+    assert got == {("a", 1, "y"), ("a", 1, "z"), ("b", None, "y"), (None, 3, "x")}
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    panel = build_panel(t.assessments, t.school_directory, t.area_crime, t.area_aliases)
+    sorted_rows = _planned(spark, lambda: first_school_rows(panel)).split("SortAggregate")[2]
+    assert "LeftSemi" in sorted_rows
+
+
 def test_current_rows_are_not_carried_twice(spark):
     t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert "max_by" not in _planned(spark, lambda: current_result_rows(t.assessments))
