@@ -32,6 +32,7 @@ from cohortlens.plans.modeling import ModelWorkflow, error_metrics, write_predic
 from cohortlens.plans.panel import panel_from_tables, type_panel, write_raw_files_panel
 from cohortlens.plans.panel_store import source_signature, stored_panel
 from cohortlens.plans.results import current_result_rows as _current_rows
+from cohortlens.plans.results import current_readiness
 from cohortlens.plans.results import drop_repeated_rows as _drop_repeated
 from cohortlens.session import checkpoint_root
 from cohortlens.sources.tables import Tables
@@ -406,12 +407,12 @@ def predict_with_saved(spark: SparkSession, tables_dir: str, folder: str) -> Dat
 def county_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """School results of each county and year beside the county's own crime counts."""
     t = Tables(spark, tables_dir)
-    return C.county_year_summary(_current_rows(t.assessments), t.school_directory, t.area_crime)
+    return C.county_year_summary(current_readiness(t.assessments), t.school_directory, t.area_crime)
 
 
 def model_vs_last_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per grade: are the stored predictions better than last year's results?"""
-    return C.model_vs_last_year(_current(spark, tables_dir), _current_rows(Tables(spark, tables_dir).assessments))
+    return C.model_vs_last_year(_current(spark, tables_dir), current_readiness(Tables(spark, tables_dir).assessments))
 
 
 def subgroup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

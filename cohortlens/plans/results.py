@@ -21,10 +21,22 @@ def current_result_rows(assessments: DataFrame) -> DataFrame:
     Among versions received at the same time the greatest ``pct_ccr`` text wins (null
     lowest); the remaining columns break any further tie, so exact repeats collapse to
     one and the result is the same however the input is split. Idempotent.
+
+    Most lines are delivered once, so rows are gathered after the shuffle only.
     """
     keys = ["source_file", "line_no"]
     rest = [c for c in assessments.columns if c not in keys + ["received_at", "pct_ccr"]]
-    return last_per_key(assessments, keys, ["received_at", "pct_ccr", *rest])
+    return last_per_key(assessments.repartition(*keys), keys, ["received_at", "pct_ccr", *rest])
+
+
+def current_readiness(assessments: DataFrame) -> DataFrame:
+    """``current_result_rows`` with the columns up to ``subgroup`` and college readiness only.
+
+    The other columns come last in the order of versions. They decide only between versions that are
+    equal in all columns kept here, so they need not be shuffled.
+    """
+    kept = P.ASSESSMENT_COLUMNS[: P.ASSESSMENT_COLUMNS.index("subgroup") + 1]
+    return current_result_rows(assessments.select(*kept, P.TARGET))
 
 
 def merge_current_results(spark: SparkSession, updates: DataFrame, table_dir: str) -> str:

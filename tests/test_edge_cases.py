@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import jobs
 from cohortlens import presets as P
 from cohortlens.functions import season_label
 from cohortlens.model import features as FT
@@ -295,6 +296,11 @@ def test_first_rows_of_schools_are_sorted_only_from_the_earliest(spark):
     assert "LeftSemi" in sorted_rows
 
 
+def test_county_summary_shuffles_only_what_it_needs(spark):
+    plan = _planned(spark, lambda: jobs.county_year_summary(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    assert "subgroup#" in plan and "avg_score#" not in plan
+
+
 def test_current_rows_are_not_carried_twice(spark):
     t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert "max_by" not in _planned(spark, lambda: current_result_rows(t.assessments))
