@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.storage import stored
+from cohortlens.llm.storage import Workspace, small_batches, stored
 from cohortlens.model.shipping import ship_by_value
 
 
@@ -175,7 +175,11 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
             yield b
 
     extra = [T.StructField("_part", T.IntegerType()), T.StructField("_nth", T.LongType())]
-    table = stored(pieces.mapInPandas(number, T.StructType(pieces.schema.fields + extra)), "pieces")
+    with Workspace() as work:
+        # Written first, so that no task needs a worker that cuts texts and another that numbers the pieces.
+        with small_batches(pieces.sparkSession):
+            cut = work.stored(pieces, "cut-pieces")
+        table = stored(cut.mapInPandas(number, T.StructType(pieces.schema.fields + extra)), "pieces")
     counts = table.groupBy("_part", F.col(length_col).alias("_length")).count()
     earlier = Window.partitionBy("_length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = stored(

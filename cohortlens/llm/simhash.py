@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from cohortlens.llm import bktree
 from cohortlens.llm.components import connected_components
-from cohortlens.llm.storage import stored
+from cohortlens.llm.storage import small_batches, stored
 from cohortlens.model.shipping import ship_by_value
 
 #: Seed of the shingle hash.
@@ -124,7 +124,8 @@ def simhash_groups(
     """
     for m in (sys.modules[__name__], bktree):
         ship_by_value(m)
-    prints = stored(fingerprints(docs, id_col, text_col, width), "fingerprints")
+    with small_batches(docs.sparkSession):
+        prints = stored(fingerprints(docs, id_col, text_col, width), "fingerprints")
     distinct = stored(prints.groupBy("print").agg(F.min("id").alias("first")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(distinct.select("print"), max_bits))
     rooted = distinct.join(groups, F.col("print") == F.col("node"), "left").select(

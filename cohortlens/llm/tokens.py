@@ -43,7 +43,7 @@ class Encoder(dict):
     ``added``: texts with an id of their own, wherever they occur.
     """
 
-    def __init__(self, ranks: bytes, limit: int = 400_000, added: dict[str, int] | None = None):
+    def __init__(self, ranks: bytes, limit: int = 100_000, added: dict[str, int] | None = None):
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import decontamination, language, lines, packing, simhash, tokens
-from cohortlens.llm.storage import stored
+from cohortlens.llm.storage import small_batches, stored
 from cohortlens.sources.tables import read_table
 
 
@@ -21,7 +21,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _without(keyed: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
     """``keyed`` without the rows that ``rejected`` names, and without their key."""
-    return keyed.join(stored(rejected.select("_row").distinct(), label), "_row", "left_anti").drop("_row")
+    with small_batches(keyed.sparkSession):
+        keys = stored(rejected.select("_row").distinct(), label)
+    return keyed.join(keys, "_row", "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

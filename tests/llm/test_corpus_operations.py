@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -239,6 +240,17 @@ def test_packing_round_trip(spark, odd_texts):
     assert max(bins.values()) <= 64 and len(bins) <= fewest_bins([r.length for r in rows], 64) + 1
 
 
+def test_packing_cuts_texts_in_small_batches(spark):
+    def rows_at_once(batches):
+        for b in batches:
+            yield pd.DataFrame({"length": [len(b)] * len(b)})
+
+    pieces = spark.range(3000).coalesce(1).mapInPandas(rows_at_once, "length long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.length for r in packing.pack(pieces, 1000).collect()} == {1000}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_exchanges_empty_bins():
     counts = {6: 2, 5: 2, 4: 2, 3: 4, 2: 1}  # 48 in all: best fit is not perfect for capacity 12
     before = packing.best_fit(counts, 12)
